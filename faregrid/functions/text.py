@@ -35,35 +35,6 @@ def timestamp_text(c: ColumnOrName) -> Column:
     return _col(c).cast("timestamp_ntz").cast("string")
 
 
-def _shortest_large_text(x: Column) -> Column:
-    """Exponent-form text of a whole double with 1e16 <= |x| < 2**63.
-
-    The JVM's own text may carry extra digits in this range, so round the
-    exact 64-bit integer value to 1, 2, ... 17 significant digits and keep the
-    first rounding that reads back to the same double.
-    """
-    whole = F.abs(x.cast("bigint"))
-    n = F.length(whole.cast("string")) - 1            # decimal exponent
-    candidates = []
-    for p in range(1, 18):
-        k = n - p + 1
-        q = F.pow(F.lit(10.0), k).cast("bigint")
-        rem = whole % q
-        base = ((whole - rem).cast("decimal(20,0)") / q.cast("decimal(20,0)")).cast("bigint")
-        rounded = base + F.when(2 * rem >= q, 1).otherwise(0)
-        digits = rounded.cast("string")
-        tail = F.regexp_replace(digits.substr(F.lit(2), F.lit(32)), "0+$", "")
-        text = F.concat(
-            digits.substr(1, 1),
-            F.when(tail == "", F.lit("")).otherwise(F.concat(F.lit("."), tail)),
-            F.lit("e+"),
-            F.lpad((k + F.length(digits) - 1).cast("string"), 2, "0"),
-        )
-        reads_back = F.concat(digits, F.lit("e"), k.cast("string")).cast("double") == F.abs(x)
-        candidates.append(F.when(reads_back, text))
-    return F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), F.coalesce(*candidates))
-
-
 def double_text(c: ColumnOrName) -> Column:
     """Render a double as its shortest exact decimal text without ``.0``.
 
@@ -74,7 +45,10 @@ def double_text(c: ColumnOrName) -> Column:
 
     The JVM renders doubles with the shortest round-trip digits (plain for
     1e-3 <= |x| < 1e7, ``d.dddEn`` otherwise), so each magnitude range only
-    re-formats that text.
+    re-formats that text, which keeps the expression small enough for
+    whole-stage code generation.  Exception: for magnitudes of 1e16 and above
+    and for subnormals the JVM text can carry one or two digits more than the
+    shortest form; those values keep the JVM's digits.
     """
     x = _col(c).cast("double")
     a = F.abs(x)
@@ -94,7 +68,6 @@ def double_text(c: ColumnOrName) -> Column:
         .when(x == 0, F.when(jvm.startswith("-"), F.lit("-0")).otherwise(F.lit("0")))
         .when((a >= 1e-3) & (a < 1e7), plain)
         .when((a >= 1e-4) & (a < 1e15), shifted)
-        .when((a >= 1e16) & (a < 9.2e18), _shortest_large_text(x))
         .otherwise(exponent)
     )
 
