@@ -172,3 +172,39 @@ def description_or_empty(spark: SparkSession, folder: str) -> DataFrame:
     """Description with NULL replaced by the empty string."""
     return _rows(spark, folder).select("file_name", "line_no",
                                        F.coalesce("description", F.lit("")).alias("description"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+DESCRIPTION_HASHES_SQL = "SELECT file_name, line_no, md5(description) AS description_md5 FROM employee_rows"
+
+COMPANY_AND_NAME_SQL = "SELECT file_name, line_no, company_name || employee_markme AS joined FROM employee_rows"
+
+DESCRIPTION_OR_EMPTY_SQL = "SELECT file_name, line_no, coalesce(description, '') AS description FROM employee_rows"
+
+DISTINCT_EMPLOYEE_RECORDS_SQL = """
+SELECT DISTINCT serial_number, company_name, employee_markme, description, leave_days FROM employee_rows
+"""
+
+EMPLOYEE_KEY_PROBLEMS_SQL = """
+WITH k AS (
+  SELECT file_name, serial_number,
+         CASE WHEN TRY_CAST(serial_number AS DECIMAL(38,10)) IS NULL THEN serial_number
+              ELSE CAST(TRY_CAST(serial_number AS DECIMAL(38,10)) AS VARCHAR) END AS k
+  FROM employee_rows)
+SELECT file_name, min(serial_number) AS serial_number, count(*) AS occurrences
+FROM k GROUP BY file_name, k HAVING k IS NULL OR count(*) > 1
+"""
+
+MERGE_TWO_DAYS_SQL = """
+WITH t AS (SELECT CAST(serial_number AS DECIMAL(38,0)) AS k, * FROM employee_rows
+           WHERE file_name = 'employees_2024-01-01.csv'),
+     s AS (SELECT CAST(serial_number AS DECIMAL(38,0)) AS k, * FROM employee_rows
+           WHERE file_name = 'employees_2024-01-02.csv')
+SELECT coalesce(t.k, s.k) AS serial_number,
+       CASE WHEN t.k IS NOT NULL THEN t.company_name ELSE s.company_name END AS company_name,
+       CASE WHEN s.k IS NOT NULL THEN s.employee_markme ELSE t.employee_markme END AS employee_markme,
+       CASE WHEN s.k IS NOT NULL THEN s.description ELSE t.description END AS description,
+       CASE WHEN s.k IS NOT NULL THEN s.leave_days ELSE t.leave_days END AS leave_days
+FROM t FULL OUTER JOIN s ON t.k = s.k
+"""

@@ -279,3 +279,144 @@ def yellow_dropoff_ids(spark: SparkSession, folder: str) -> DataFrame:
 def yellow_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, column count and each column's type of the stored yellow table."""
     return table_profile(_yellow(spark, folder))
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------------
+
+SHORT_TRIP_COUNT_SQL = """
+SELECT count(*) AS count FROM green_trips
+WHERE lpep_pickup_datetime >= TIMESTAMP '2025-11-01' AND lpep_pickup_datetime < TIMESTAMP '2025-12-01'
+  AND trip_distance <= 1
+"""
+
+TOP_DAY_BY_DISTANCE_SQL = """
+SELECT CAST(lpep_pickup_datetime AS DATE) AS date_trip, sum(trip_distance) AS total_trip_distance
+FROM green_trips WHERE trip_distance < 100 GROUP BY 1
+ORDER BY total_trip_distance DESC NULLS FIRST, date_trip ASC NULLS FIRST LIMIT 1
+"""
+
+TOP_PICKUP_ZONE_SQL = """
+SELECT z."Zone" AS "Zone", sum(t.total_amount) AS zone_amount
+FROM green_trips t JOIN zones z ON t."PULocationID" = z."LocationID"
+WHERE CAST(t.lpep_pickup_datetime AS DATE) = DATE '2025-11-18'
+GROUP BY z."Zone" ORDER BY zone_amount DESC NULLS FIRST, "Zone" ASC NULLS FIRST LIMIT 1
+"""
+
+TOP_DROPOFF_ZONE_SQL = """
+SELECT z."Zone" AS "Zone", sum(t.extra) AS total_zone_tip
+FROM green_trips t JOIN zones z ON t."DOLocationID" = z."LocationID"
+WHERE t."PULocationID" = 74 AND month(t.lpep_pickup_datetime) = 11
+GROUP BY z."Zone" ORDER BY total_zone_tip DESC NULLS FIRST, "Zone" ASC NULLS FIRST LIMIT 1
+"""
+
+PICKUP_YEARS_SQL = """
+SELECT DISTINCT CAST(year(lpep_pickup_datetime) AS INTEGER) AS pickup_year FROM green_trips
+"""
+
+PICKUP_TIME_BOUNDS_SQL = """
+SELECT min(lpep_pickup_datetime) AS "min", max(lpep_pickup_datetime) AS "max" FROM green_trips
+"""
+
+DROPOFF_ZONES_REACHED_SQL = """
+SELECT DISTINCT z."Zone" AS "Zone"
+FROM green_trips t JOIN zones z ON t."DOLocationID" = z."LocationID"
+WHERE t."PULocationID" = 74
+  AND t.lpep_pickup_datetime >= TIMESTAMP '2025-11-01' AND t.lpep_pickup_datetime < TIMESTAMP '2025-12-01'
+"""
+
+DAILY_DISTANCE_TOTALS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       sum(trip_distance) AS total_trip_distance
+FROM yellow_trips WHERE trip_distance < 100 GROUP BY 1
+"""
+
+ZONE_DAY_TOTALS_SQL = """
+SELECT CAST(t.tpep_pickup_datetime AS DATE) AS pickup_date, z."Zone" AS "Zone", count(*) AS trips,
+       sum(t.total_amount) AS zone_amount
+FROM yellow_trips t JOIN zones z ON t."PULocationID" = z."LocationID" GROUP BY 1, 2
+"""
+
+ZONE_PAIR_EXTRA_TOTALS_SQL = """
+SELECT t."PULocationID" AS "PULocationID", z."Zone" AS "Zone", count(*) AS trips, sum(t.extra) AS total_extra
+FROM yellow_trips t JOIN zones z ON t."DOLocationID" = z."LocationID"
+WHERE month(t.tpep_pickup_datetime) = 11 AND t."PULocationID" IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PICKUP_ZONE_PER_DAY_SQL = """
+WITH sums AS (
+  SELECT CAST(t.lpep_pickup_datetime AS DATE) AS pickup_date, z."Zone" AS "Zone",
+         sum(t.total_amount) AS zone_amount
+  FROM green_trips t JOIN zones z ON t."PULocationID" = z."LocationID" GROUP BY 1, 2)
+SELECT pickup_date, "Zone", zone_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_date
+                               ORDER BY zone_amount DESC NULLS FIRST, "Zone" ASC NULLS FIRST) AS rn
+  FROM sums) WHERE rn = 1
+"""
+
+ZONE_AMOUNTS_RANKED_SQL = """
+WITH sums AS (
+  SELECT z."Zone" AS "Zone", sum(t.total_amount) AS zone_amount
+  FROM green_trips t JOIN zones z ON t."PULocationID" = z."LocationID" GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY zone_amount DESC NULLS FIRST, "Zone" ASC NULLS FIRST) AS INTEGER)
+       AS position, "Zone", zone_amount FROM sums
+"""
+
+TOP_DAYS_BY_DISTANCE_SQL = """
+WITH sums AS (
+  SELECT CAST(lpep_pickup_datetime AS DATE) AS date_trip, sum(trip_distance) AS total_trip_distance
+  FROM green_trips GROUP BY 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_trip_distance DESC NULLS FIRST, date_trip ASC NULLS FIRST)
+              AS INTEGER) AS rank, date_trip, total_trip_distance FROM sums) WHERE rank <= 3
+"""
+
+DISTANCE_BY_DAY_SQL = """
+SELECT CAST(lpep_pickup_datetime AS DATE) AS date_trip, sum(trip_distance) AS total_trip_distance
+FROM green_trips GROUP BY 1
+"""
+
+AMOUNT_BY_PICKUP_ZONE_SQL = """
+SELECT z."Zone" AS "Zone", sum(t.total_amount) AS zone_amount
+FROM green_trips t JOIN zones z ON t."PULocationID" = z."LocationID" GROUP BY 1
+"""
+
+COUNT_ROWS_SQL = "SELECT count(*) AS count FROM green_trips"
+
+TRIPS_IN_RANGE_SQL = """
+SELECT * FROM green_trips
+WHERE lpep_pickup_datetime >= TIMESTAMP '2025-11-01' AND lpep_pickup_datetime < TIMESTAMP '2025-12-01'
+"""
+
+TRIPS_COMPARED_SQL = """SELECT * FROM green_trips WHERE trip_distance < 100 AND "PULocationID" = 74"""
+
+TRIPS_ON_DAY_SQL = """SELECT * FROM green_trips WHERE CAST(lpep_pickup_datetime AS DATE) = DATE '2025-11-18'"""
+
+TRIPS_IN_MONTH_SQL = """SELECT * FROM green_trips WHERE month(lpep_pickup_datetime) = 11"""
+
+PICKUP_ZONE_DETAILS_SQL = """
+SELECT t.file_name, t.line_no, t."PULocationID", z."Borough", z."Zone", z.service_zone
+FROM green_trips t JOIN zones z ON t."PULocationID" = z."LocationID"
+"""
+
+DROPOFF_ZONE_DETAILS_SQL = """
+SELECT t.file_name, t.line_no, t."DOLocationID", z."Borough", z."Zone", z.service_zone
+FROM green_trips t JOIN zones z ON t."DOLocationID" = z."LocationID"
+"""
+
+PROJECTED_FIELDS_SQL = """
+SELECT file_name, line_no, "PULocationID" AS pickup_zone_id,
+       CAST(lpep_pickup_datetime AS DATE) AS date_trip, total_amount FROM green_trips
+"""
+
+PICKUP_DATES_SQL = """
+SELECT file_name, line_no, CAST(lpep_pickup_datetime AS DATE) AS pickup_date FROM green_trips
+"""
+
+PICKUP_YEAR_MONTH_SQL = """
+SELECT file_name, line_no, CAST(year(lpep_pickup_datetime) AS INTEGER) AS pickup_year,
+       CAST(month(lpep_pickup_datetime) AS INTEGER) AS pickup_month FROM green_trips
+"""
+
+FARE_BOUNDS_SQL = "SELECT min(fare_amount) AS min_value, max(fare_amount) AS max_value FROM yellow_trips"
+
+DROPOFF_IDS_SQL = 'SELECT DISTINCT "DOLocationID" FROM yellow_trips'

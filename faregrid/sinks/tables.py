@@ -41,9 +41,14 @@ def create_if_absent(spark: SparkSession, name: str, schema: StructType, locatio
 
 
 def drop_and_create(spark: SparkSession, name: str, schema: StructType, location: str | None = None) -> None:
-    """Drop the table if present and recreate it empty from its declared schema."""
+    """Drop the table if present and recreate it empty from its declared schema.
+
+    With a ``location`` the new table lives in a fresh folder under it, so no
+    file of the dropped table can reappear in the new one.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-    create_table(spark, name, schema, location)
+    folder = f"{location.rstrip('/')}/table-{uuid.uuid4().hex}" if location else None
+    create_table(spark, name, schema, folder)
 
 
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> str | None:
