@@ -132,11 +132,11 @@ def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
                      extra: dict | None = None) -> DataFrame:
     """Strictly parse the files by position and write them to ``folder``; returns the staged rows.
 
-    Staged rows hold ``filename``, ``position`` (0-based record number in the
-    file), the keyed-typed columns and ``__bad``.
+    Staged rows hold ``filename``, ``__rid`` (an id that orders the records
+    of a file), the keyed-typed columns and ``__bad``.
     """
     columns = [(n, k) for n, k, _ in layout.columns]
-    staged = read_csv_strict(spark, list(paths), columns, file_column="filename", index_column="position")
+    staged = read_csv_strict(spark, list(paths), columns, file_column="filename", row_id_column="__rid")
     if extra:
         staged = staged.select("*", *[v.alias(k) for k, v in extra.items()])
     staged.write.mode("errorifexists").parquet(folder)
@@ -144,16 +144,16 @@ def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
 
 
 def file_status(staged: DataFrame) -> DataFrame:
-    """Per file: records read, bad records, first bad position, loadable."""
+    """Per file: records read, bad records, first bad position (0-based), loadable."""
     return (staged.groupBy("filename")
             .agg(F.count(F.lit(1)).alias("read"),
                  F.sum(F.col("__bad").cast("bigint")).alias("bad_records"),
-                 F.min(F.when(F.col("__bad"), F.col("position"))).alias("first_bad_position"))
+                 (F.min(F.when(F.col("__bad"), F.col("__rid"))) - F.min("__rid")).alias("first_bad_position"))
             .withColumn("loadable", F.col("bad_records") == 0))
 
 
 def new_keyed_rows(good: DataFrame, layout: TripLayout, target: DataFrame,
-                   order: Sequence[str] = ("filename", "position")) -> DataFrame:
+                   order: Sequence[str] = ("filename", "__rid")) -> DataFrame:
     """Rows to insert: first row per key (by ``order``) whose key the target lacks."""
     keyed = trip_key(good, layout)
     payload = [c for c in ["filename"] + layout.names if c not in order]

@@ -29,7 +29,6 @@ from faregrid.functions.parse import (
     DECIMAL_TEXT,
     INTEGER_TEXT,
     SPECIAL_DOUBLE_TEXT,
-    TIMESTAMP_TEXT,
     exact_bigint,
     exact_double,
     null_missing_tokens,
@@ -153,35 +152,41 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], *,
     return cleaned.select(*[c for c in (file_column, index_column) if c], *typed)
 
 
-def _strict_check(c: Column, type_name: str) -> Column:
-    """True when the text is valid for ``type_name`` (NULL is always valid)."""
-    if type_name == "int":
-        ok = c.rlike(INTEGER_TEXT) & c.try_cast("int").isNotNull()
-    elif type_name == "bigint":
-        ok = c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
-    elif type_name == "double":
-        ok = c.rlike(DECIMAL_TEXT) | c.rlike(SPECIAL_DOUBLE_TEXT)
-    elif type_name == "timestamp_ntz":
-        ok = c.rlike(TIMESTAMP_TEXT) & c.try_cast("timestamp_ntz").isNotNull()
-    else:
-        ok = F.lit(True)
-    return c.isNull() | ok
+# One pattern per declared type, for strict (database-dialect) validation.
+_STRICT_PIECES = {
+    "int": r"[+-]?[0-9]+",
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf|[+-]?infinity)",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?",
+}
+_FIELD_SEP = "\u0001"
+_NULL_FIELD = "\u0002"
 
 
-def _strict_value(c: Column, type_name: str) -> Column:
-    if type_name == "double":
-        lowered = F.lower(F.regexp_replace(c, "^[+]", ""))
-        return (F.when(lowered.isin("nan", "-nan"), F.lit(float("nan")))
-                .when(lowered.isin("inf", "infinity"), F.lit(float("inf")))
-                .when(lowered.isin("-inf", "-infinity"), F.lit(float("-inf")))
-                .otherwise(c.try_cast("double")))
-    if type_name == "string":
-        return c
-    return c.try_cast(type_name)
+def strict_typing(columns: list[tuple[str, str]]) -> tuple[list[Column], Column]:
+    """Typed values and a ``bad`` flag for text columns read in the strict dialect.
+
+    All typed fields of a record are checked by one anchored regular
+    expression (NULL is always valid), and a non-NULL text whose typed value
+    is NULL -- out of range, or an impossible date such as February 30 --
+    is bad as well.  Text columns accept anything.
+    """
+    typed = [(n, t) for n, t in columns if t in _STRICT_PIECES]
+    values = [F.col(n).alias(n) if t not in _STRICT_PIECES else F.col(n).try_cast(t).alias(n)
+              for n, t in columns]
+    if not typed:
+        return values, F.lit(False)
+    pattern = "^" + _FIELD_SEP.join(f"(?:{_NULL_FIELD}|{_STRICT_PIECES[t]})" for _, t in typed) + "$"
+    text = F.concat_ws(_FIELD_SEP, *[F.coalesce(F.col(n), F.lit(_NULL_FIELD)) for n, _ in typed])
+    bad = ~text.rlike(pattern)
+    for n, t in typed:
+        bad = bad | (F.col(n).isNotNull() & F.col(n).try_cast(t).isNull())
+    return values, bad
 
 
 def read_csv_strict(spark: SparkSession, paths: str | Sequence[str], columns: list[tuple[str, str]],
-                    *, file_column: str = "filename", index_column: str | None = None) -> DataFrame:
+                    *, file_column: str = "filename", index_column: str | None = None,
+                    row_id_column: str | None = None) -> DataFrame:
     """Read CSV strictly by position into ``columns`` ((name, type) in file order).
 
     The header line is skipped whatever its names.  An unquoted empty field
@@ -192,6 +197,11 @@ def read_csv_strict(spark: SparkSession, paths: str | Sequence[str], columns: li
     with an optional sign, doubles decimal or exponent numbers or NaN/Infinity,
     times valid calendar date-times).  Invalid values type as NULL; callers
     reject whole files that hold a bad row.
+
+    ``row_id_column`` adds an id taken at the scan.  Files are parsed whole
+    (quoted fields may span lines), so one task reads each file and the ids
+    of a file's records are consecutive and in file order: they order records
+    without the extra pass that exact positions need.
     """
     text_schema = StructType([StructField(n, StringType(), True) for n, _ in columns]
                              + [StructField(CORRUPT, StringType(), True)])
@@ -205,13 +215,11 @@ def read_csv_strict(spark: SparkSession, paths: str | Sequence[str], columns: li
         raw = with_file_position(raw, file_column, index_column)
     else:
         raw = with_file_name(raw, file_column)
-    checks = [_strict_check(F.col(n), t) for n, t in columns]
-    bad = F.col(CORRUPT).isNotNull()
-    for ok in checks:
-        bad = bad | ~ok
-    lead = [c for c in (file_column, index_column) if c]
-    return raw.select(*lead, *[_strict_value(F.col(n), t).alias(n) for n, t in columns],
-                      bad.alias("__bad"))
+    values, bad = strict_typing(columns)
+    lead = [F.col(c) for c in (file_column, index_column) if c]
+    if row_id_column:
+        lead.append(F.monotonically_increasing_id().alias(row_id_column))
+    return raw.select(*lead, *values, (F.col(CORRUPT).isNotNull() | bad).alias("__bad"))
 
 
 def read_csv_quoted(spark: SparkSession, paths: str | Sequence[str], header_names: list[str],

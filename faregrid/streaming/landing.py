@@ -25,7 +25,7 @@ from faregrid.plans import employees as emp
 from faregrid.plans.loads import create_keyed_table
 from faregrid.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_HEADER, EMPLOYEE_TABLE_SCHEMA, TripLayout
 from faregrid.sinks import tables
-from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, _strict_check, _strict_value
+from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, strict_typing
 
 
 def _trip_stream(spark: SparkSession, landing: str, layout: TripLayout, max_files: int | None) -> DataFrame:
@@ -39,14 +39,12 @@ def _trip_stream(spark: SparkSession, landing: str, layout: TripLayout, max_file
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     raw = reader.csv(landing)
-    bad = F.col(CORRUPT).isNotNull()
-    for n, t in columns:
-        bad = bad | ~_strict_check(F.col(n), t)
+    values, bad = strict_typing(columns)
     return raw.select(
         F.col("_metadata.file_name").alias("filename"),
         F.col("_metadata.file_modification_time").alias("__landed"),
-        *[_strict_value(F.col(n), t).alias(n) for n, t in columns],
-        bad.alias("__bad"))
+        *values,
+        (F.col(CORRUPT).isNotNull() | bad).alias("__bad"))
 
 
 def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, table: str,
