@@ -123,9 +123,35 @@ class KeyedRun:
     rejected: list[str]        # files that loaded nothing because of a bad record
 
 
+# Partition column of keyed tables: the month of the first timestamp in the
+# hashed text (pickup, else drop-off).  Equal keys hash equal text, so a key
+# can only ever live in one month partition, and a run reads only the months
+# its batch touches instead of every stored key.
+KEY_MONTH = "key_month"
+
+
+def key_month(layout: TripLayout):
+    return F.date_format(F.coalesce(F.col(layout.pickup), F.col(layout.dropoff)), "yyyy-MM")
+
+
 def create_keyed_table(spark: SparkSession, layout: TripLayout, table: str, location: str | None) -> bool:
-    """Create the colour's keyed table if it is missing; an existing one is kept as it is."""
-    return tables.create_if_absent(spark, table, layout.keyed_table_schema(), location)
+    """Create the colour's keyed table if it is missing; an existing one is kept as it is.
+
+    The table is partitioned by ``key_month``; its other columns are the key,
+    the file name and the file's columns with the keyed types.
+    """
+    if tables.table_exists(spark, table):
+        return False
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layout.keyed_table_schema().fields)
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE {tables.quote_name(table)} ({columns}, `{KEY_MONTH}` string) "
+              f"USING parquet PARTITIONED BY (`{KEY_MONTH}`){where}")
+    return True
+
+
+def keyed_columns(layout: TripLayout) -> list[str]:
+    """Columns of a keyed table as users see them (without the partition column)."""
+    return layout.keyed_table_schema().fieldNames()
 
 
 def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayout, folder: str,
@@ -153,13 +179,29 @@ def file_status(staged: DataFrame) -> DataFrame:
 
 
 def new_keyed_rows(good: DataFrame, layout: TripLayout, target: DataFrame,
-                   order: Sequence[str] = ("filename", "__rid")) -> DataFrame:
-    """Rows to insert: first row per key (by ``order``) whose key the target lacks."""
-    keyed = trip_key(good, layout)
-    payload = [c for c in ["filename"] + layout.names if c not in order]
+                   order: Sequence[str] = ("filename", "__rid"),
+                   months: Sequence[str | None] | None = None) -> DataFrame:
+    """Rows to insert: first row per key (by ``order``) whose key the target lacks.
+
+    ``months`` (the key months present in ``good``) restricts the target to
+    those partitions, so only their key column is read.
+    """
+    keyed = trip_key(good, layout).withColumn(KEY_MONTH, key_month(layout))
+    payload = [c for c in ["filename"] + layout.names + [KEY_MONTH] if c not in order]
     first = first_per_key(keyed, "unique_row_id", list(order), payload)
+    if months is not None:
+        known = [m for m in months if m is not None]
+        keep = F.col(KEY_MONTH).isin(known) if known else F.lit(False)
+        if any(m is None for m in months):
+            keep = keep | F.col(KEY_MONTH).isNull()
+        target = target.where(keep)
     fresh = insert_if_absent(first, target, "unique_row_id")
-    return fresh.select(*layout.keyed_table_schema().fieldNames())
+    return fresh.select(*keyed_columns(layout), KEY_MONTH)
+
+
+def batch_months(good: DataFrame, layout: TripLayout) -> list[str | None]:
+    """Distinct key months of a batch (a few per monthly file, so a short list)."""
+    return [r[0] for r in good.select(key_month(layout)).distinct().collect()]
 
 
 def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayout, table: str,
@@ -175,7 +217,7 @@ def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
     good_files = [r.filename for r in verdicts if r.loadable]
     rejected = sorted(r.filename for r in verdicts if not r.loadable)
     good = staged.where(F.col("filename").isin(good_files) & ~F.col("__bad"))
-    fresh = new_keyed_rows(good, layout, spark.table(table))
+    fresh = new_keyed_rows(good, layout, spark.table(table), months=batch_months(good, layout))
     fresh.write.mode("errorifexists").parquet(f"{run}/inserted")
     inserted_rows = spark.read.parquet(f"{run}/inserted")
     tables.append(inserted_rows, table)

@@ -75,7 +75,10 @@ def create_from_schema(df: DataFrame, name: str, location: str | None = None) ->
 
 
 def append(df: DataFrame, name: str) -> None:
-    """Append rows to an existing table by column name; duplicates are kept."""
+    """Append rows to an existing table by column name; duplicates are kept.
+
+    A partitioned table receives new files in the partitions of the rows.
+    """
     df.select(*df.sparkSession.table(name).columns).write.insertInto(name, overwrite=False)
 
 

@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from faregrid.functions.keys import trip_key
-from faregrid.operators.merge import first_per_key, insert_if_absent
 from faregrid.plans import employees as emp
-from faregrid.plans.loads import create_keyed_table
+from faregrid.plans.loads import batch_months, create_keyed_table, new_keyed_rows
 from faregrid.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_HEADER, EMPLOYEE_TABLE_SCHEMA, TripLayout
 from faregrid.sinks import tables
 from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, strict_typing
@@ -61,11 +59,9 @@ def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, tab
         # Whole files are accepted or rejected, as in the batch load.
         bad_files = batch.where("__bad").select("filename").distinct()
         good = batch.join(F.broadcast(bad_files), "filename", "left_anti")
-        keyed = trip_key(good, layout)
-        first = first_per_key(keyed, "unique_row_id", ["__landed", "filename", "__rid"],
-                              layout.names)
-        fresh = insert_if_absent(first, session.table(table), "unique_row_id")
-        tables.append(fresh.select(*layout.keyed_table_schema().fieldNames()), table)
+        fresh = new_keyed_rows(good, layout, session.table(table), ("__landed", "filename", "__rid"),
+                               months=batch_months(good, layout))
+        tables.append(fresh, table)
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
