@@ -70,3 +70,19 @@ def rows_per_chunk(df: DataFrame, file_column: str, index_column: str,
     chunk = F.floor(F.col(index_column) / F.lit(chunk_size)).cast("bigint")
     return (df.groupBy(F.col(file_column).alias("file_name"), chunk.alias("chunk"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def chunks_from_file_counts(counts: DataFrame, file_column: str, count_column: str,
+                            chunk_size: int = 100_000) -> DataFrame:
+    """Records per file and chunk, from each file's record count.
+
+    Positions run 0..n-1 without gaps, so every chunk is full except the
+    last; one row per file is expanded into its chunks and no record needs a
+    position.
+    """
+    n = F.col(count_column)
+    last = F.floor((n - 1) / F.lit(chunk_size)).cast("bigint")
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("chunk")
+    exploded = counts.where(n > 0).select(F.col(file_column).alias("file_name"), n.alias("__n"), chunk)
+    rows = F.least(F.lit(chunk_size).cast("bigint"), F.col("__n") - F.col("chunk") * F.lit(chunk_size))
+    return exploded.select("file_name", "chunk", rows.cast("bigint").alias("rows"))

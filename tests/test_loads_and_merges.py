@@ -173,3 +173,12 @@ def test_employee_stream_matches_batch(spark, scratch):
     q.awaitTermination()
     spark.catalog.refreshTable(table)
     assert as_dict(spark.table(table)) == EXPECTED
+
+
+def test_chunks_from_counts_equal_chunks_from_positions(spark):
+    from faregrid.operators.aggregates import chunks_from_file_counts, rows_per_chunk
+    counts = spark.createDataFrame([("a", 7), ("b", 3), ("c", 0), ("d", 6)], "f string, n bigint")
+    got = sorted(map(tuple, chunks_from_file_counts(counts, "f", "n", 3).collect()))
+    positions = spark.createDataFrame([(f, i) for f, n in [("a", 7), ("b", 3), ("d", 6)] for i in range(n)],
+                                      "f string, i bigint")
+    assert got == sorted(map(tuple, rows_per_chunk(positions, "f", "i", 3).collect()))
