@@ -420,3 +420,68 @@ SELECT file_name, line_no, CAST(year(lpep_pickup_datetime) AS INTEGER) AS pickup
 FARE_BOUNDS_SQL = "SELECT min(fare_amount) AS min_value, max(fare_amount) AS max_value FROM yellow_trips"
 
 DROPOFF_IDS_SQL = 'SELECT DISTINCT "DOLocationID" FROM yellow_trips'
+
+
+# --- monitoring questions -----------------------------------------------------------
+
+def file_period_quality(trips: DataFrame, pickup: str = YELLOW_PICKUP, dropoff: str = "tpep_dropoff_datetime") -> DataFrame:
+    """Per monthly file: records, pickups outside the file's month, odd durations and refunds.
+
+    ``late_pickups`` fall before the file's month, ``future_pickups`` after
+    it, ``far_pickups`` more than a year away from it; ``negative_durations``
+    end before they start; ``refunds`` have a negative total.  One hash
+    aggregate with a map-side partial step; the file's month comes from its
+    name.
+    """
+    period = F.to_timestamp_ntz(F.concat(F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1), F.lit("-01 00:00:00")))
+    start, end = period, F.timestamp_add("MONTH", F.lit(1), period)
+    p, d = F.col(pickup), F.col(dropoff)
+
+    def flag(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return trips.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        flag(p.isNull()).alias("missing_pickups"),
+        flag(p < start).alias("late_pickups"),
+        flag(p >= end).alias("future_pickups"),
+        flag((p < F.timestamp_add("YEAR", F.lit(-1), start)) | (p >= F.timestamp_add("YEAR", F.lit(1), end)))
+        .alias("far_pickups"),
+        flag(d < p).alias("negative_durations"),
+        flag(F.col("total_amount") < 0).alias("refunds"),
+    )
+
+
+def zone_hour_demand(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
+    """Trips and summed total amount per pickup zone name and hour of day (0-23)."""
+    joined = join_pickup_zone(trips.select(pickup, "PULocationID", "total_amount"), zones, zone_columns=("Zone",))
+    return (joined.groupBy("Zone", F.hour(F.col(pickup)).cast("int").alias("pickup_hour"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("zone_amount")))
+
+
+def yellow_file_period_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return file_period_quality(_yellow(spark, folder))
+
+
+def yellow_zone_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return zone_hour_demand(_yellow(spark, folder), _zones(spark, folder))
+
+
+FILE_PERIOD_QUALITY_SQL = """
+WITH t AS (SELECT *, CAST(substr(file_name, 17, 7) || '-01' AS TIMESTAMP) AS s FROM yellow_trips)
+SELECT file_name, count(*) AS records,
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS BIGINT) AS missing_pickups,
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime < s) AS BIGINT) AS late_pickups,
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime >= s + INTERVAL 1 MONTH) AS BIGINT) AS future_pickups,
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime < s - INTERVAL 1 YEAR
+                           OR tpep_pickup_datetime >= s + INTERVAL 1 MONTH + INTERVAL 1 YEAR) AS BIGINT) AS far_pickups,
+  CAST(count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS BIGINT) AS negative_durations,
+  CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS refunds
+FROM t GROUP BY file_name
+"""
+
+ZONE_HOUR_DEMAND_SQL = """
+SELECT z."Zone" AS "Zone", CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       sum(t.total_amount) AS zone_amount
+FROM yellow_trips t JOIN zones z ON t."PULocationID" = z."LocationID" GROUP BY 1, 2
+"""

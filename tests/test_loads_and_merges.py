@@ -7,7 +7,6 @@ import time
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from faregrid.operators.merge import first_per_key, upsert_partial
 from faregrid.plans import employees, loads, validation

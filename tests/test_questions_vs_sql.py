@@ -37,6 +37,8 @@ CASES = [
     (tq.green_pickup_year_month, tq.PICKUP_YEAR_MONTH_SQL),
     (tq.yellow_fare_bounds, tq.FARE_BOUNDS_SQL),
     (tq.yellow_dropoff_ids, tq.DROPOFF_IDS_SQL),
+    (tq.yellow_file_period_quality, tq.FILE_PERIOD_QUALITY_SQL),
+    (tq.yellow_zone_hour_demand, tq.ZONE_HOUR_DEMAND_SQL),
     (trip_keys.yellow_row_keys, trip_keys.ROW_KEYS_SQL),
     (trip_keys.yellow_first_rows_per_key, trip_keys.FIRST_ROWS_PER_KEY_SQL),
     (trip_keys.yellow_key_collisions, trip_keys.KEY_COLLISIONS_SQL),
