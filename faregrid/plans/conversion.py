@@ -13,7 +13,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faregrid.schemas import LAYOUTS
 from faregrid.sources.csv import read_csv_typed
@@ -31,8 +30,9 @@ def convert_trip_files(spark: SparkSession, paths: Sequence[str], output: str) -
         layout = LAYOUTS[color]
         df = read_csv_typed(spark, files, layout.bulk_types(), file_column="__file", keep_undeclared=False)
         df = df.select(*period_columns("__file"), *layout.names)
-        writer = (df.repartition(*[F.col(c) for c in PARTITIONS]).write
-                  .mode("overwrite").partitionBy(*PARTITIONS))
+        # One task reads each gzip file, i.e. one month: no shuffle is needed,
+        # and every file's rows go straight to its partition folder.
+        writer = df.write.mode("overwrite").partitionBy(*PARTITIONS)
         if i > 0:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(output)

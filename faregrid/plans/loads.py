@@ -31,9 +31,10 @@ from faregrid.functions.keys import trip_key
 from faregrid.functions.parse import exact_bigint, parse_timestamp_ntz
 from faregrid.operators.aggregates import rows_per_chunk
 from faregrid.operators.merge import first_per_key, insert_if_absent
-from faregrid.schemas import YELLOW, TripLayout
+from faregrid.schemas import YELLOW, TripLayout, layout_for
 from faregrid.sinks import tables
 from faregrid.sources.csv import read_csv_inferred, read_csv_strict, read_csv_typed
+from faregrid.sources.monthly import DEFAULT_YEARS, monthly_paths
 
 CHUNK_ROWS = 100_000
 
@@ -66,6 +67,14 @@ def load_replace_csv(spark: SparkSession, path: str, table: str, location: str,
     return rows_per_chunk(loaded, "__f", "index", chunk_rows)
 
 
+def load_replace_month(spark: SparkSession, landing_dir: str, table: str, location: str,
+                       color: str = "yellow", year: int = 2021, month: int = 1,
+                       chunk_rows: int = CHUNK_ROWS, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """Validate colour, year and month, then replace ``table`` with that month's file."""
+    (path,) = monthly_paths(landing_dir, color, [(year, month)], years)
+    return load_replace_csv(spark, path, table, location, layout_for(color), chunk_rows)
+
+
 # Green Parquet columns cast to bigint by the trip-and-zone load.
 GREEN_BIGINT_COLUMNS = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID",
                         "passenger_count", "payment_type", "trip_type"]
@@ -231,6 +240,14 @@ def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
     return KeyedRun(report=report, rejected=rejected)
 
 
+def load_months(spark: SparkSession, landing_dir: str, color: str, periods: Sequence[tuple[int, int]],
+                table: str, location: str | None, work_dir: str,
+                years: tuple[int, int] = DEFAULT_YEARS) -> KeyedRun:
+    """Validate colour and periods, then run the keyed load over those months' files."""
+    paths = monthly_paths(landing_dir, color, periods, years)
+    return load_keyed_files(spark, paths, layout_for(color), table, location, work_dir)
+
+
 def stage_into_table(spark: SparkSession, path: str, layout: TripLayout, staging_table: str,
                      location: str | None) -> None:
     """Empty the colour's staging table (schema kept) and load one file into it by position.
