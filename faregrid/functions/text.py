@@ -53,7 +53,7 @@ def double_text(c: ColumnOrName) -> Column:
     x = _col(c).cast("double")
     a = F.abs(x)
     jvm = x.cast("string")
-    plain = F.regexp_replace(jvm, r"\.0$", "")
+    plain = F.when(jvm.endswith(".0"), jvm.substr(F.lit(1), F.length(jvm) - 2)).otherwise(jvm)
     shifted = F.regexp_replace(jvm.cast("decimal(38,22)").cast("string"), r"\.?0+$", "")
     exponent = F.regexp_replace(
         F.regexp_replace(
