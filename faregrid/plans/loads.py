@@ -140,7 +140,8 @@ KEY_MONTH = "key_month"
 
 
 def key_month(layout: TripLayout):
-    return F.date_format(F.coalesce(F.col(layout.pickup), F.col(layout.dropoff)), "yyyy-MM")
+    first = F.coalesce(F.col(layout.pickup), F.col(layout.dropoff)).cast("timestamp_ntz")
+    return first.cast("string").substr(1, 7)          # wall-clock text, no zone involved
 
 
 def create_keyed_table(spark: SparkSession, layout: TripLayout, table: str, location: str | None) -> bool:
