@@ -19,6 +19,7 @@ files are split into tasks.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,6 +78,30 @@ def with_file_position(df: DataFrame, file_column: str = "filename", alias: str
     return out.drop("__file", "__block", "__rid", "__first", "__offset")
 
 
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """The header line of each file (decompressed when needed), read from its first bytes.
+
+    Only the first line of every file is read, through the Hadoop file
+    system API, so the cost is a few bytes per file whatever the file size.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    headers = {}
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            codec = codecs.getCodec(path)
+            source = codec.createInputStream(stream) if codec is not None else stream
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8"))
+            line = reader.readLine() or ""
+        finally:
+            stream.close()
+        headers[p] = tuple(next(csv.reader([line.lstrip("\ufeff")]), []))
+    return headers
+
+
 def _cast_typed(c: Column, name: str, type_name: str) -> Column:
     c = null_missing_tokens(c)
     if type_name == "bigint":
@@ -99,12 +124,26 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], types: dict[
     ``None``, ``#N/A`` ...) read as NULL, ``1.0`` reads as 1 in a bigint column,
     and a fractional or non-numeric value there fails the job.  Timestamps
     parse as wall-clock ``timestamp_ntz``, so the session zone changes nothing.
-    Every file's header must name the same columns in the same order as the
-    first file's; a file that does not is rejected rather than misread.
+    Each file binds by its own header: files are grouped by header line, each
+    group is read with its header, and the typed groups are unioned by name.
     """
+    files = _paths(paths)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in file_headers(spark, files).items():
+        groups.setdefault(header, []).append(path)
+    typed = [_read_typed_group(spark, group, types, file_column, index_column, keep_undeclared)
+             for group in groups.values()]
+    out = typed[0]
+    for other in typed[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
+def _read_typed_group(spark: SparkSession, paths: list[str], types: dict[str, str],
+                      file_column: str | None, index_column: str | None, keep_undeclared: bool) -> DataFrame:
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("enforceSchema", False).option("escape", '"').option("multiLine", True)
-           .csv(_paths(paths)))
+           .csv(paths))
     if index_column:
         raw = with_file_position(raw, file_column or "__file_name", index_column)
     elif file_column:

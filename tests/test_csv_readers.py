@@ -104,3 +104,18 @@ def test_quoted_reader_keeps_texts_exactly(spark, scratch):
     assert rows[0].description == 'said "hi"\nthen left'
     assert (rows[1].company_name, rows[1].employee_markme, rows[1].description, rows[1].leave_days) == ("-", "N.A", None, None)
     assert rows[2].company_name == "" and rows[2].description == ""
+
+
+def test_typed_reader_binds_each_file_by_its_own_header(spark, scratch):
+    values = dict(zip(YELLOW.names, row().split(",")))
+    names = YELLOW.names
+    shuffled = names[5:] + names[:5]
+    a = write_text(os.path.join(scratch, "two", "yellow_tripdata_2021-01.csv.gz"),
+                   ",".join(names) + "\n" + ",".join(values[n] for n in names) + "\n", gz=True)
+    b = write_text(os.path.join(scratch, "two", "yellow_tripdata_2021-02.csv.gz"),
+                   ",".join(shuffled) + "\n" + ",".join(values[n] for n in shuffled) + "\n", gz=True)
+    rows = read_csv_typed(spark, [a, b], YELLOW.bulk_types(), file_column="filename", index_column="index",
+                          keep_undeclared=False).collect()
+    assert len(rows) == 2
+    assert {tuple(r)[2:] for r in rows} == {tuple(rows[0])[2:]}
+    assert {r["index"] for r in rows} == {0}
