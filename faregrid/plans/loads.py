@@ -14,7 +14,8 @@ Plan of one keyed run:
    files with no bad record;
 3. derive the key, keep the first row per key with a partial-aggregating
    ``min(struct)`` (skew-safe), anti-join against the key column of the
-   target, and write the new rows once to the run folder;
+   target -- only its ``key_month`` partitions that the batch touches -- and
+   write the new rows once to the run folder;
 4. append those rows to the target and report read / inserted / skipped per file.
 """
 
@@ -164,8 +165,7 @@ def keyed_columns(layout: TripLayout) -> list[str]:
     return layout.keyed_table_schema().fieldNames()
 
 
-def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayout, folder: str,
-                     extra: dict | None = None) -> DataFrame:
+def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayout, folder: str) -> DataFrame:
     """Strictly parse the files by position and write them to ``folder``; returns the staged rows.
 
     Staged rows hold ``filename``, ``__rid`` (an id that orders the records
@@ -173,8 +173,6 @@ def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
     """
     columns = [(n, k) for n, k, _ in layout.columns]
     staged = read_csv_strict(spark, list(paths), columns, file_column="filename", row_id_column="__rid")
-    if extra:
-        staged = staged.select("*", *[v.alias(k) for k, v in extra.items()])
     staged.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 

@@ -181,3 +181,11 @@ def test_chunks_from_counts_equal_chunks_from_positions(spark):
     positions = spark.createDataFrame([(f, i) for f, n in [("a", 7), ("b", 3), ("d", 6)] for i in range(n)],
                                       "f string, i bigint")
     assert got == sorted(map(tuple, rows_per_chunk(positions, "f", "i", 3).collect()))
+
+
+def test_replaying_employee_files_changes_nothing(spark, scratch):
+    files = employee_files(os.path.join(scratch, "emp"))
+    table = name("employees_replay")
+    employees.upsert_employee_files(spark, files, table, f"{scratch}/e")
+    employees.upsert_employee_files(spark, files[-2:], table, f"{scratch}/e")
+    assert as_dict(spark.table(table)) == EXPECTED
