@@ -25,12 +25,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.functions.keys import trip_key
 from faregrid.functions.parse import exact_bigint, parse_timestamp_ntz
-from faregrid.operators.aggregates import rows_per_chunk
+from faregrid.operators.aggregates import chunks_from_file_counts
 from faregrid.operators.merge import first_per_key, insert_if_absent
 from faregrid.schemas import YELLOW, TripLayout, layout_for
 from faregrid.sinks import tables
@@ -60,12 +60,16 @@ def load_replace_csv(spark: SparkSession, path: str, table: str, location: str,
 
     ``index`` is the record's 0-based position in the file and continues
     across chunks.  A missing file or a bad value fails before the table is
-    touched.
+    touched.  The rows are counted by an observed metric of the write itself,
+    and since positions have no gaps the per-chunk counts follow from that
+    total without reading the table again.
     """
     df = read_bulk_trips(spark, path, layout, "index").drop("__file_name")
-    tables.replace_table(df, table, location)
-    loaded = spark.table(table).withColumn("__f", F.lit(path.rsplit("/", 1)[-1]))
-    return rows_per_chunk(loaded, "__f", "index", chunk_rows)
+    loaded = Observation("loaded")
+    tables.replace_table(df.observe(loaded, F.count(F.lit(1)).alias("rows")), table, location)
+    total = spark.createDataFrame([(path.rsplit("/", 1)[-1], int(loaded.get["rows"]))],
+                                  "file_name string, records bigint")
+    return chunks_from_file_counts(total, "file_name", "records", chunk_rows)
 
 
 def load_replace_month(spark: SparkSession, landing_dir: str, table: str, location: str,

@@ -107,3 +107,10 @@ def swap_in_snapshot(df: DataFrame, name: str, base_location: str) -> str:
     else:
         spark.catalog.createTable(name, source="parquet", path=folder)
     return folder
+
+
+def table_ddl(name: str, schema: StructType) -> str:
+    """``CREATE TABLE`` text for ``schema``, with every name quoted (spaces and case kept)."""
+    columns = ",\n".join(f"  `{f.name}` {f.dataType.simpleString().upper()}"
+                          + ("" if f.nullable else " NOT NULL") for f in schema.fields)
+    return f"CREATE TABLE {quote_name(name)} (\n{columns}\n) USING parquet"

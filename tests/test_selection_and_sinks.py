@@ -63,3 +63,22 @@ def test_create_if_absent_keeps_rows_and_replace_drops_them(spark, scratch):
     assert spark.table(name).count() == 2
     tables.replace_table(spark.createDataFrame([("x",)], "w string"), name, os.path.join(scratch, "t"))
     assert spark.table(name).columns == ["w"] and spark.table(name).count() == 1
+
+
+def test_table_ddl_keeps_names_and_types(spark):
+    from faregrid.schemas import EMPLOYEE_TABLE_SCHEMA
+    ddl = tables.table_ddl("employees", EMPLOYEE_TABLE_SCHEMA)
+    assert "`serial_number` DECIMAL(38,0) NOT NULL" in ddl and "`company_name` STRING" in ddl
+    name = f"ddl_{uuid.uuid4().hex[:8]}"
+    spark.sql(tables.table_ddl(name, YELLOW.keyed_table_schema()))
+    assert spark.table(name).schema.simpleString() == YELLOW.keyed_table_schema().simpleString()
+
+
+def test_bulk_load_reports_chunks_from_observed_rows(spark, scratch):
+    from faregrid.plans import loads
+    lines = [HEADER] + [ROW] * 7
+    path = write_text(os.path.join(scratch, "yellow_tripdata_2021-01.csv.gz"), "\n".join(lines) + "\n", gz=True)
+    name = f"bulk_{uuid.uuid4().hex[:8]}"
+    report = loads.load_replace_csv(spark, path, name, os.path.join(scratch, "b"), chunk_rows=3).collect()
+    assert sorted((r.chunk, r.rows) for r in report) == [(0, 3), (1, 3), (2, 1)]
+    assert sorted(r["index"] for r in spark.table(name).collect()) == list(range(7))
