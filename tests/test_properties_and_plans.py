@@ -48,3 +48,10 @@ def test_day_filter_is_pushed_and_zones_broadcast(spark, data_dir, capsys):
 def test_no_python_evaluation(spark, data_dir, capsys, fn):
     plan = plan_text(fn(spark, os.path.join(data_dir, "sf0.01")), capsys)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_key_projection_stays_in_whole_stage_codegen(spark, data_dir, capsys):
+    capsys.readouterr()
+    trip_keys.yellow_row_keys(spark, os.path.join(data_dir, "sf0.01")).explain()
+    plan = capsys.readouterr().out
+    assert "*(1) Project" in plan
