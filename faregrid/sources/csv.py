@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,17 +79,18 @@ def with_file_position(df: DataFrame, file_column: str = "filename", alias: str
     return out.drop("__file", "__block", "__rid", "__first", "__offset")
 
 
-def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+def file_headers(spark: SparkSession, paths: Sequence[str], threads: int = 16) -> dict[str, tuple[str, ...]]:
     """The header line of each file (decompressed when needed), read from its first bytes.
 
     Only the first line of every file is read, through the Hadoop file
-    system API, so the cost is a few bytes per file whatever the file size.
+    system API, so the cost is a few bytes per file whatever the file size;
+    files are peeked from a small thread pool.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
-    headers = {}
-    for p in paths:
+
+    def first_line(p: str) -> tuple[str, ...]:
         path = jvm.org.apache.hadoop.fs.Path(p)
         stream = path.getFileSystem(conf).open(path)
         try:
@@ -98,8 +100,10 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[s
             line = reader.readLine() or ""
         finally:
             stream.close()
-        headers[p] = tuple(next(csv.reader([line.lstrip("\ufeff")]), []))
-    return headers
+        return tuple(next(csv.reader([line.lstrip("\ufeff")]), []))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
+        return dict(zip(paths, pool.map(first_line, paths)))
 
 
 def _cast_typed(c: Column, name: str, type_name: str) -> Column:
