@@ -174,7 +174,7 @@ def description_or_empty(spark: SparkSession, folder: str) -> DataFrame:
                                        F.coalesce("description", F.lit("")).alias("description"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected-result SQL (DuckDB) -------------------------------------------------
 
 DESCRIPTION_HASHES_SQL = "SELECT file_name, line_no, md5(description) AS description_md5 FROM employee_rows"
 

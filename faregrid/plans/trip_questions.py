@@ -281,7 +281,7 @@ def yellow_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return table_profile(_yellow(spark, folder))
 
 
-# --- reference SQL (DuckDB, over tables registered under their names) -------------
+# --- expected-result SQL (DuckDB, over tables registered under their names) -------
 
 SHORT_TRIP_COUNT_SQL = """
 SELECT count(*) AS count FROM green_trips

@@ -1,4 +1,4 @@
-"""Trip questions, key questions and employee questions against their reference SQL."""
+"""Trip questions, key questions and employee questions against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, fn, sql):
+def test_matches_expected_sql(spark, data_dir, scale, fn, sql):
     folder = os.path.join(data_dir, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")

@@ -16,7 +16,7 @@ from faregrid.functions.keys import trip_key
 from faregrid.schemas import YELLOW
 
 
-def reference_double_text(x: float | None) -> str | None:
+def expected_double_text(x: float | None) -> str | None:
     """Shortest round-trip text in the database's default form."""
     if x is None:
         return None
@@ -52,8 +52,8 @@ def test_double_text_matches_shortest_form(spark):
     vals += [random.uniform(0, 1e16) for _ in range(1000)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, x double")
     got = dict(df.select("i", double_text("x").alias("t")).collect())
-    bad = [(vals[i], got[i], reference_double_text(vals[i]))
-           for i in range(len(vals)) if got[i] != reference_double_text(vals[i])]
+    bad = [(vals[i], got[i], expected_double_text(vals[i]))
+           for i in range(len(vals)) if got[i] != expected_double_text(vals[i])]
     assert not bad, bad[:10]
 
 
