@@ -1,0 +1,22 @@
+"""Spreading CPU-heavy row work over the available task slots."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Round-robin repartition ``df`` when it has fewer partitions than task slots.
+
+    A small input (a few Parquet row groups) scans in a handful of tasks, and
+    per-row work such as key derivation would then use only those cores.  On a
+    large input the scan already yields many more partitions than slots and
+    ``df`` is returned unchanged, so no shuffle is added at scale.  Column
+    pruning passes through the repartition, so only the needed columns move.
+    """
+    slots = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if current < slots else df

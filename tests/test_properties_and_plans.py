@@ -51,7 +51,10 @@ def test_no_python_evaluation(spark, data_dir, capsys, fn):
 
 
 def test_key_projection_stays_in_whole_stage_codegen(spark, data_dir, capsys):
+    from faregrid.functions.keys import trip_key
+    from faregrid.schemas import YELLOW
+    trips = spark.read.parquet(os.path.join(data_dir, "sf0.01", "yellow_trips.parquet"))
     capsys.readouterr()
-    trip_keys.yellow_row_keys(spark, os.path.join(data_dir, "sf0.01")).explain()
+    trip_key(trips, YELLOW).select("file_name", "line_no", "unique_row_id").explain()
     plan = capsys.readouterr().out
     assert "*(1) Project" in plan
