@@ -6,7 +6,9 @@ Jobs:
 * ``load-monthly``   keyed, idempotent load of monthly files into a colour's table;
 * ``load-employees`` apply daily employee files to the employees table;
 * ``validate``       report which trip files the keyed load would accept;
-* ``convert``        convert landed trip files to partitioned Parquet.
+* ``convert``        convert landed trip files to partitioned Parquet;
+* ``question``       answer a trip question over a folder of stored tables
+  (``green_trips``, ``yellow_trips``, ``zones``) and write the answer as Parquet.
 
 Intermediate run folders go under ``--work`` (default: the session's
 ``spark.checkpoint.dir``), which must be on storage every executor can reach.
@@ -22,6 +24,30 @@ import sys
 from pyspark.sql import SparkSession
 
 
+def _questions() -> dict:
+    from faregrid.plans import trip_keys, trip_questions as tq
+    return {
+        "short-trip-count": tq.count_short_green_trips,
+        "top-day-by-distance": tq.green_top_day_by_distance,
+        "top-pickup-zone": tq.green_top_pickup_zone,
+        "top-dropoff-zone": tq.green_top_dropoff_zone,
+        "pickup-years": tq.green_pickup_years,
+        "pickup-time-bounds": tq.green_pickup_time_bounds,
+        "dropoff-zones-reached": tq.green_dropoff_zones_reached,
+        "daily-distance-totals": tq.yellow_daily_distance_totals,
+        "zone-day-totals": tq.yellow_zone_day_totals,
+        "zone-pair-extra-totals": tq.yellow_zone_pair_extra_totals,
+        "top-pickup-zone-per-day": tq.green_top_pickup_zone_per_day,
+        "file-period-quality": tq.yellow_file_period_quality,
+        "zone-hour-demand": tq.yellow_zone_hour_demand,
+        "key-collisions": trip_keys.yellow_key_collisions,
+        "approx-distinct-keys": trip_keys.yellow_approx_distinct_keys,
+    }
+
+
+QUESTIONS = _questions()
+
+
 def _period(text: str) -> tuple[int, int]:
     year, month = text.split("-")
     return int(year), int(month)
@@ -68,6 +94,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("files", nargs="+")
     p.add_argument("--output", required=True)
 
+    p = sub.add_parser("question")
+    p.add_argument("name", choices=sorted(QUESTIONS))
+    p.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    p.add_argument("--output", help="Parquet folder for the answer (printed when omitted)")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"faregrid-{args.job}").getOrCreate()
     from faregrid.plans import conversion, employees, loads, validation
@@ -90,6 +121,12 @@ def main(argv: list[str] | None = None) -> int:
         validation.validate_trip_files(spark, [os.path.abspath(f) for f in args.files]).show(truncate=False)
     elif args.job == "convert":
         conversion.convert_trip_files(spark, args.files, args.output)
+    elif args.job == "question":
+        answer = QUESTIONS[args.name](spark, args.tables)
+        if args.output:
+            answer.write.mode("overwrite").parquet(args.output)
+        else:
+            answer.show(50, truncate=False)
     return 0
 
 

@@ -82,3 +82,9 @@ def test_bulk_load_reports_chunks_from_observed_rows(spark, scratch):
     report = loads.load_replace_csv(spark, path, name, os.path.join(scratch, "b"), chunk_rows=3).collect()
     assert sorted((r.chunk, r.rows) for r in report) == [(0, 3), (1, 3), (2, 1)]
     assert sorted(r["index"] for r in spark.table(name).collect()) == list(range(7))
+
+
+def test_command_line_question_writes_parquet(spark, data_dir, scratch):
+    out = os.path.join(scratch, "answer")
+    assert main(["question", "top-pickup-zone", "--tables", os.path.join(data_dir, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["Zone", "zone_amount"]
