@@ -216,9 +216,25 @@ def batch_months(good: DataFrame, layout: TripLayout) -> list[str | None]:
     return [r[0] for r in good.select(key_month(layout)).distinct().collect()]
 
 
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a run folder this process created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+REPORT_SCHEMA = ("filename string, read bigint, bad_records bigint, first_bad_line bigint, loadable boolean, "
+                 "inserted bigint, skipped bigint")
+
+
 def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayout, table: str,
-                     location: str | None, work_dir: str) -> KeyedRun:
-    """Load monthly files into the colour's keyed table (see the module docstring)."""
+                     location: str | None, work_dir: str, keep_run_folder: bool = False) -> KeyedRun:
+    """Load monthly files into the colour's keyed table (see the module docstring).
+
+    The run's staging and new-row folders live under ``work_dir``; once the
+    rows are appended and the per-file report (one row per file) is
+    collected, the run removes its own folder unless ``keep_run_folder``.
+    """
     if not paths:
         raise ValueError("no files to load")
     create_keyed_table(spark, layout, table, location)
@@ -238,9 +254,13 @@ def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
               .withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("bigint"))
               .withColumn("skipped", (F.col("read") - F.col("inserted")).cast("bigint"))
               .withColumn("first_bad_line", (F.col("first_bad_position") + 1).cast("bigint"))
-              .select("filename", "read", "bad_records", "first_bad_line", "loadable",
-                      "inserted", "skipped"))
-    return KeyedRun(report=report, rejected=rejected)
+              .select("filename", F.col("read").cast("bigint"), F.col("bad_records").cast("bigint"),
+                      "first_bad_line", "loadable", "inserted", "skipped"))
+    if keep_run_folder:
+        return KeyedRun(report=report, rejected=rejected)
+    rows = report.collect()                                        # one row per file of this run
+    _remove_own_folder(spark, run)
+    return KeyedRun(report=spark.createDataFrame(rows, REPORT_SCHEMA), rejected=rejected)
 
 
 def load_months(spark: SparkSession, landing_dir: str, color: str, periods: Sequence[tuple[int, int]],

@@ -189,3 +189,12 @@ def test_replaying_employee_files_changes_nothing(spark, scratch):
     employees.upsert_employee_files(spark, files, table, f"{scratch}/e")
     employees.upsert_employee_files(spark, files[-2:], table, f"{scratch}/e")
     assert as_dict(spark.table(table)) == EXPECTED
+
+
+def test_keyed_run_removes_only_its_own_folder(spark, scratch):
+    files = landing_files(os.path.join(scratch, "land"), {"2021-01": [trip(1), trip(2)]})
+    work = os.path.join(scratch, "work")
+    os.makedirs(os.path.join(work, "someone-elses"))
+    run = loads.load_keyed_files(spark, files, YELLOW, name("cleanup"), f"{scratch}/t", work)
+    assert run.report.count() == 1
+    assert os.listdir(work) == ["someone-elses"]
