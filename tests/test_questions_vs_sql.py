@@ -82,3 +82,12 @@ def test_table_profile_lists_every_column(spark, data_dir):
     assert rows[3].data_type == "timestamp_ntz"
     assert {r.row_count for r in rows} == {spark.read.parquet(f"{folder}/yellow_trips.parquet").count()}
     assert {r.column_count for r in rows} == {20}
+
+
+def test_key_sketches_merge_to_the_whole_table(spark, data_dir):
+    from pyspark.sql import functions as F
+    folder = os.path.join(data_dir, "sf0.01")
+    sketches = trip_keys.key_sketches(spark.read.parquet(os.path.join(folder, "yellow_trips.parquet")))
+    total = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("key_sketch")).alias("n")).first().n
+    _, exact = duck_rows(folder, f"SELECT count(DISTINCT {trip_keys.YELLOW_KEY_SQL}) FROM yellow_trips")
+    assert abs(total - exact[0][0]) <= 0.05 * exact[0][0]
