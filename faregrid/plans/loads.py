@@ -246,7 +246,9 @@ def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
     rejected = sorted(r.filename for r in verdicts if not r.loadable)
     good = staged.where(F.col("filename").isin(good_files) & ~F.col("__bad"))
     fresh = new_keyed_rows(good, layout, spark.table(table), months=batch_months(good, layout))
-    fresh.write.mode("errorifexists").parquet(f"{run}/inserted")
+    # Group new rows by month for the partitioned append: few files per month,
+    # while adaptive execution splits a month that holds most of the rows.
+    fresh.hint("rebalance", KEY_MONTH).write.mode("errorifexists").parquet(f"{run}/inserted")
     inserted_rows = spark.read.parquet(f"{run}/inserted")
     tables.append(inserted_rows, table)
     inserted = inserted_rows.groupBy("filename").agg(F.count(F.lit(1)).alias("inserted"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from faregrid.plans import employees as emp
-from faregrid.plans.loads import batch_months, create_keyed_table, new_keyed_rows
+from faregrid.plans.loads import KEY_MONTH, batch_months, create_keyed_table, new_keyed_rows
 from faregrid.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_HEADER, EMPLOYEE_TABLE_SCHEMA, TripLayout
 from faregrid.sinks import tables
 from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, strict_typing
@@ -61,7 +61,7 @@ def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, tab
         good = batch.join(F.broadcast(bad_files), "filename", "left_anti")
         fresh = new_keyed_rows(good, layout, session.table(table), ("__landed", "filename", "__rid"),
                                months=batch_months(good, layout))
-        tables.append(fresh, table)
+        tables.append(fresh.hint("rebalance", KEY_MONTH), table)
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
