@@ -49,12 +49,15 @@ def exact_bigint(c: Column | str, name: str = "value") -> Column:
     instead of truncating.
     """
     x = _col(c)
-    as_dec = x.cast("string").try_cast("decimal(38,10)")
-    is_nan = x.cast("string").rlike(SPECIAL_DOUBLE_TEXT) & F.lower(x.cast("string")).contains("nan")
+    text = x.cast("string")
+    plain = text.rlike(r"^[+-]?[0-9]{1,18}$")          # the common case: no decimal arithmetic
+    as_dec = text.try_cast("decimal(38,10)")
+    is_nan = text.rlike(SPECIAL_DOUBLE_TEXT) & F.lower(text).contains("nan")
     bad = x.isNotNull() & ~is_nan & (as_dec.isNull() | (as_dec != F.floor(as_dec)))
     return (
-        F.when(bad, F.raise_error(F.concat(F.lit(f"lossy or invalid integer in {name}: "),
-                                           x.cast("string"))).cast("bigint"))
+        F.when(plain, text.cast("bigint"))
+        .when(bad, F.raise_error(F.concat(F.lit(f"lossy or invalid integer in {name}: "), text))
+              .cast("bigint"))
         .when(is_nan, F.lit(None).cast("bigint"))
         .otherwise(as_dec.cast("bigint"))
     )
