@@ -50,9 +50,13 @@ def typed_employees(rows: DataFrame) -> DataFrame:
 
 
 def read_employee_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read daily employee CSV files as they stand: file name, position and the five fields."""
+    """Read daily employee CSV files as they stand: file name and the five fields.
+
+    Keys are unique within an accepted file, so applying files needs only
+    their names for order, not record positions.
+    """
     return read_csv_quoted(spark, paths, EMPLOYEE_HEADER, EMPLOYEE_COLUMNS, {"leave_days": "int"},
-                           file_column="file_name", index_column="line")
+                           file_column="file_name")
 
 
 def key_problems(rows: DataFrame, file_column: str = "file_name") -> DataFrame:
