@@ -181,12 +181,18 @@ def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
     return spark.read.parquet(folder)
 
 
-def file_status(staged: DataFrame) -> DataFrame:
-    """Per file: records read, bad records, first bad position (0-based), loadable."""
-    return (staged.groupBy("filename")
-            .agg(F.count(F.lit(1)).alias("read"),
-                 F.sum(F.col("__bad").cast("bigint")).alias("bad_records"),
-                 (F.min(F.when(F.col("__bad"), F.col("__rid"))) - F.min("__rid")).alias("first_bad_position"))
+def file_status(staged: DataFrame, layout: TripLayout | None = None) -> DataFrame:
+    """Per file: records read, bad records, first bad position (0-based), loadable.
+
+    With a ``layout`` it also lists the key months of the file's good records,
+    so one pass over staging yields both the verdicts and the months to read.
+    """
+    aggs = [F.count(F.lit(1)).alias("read"),
+            F.sum(F.col("__bad").cast("bigint")).alias("bad_records"),
+            (F.min(F.when(F.col("__bad"), F.col("__rid"))) - F.min("__rid")).alias("first_bad_position")]
+    if layout is not None:
+        aggs.append(F.collect_set(F.when(~F.col("__bad"), F.coalesce(key_month(layout), F.lit("")))).alias("months"))
+    return (staged.groupBy("filename").agg(*aggs)
             .withColumn("loadable", F.col("bad_records") == 0))
 
 
@@ -240,12 +246,13 @@ def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
     create_keyed_table(spark, layout, table, location)
     run = run_folder(work_dir, f"keyed-{layout.color}")
     staged = stage_trip_files(spark, sorted(paths), layout, f"{run}/staging")
-    status = file_status(staged)
-    verdicts = status.select("filename", "loadable").collect()   # one row per file of this run
+    status = file_status(staged, layout)
+    verdicts = status.select("filename", "loadable", "months").collect()   # one row per file of this run
     good_files = [r.filename for r in verdicts if r.loadable]
     rejected = sorted(r.filename for r in verdicts if not r.loadable)
+    months = sorted({m or None for r in verdicts if r.loadable for m in r.months}, key=lambda m: m or "")
     good = staged.where(F.col("filename").isin(good_files) & ~F.col("__bad"))
-    fresh = new_keyed_rows(good, layout, spark.table(table), months=batch_months(good, layout))
+    fresh = new_keyed_rows(good, layout, spark.table(table), months=months)
     # Group new rows by month for the partitioned append: few files per month,
     # while adaptive execution splits a month that holds most of the rows.
     fresh.hint("rebalance", KEY_MONTH).write.mode("errorifexists").parquet(f"{run}/inserted")

@@ -198,3 +198,14 @@ def test_keyed_run_removes_only_its_own_folder(spark, scratch):
     run = loads.load_keyed_files(spark, files, YELLOW, name("cleanup"), f"{scratch}/t", work)
     assert run.report.count() == 1
     assert os.listdir(work) == ["someone-elses"]
+
+
+def test_rows_without_times_are_keyed_once(spark, scratch):
+    no_times = ",".join(["2", "", "", "1", "0.5", "1", "N", "7", "8", "1", "3.0", "0", "0", "0", "0", "0", "3", "0"])
+    files = landing_files(os.path.join(scratch, "land"), {"2021-01": [no_times, trip(1)], "2021-02": [no_times]})
+    table = name("no_times")
+    loads.load_keyed_files(spark, files, YELLOW, table, f"{scratch}/t", f"{scratch}/w")
+    again = loads.load_keyed_files(spark, files, YELLOW, table, f"{scratch}/t", f"{scratch}/w")
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 2
+    assert {r.inserted for r in again.report.collect()} == {0}
