@@ -1,8 +1,8 @@
 """Aggregates over trip tables.
 
-All of them are hash aggregates with a map-side partial step, so a hot group
-(one zone or one day holding a large share of the rows) is reduced inside each
-task before anything is shuffled.
+All of them are aggregates with a map-side partial step, so a hot group (one
+zone or one day holding a large share of the rows) is reduced inside each task
+before anything is shuffled.
 """
 
 from __future__ import annotations
