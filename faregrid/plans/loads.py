@@ -217,11 +217,6 @@ def new_keyed_rows(good: DataFrame, layout: TripLayout, target: DataFrame,
     return fresh.select(*keyed_columns(layout), KEY_MONTH)
 
 
-def batch_months(good: DataFrame, layout: TripLayout) -> list[str | None]:
-    """Distinct key months of a batch (a few per monthly file, so a short list)."""
-    return [r[0] for r in good.select(key_month(layout)).distinct().collect()]
-
-
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a run folder this process created earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from faregrid.plans import employees as emp
-from faregrid.plans.loads import KEY_MONTH, batch_months, create_keyed_table, new_keyed_rows
+from faregrid.plans.loads import KEY_MONTH, create_keyed_table, file_status, new_keyed_rows
 from faregrid.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_HEADER, EMPLOYEE_TABLE_SCHEMA, TripLayout
 from faregrid.sinks import tables
 from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, strict_typing
@@ -56,11 +56,14 @@ def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, tab
         session.catalog.refreshTable(table)
         # Ids taken straight over this batch's file scan order the rows of a file.
         batch = batch.withColumn("__rid", F.monotonically_increasing_id())
-        # Whole files are accepted or rejected, as in the batch load.
-        bad_files = batch.where("__bad").select("filename").distinct()
-        good = batch.join(F.broadcast(bad_files), "filename", "left_anti")
+        # Whole files are accepted or rejected, as in the batch load; one pass
+        # gives the verdicts and the key months the batch touches.
+        verdicts = file_status(batch, layout).select("filename", "loadable", "months").collect()
+        good_files = [r.filename for r in verdicts if r.loadable]
+        months = sorted({m or None for r in verdicts if r.loadable for m in r.months}, key=lambda m: m or "")
+        good = batch.where(F.col("filename").isin(good_files) & ~F.col("__bad"))
         fresh = new_keyed_rows(good, layout, session.table(table), ("__landed", "filename", "__rid"),
-                               months=batch_months(good, layout))
+                               months=months)
         tables.append(fresh.hint("rebalance", KEY_MONTH), table)
 
     return (stream.writeStream.foreachBatch(apply)
