@@ -88,3 +88,19 @@ def test_command_line_question_writes_parquet(spark, data_dir, scratch):
     out = os.path.join(scratch, "answer")
     assert main(["question", "top-pickup-zone", "--tables", os.path.join(data_dir, "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).columns == ["Zone", "zone_amount"]
+
+
+def test_command_line_keyed_load_twice_adds_nothing(spark, scratch):
+    land = os.path.join(scratch, "land")
+    write_text(os.path.join(land, "yellow_tripdata_2021-01.csv.gz"), HEADER + "\n" + ROW + "\n" + ROW + "\n", gz=True)
+    write_text(os.path.join(land, "yellow_tripdata_2021-02.csv.gz"), HEADER + "\n" + ROW + "\n", gz=True)
+    table = f"cli_{uuid.uuid4().hex[:8]}"
+    args = ["load-monthly", "--landing", land, "--period", "2021-01", "--period", "2021-02", "--table", table,
+            "--location", os.path.join(scratch, "t"), "--work", os.path.join(scratch, "w")]
+    assert main(args) == 0
+    assert main(args) == 0
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 1
+    with pytest.raises(ValueError):
+        main(["load-monthly", "--landing", land, "--period", "2021-13", "--table", table,
+              "--location", os.path.join(scratch, "t")])
