@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -58,3 +59,30 @@ def test_key_projection_stays_in_whole_stage_codegen(spark, data_dir, capsys):
     trip_key(trips, YELLOW).select("file_name", "line_no", "unique_row_id").explain()
     plan = capsys.readouterr().out
     assert "*(1) Project" in plan
+
+
+def test_keyed_run_reads_only_touched_months_of_the_target(spark, scratch, capsys):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from faregrid.plans import loads
+    from faregrid.schemas import YELLOW
+    from tests.helpers import write_text
+
+    header = ",".join(YELLOW.names)
+
+    def month_file(month: str) -> str:
+        row = f"1,2021-{month}-03 10:00:00,2021-{month}-03 10:20:00,1,2.0,1,N,5,6,1,9.5,0,0,0,0,0,9.5,0"
+        return write_text(os.path.join(scratch, "land", f"yellow_tripdata_2021-{month}.csv.gz"),
+                          header + "\n" + row + "\n", gz=True)
+
+    table = f"pruned_{uuid.uuid4().hex[:8]}"
+    loads.load_keyed_files(spark, [month_file("01"), month_file("02")], YELLOW, table,
+                           os.path.join(scratch, "t"), os.path.join(scratch, "w"))
+    spark.catalog.refreshTable(table)
+    staged = loads.stage_trip_files(spark, [month_file("03")], YELLOW, os.path.join(scratch, "s"))
+    fresh = loads.new_keyed_rows(staged.where(~F.col("__bad")), YELLOW, spark.table(table), months=["2021-03"])
+    plan = plan_text(fresh, capsys)
+    assert re.search(r"PartitionFilters: \[[^\]]*key_month#\d+ (IN \(2021-03\)|= 2021-03)", plan)
+    assert "ReadSchema: struct<unique_row_id:string>" in plan
