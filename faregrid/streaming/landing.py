@@ -46,8 +46,12 @@ def _trip_stream(spark: SparkSession, landing: str, layout: TripLayout, max_file
 
 
 def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, table: str,
-                      location: str, checkpoint: str, max_files: int | None = None):
-    """Start the keyed trip stream; it processes what has landed and then stops."""
+                      location: str, checkpoint: str, max_files: int | None = 64):
+    """Start the keyed trip stream; it processes what has landed and then stops.
+
+    ``max_files`` bounds the files per micro-batch, so a backlog of months is
+    worked off in batches of predictable size (``None`` takes all at once).
+    """
     create_keyed_table(spark, layout, table, location)
     stream = _trip_stream(spark, landing, layout, max_files)
 
@@ -72,7 +76,7 @@ def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, tab
 
 
 def start_employee_stream(spark: SparkSession, landing: str, table: str, location: str,
-                          checkpoint: str, rejected_table: str, max_files: int | None = None):
+                          checkpoint: str, rejected_table: str, max_files: int | None = 366):
     """Start the employee upsert stream; it processes what has landed and then stops.
 
     Rejected files are appended to ``rejected_table`` with their counts.
