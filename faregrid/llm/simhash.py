@@ -71,6 +71,11 @@ def _long(mask: int) -> str:
     return f"({mask - (1 << 64) + 1}L - 1L)" if mask >= 1 << 63 else f"{mask}L"
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """Fingerprints over all shuffle partitions: a small file of them turns into very many variants."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+
+
 def _with_company(prints: DataFrame, distance: int) -> DataFrame:
     """The fingerprints that may have a partner within ``distance``.
 
@@ -85,7 +90,7 @@ def _with_company(prints: DataFrame, distance: int) -> DataFrame:
         positions = [p for block in pair for p in block]
         mask = _long(sum(1 << p for p in positions))
         choices += [f"named_struct('mask', {mask}, 'flip', {_long(flip)})" for flip in _flips(positions, -(-rest // 2))]
-    emitted = prints.select("fingerprint", F.explode(F.expr(f"array({', '.join(choices)})")).alias("c")).select(
+    emitted = _spread(prints).select("fingerprint", F.explode(F.expr(f"array({', '.join(choices)})")).alias("c")).select(
         "fingerprint", F.expr("(fingerprint & c.mask) ^ c.flip").alias("variant"))
     meeting = Window.partitionBy("variant")
     return (emitted.select("fingerprint", F.count(F.lit(1)).over(meeting).alias("n"))
@@ -97,11 +102,12 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     if distance % 2 or not 0 <= distance <= 8:
         raise ValueError("distance must be 0, 2, 4, 6 or 8 bits")
     flips = ", ".join(map(_long, _flips(list(range(BITS)), distance // 2)))
-    emitted = keep(_with_company(prints, distance)).select(
+    emitted = _spread(keep(_with_company(prints, distance))).select(
         "fingerprint", F.explode(F.expr(f"array({flips})")).alias("flip")).select(
         F.col("fingerprint").alias("a"), F.expr("fingerprint ^ flip").alias("variant"))
     lowest = emitted.groupBy("variant").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b <> most")
-    return (emitted.join(lowest, "variant").where("a <> b").select("a", "b").distinct()
+    # Spark sizes the variants by the few fingerprints that they come from, so it must not choose to broadcast them.
+    return (emitted.join(lowest.hint("merge"), "variant").where("a <> b").select("a", "b").distinct()
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
 
 
