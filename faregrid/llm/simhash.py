@@ -105,7 +105,10 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     emitted = _spread(keep(_with_company(prints, distance))).select(
         "fingerprint", F.explode(F.expr(f"array({flips})")).alias("flip")).select(
         F.col("fingerprint").alias("a"), F.expr("fingerprint ^ flip").alias("variant"))
-    lowest = emitted.groupBy("variant").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b <> most")
+    members = F.struct(F.count(F.lit(1)), F.max("a"), F.bit_xor(F.xxhash64("a")), F.sum(F.xxhash64("a") % (1 << 20)))
+    # Near fingerprints share many variants; one variant for each set of members gives all links.
+    lowest = (emitted.groupBy("variant").agg(F.min("a").alias("b"), F.max("a").alias("most"), members.alias("members"))
+              .where("b <> most").groupBy("b", "members").agg(F.min("variant").alias("variant")))
     # Spark sizes the variants by the few fingerprints that they come from, so it must not choose to broadcast them.
     return (emitted.join(lowest.hint("merge"), "variant").where("a <> b").select("a", "b").distinct()
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
