@@ -64,7 +64,7 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
                                       names=["key", "n"])
 
 
-def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 21, common: int = 1024) -> DataFrame:
+def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 23, common: int = 2048) -> DataFrame:
     """Mean log score of every document's words: ``(doc_id, n_words, log_score)``.
 
     Needs columns ``doc_id`` and ``text``; others are ignored.  Words are what
@@ -81,17 +81,17 @@ def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 21, commo
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(word_slots, np.int64)
         for batch in _slices(batches):
-            total += np.bincount((Words(batch.column(0)).words % slot).astype(np.int64), minlength=word_slots)
+            np.add.at(total, (Words(batch.column(0)).words % slot).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["key", "n"])
 
     table = rows.select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(word_slots, np.float64)
+    counts = np.zeros(word_slots, np.float32)
     counts[table["key"].to_numpy()] = table["n"].to_numpy()
-    total = max(1.0, counts.sum())
+    total = max(1.0, float(table["n"].to_numpy().sum()))
 
     def uses(words: np.ndarray) -> np.ndarray:
-        return counts[(words % slot).astype(np.int64)]
+        return counts[(words % slot).astype(np.int64)].astype(np.float64)
 
     def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -125,21 +125,20 @@ def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 21, commo
                 others = common_counts[np.searchsorted(common_keys, key[known])] - n[known]
                 gain = np.where(others > 0, n[known] * (np.log(np.maximum(others, 1)) + offset[known]), 0)
                 base += np.bincount(owner[known], gain, size)
-            row, rest = batch.column(0).to_numpy(), ~known
-            words, others = np.bincount(met.owner, minlength=size), int(rest.sum())
-            own_key = pair_key(row.view(np.uint64), MIX + row.view(np.uint64)).view(np.int64)
+            # A pair of which one word stands in no other text has no other text either.
+            rest = ~known & (np.minimum(uses(first), uses(second)) > n)
+            row, words = batch.column(0).to_numpy(), np.bincount(met.owner, minlength=size)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate((row, row[owner[rest]]))),
-                pa.array(np.concatenate((own_key, key[rest].view(np.int64)))),
-                pa.array(np.concatenate((np.zeros(size, np.int32), n[rest].astype(np.int32)))),
-                pa.array(np.concatenate((base, offset[rest])).astype(np.float32)),
-                pa.concat_arrays([batch.column(1), pa.nulls(others, pa.int64())]),
-                pa.concat_arrays([pa.array(words.astype(np.int64)), pa.nulls(others, pa.int64())])],
-                names=["row", "key", "n", "offset", "doc_id", "n_words"])
-
-    scored = rows.mapInArrow(gains, "row long, key long, n int, offset float, doc_id long, n_words long")
-    others = F.sum("n").over(Window.partitionBy("key")) - F.col("n")
-    gain = F.when(F.col("n") == 0, F.col("offset")).when(others > 0, F.col("n") * (F.log(others) + F.col("offset"))).otherwise(0.0)
-    return (scored.select("row", "doc_id", "n_words", gain.cast("double").alias("gain"))
+                pa.concat_arrays([batch.column(1), pa.array(key[rest].view(np.int64))]),
+                pa.array(np.concatenate((-1 - words, n[rest])).astype(np.int32)),
+                pa.array(np.concatenate((base, offset[rest])).astype(np.float32))], names=["row", "key", "n", "offset"])
+
+    # The row of a text itself has its doc_id as key and, below zero, its number of words.
+    scored, itself = rows.mapInArrow(gains, "row long, key long, n int, offset float"), F.col("n") < 0
+    others = F.sum(F.greatest("n", F.lit(0))).over(Window.partitionBy("key")) - F.col("n")
+    gain = F.when(itself, F.col("offset")).when(others > 0, F.col("n") * (F.log(others) + F.col("offset"))).otherwise(0.0)
+    return (scored.select("row", gain.cast("double").alias("gain"), F.when(itself, F.col("key")).alias("doc_id"),
+                          F.when(itself, -1 - F.col("n")).cast("long").alias("n_words"))
             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("gain").alias("gain"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("gain") / F.col("n_words")).alias("log_score")))
