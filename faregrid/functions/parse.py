@@ -41,6 +41,19 @@ def parse_timestamp_ntz(c: Column | str, name: str = "timestamp") -> Column:
                   .cast("timestamp_ntz")).otherwise(parsed)
 
 
+def whole_number(c: Column | str) -> Column:
+    """The value as decimal(38,0) if it is a whole number of up to 38 digits, else NULL.
+
+    The text decides, so no digit behind the point is rounded away; only texts
+    with an exponent, as large doubles have, are judged as doubles.
+    """
+    text = F.trim(_col(c).cast("string"))
+    plain = text.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    double = F.when(text.rlike(r"^[+-]?[0-9.]*[1-9][0-9.]*[eE]"), text.try_cast("double"))
+    return (F.when(plain, F.regexp_replace(text, r"\..*$", "").try_cast("decimal(38,0)"))
+            .when((double == F.floor(double)) & (double != 0), text.try_cast("decimal(38,0)")))
+
+
 def exact_bigint(c: Column | str, name: str = "value") -> Column:
     """Cast to bigint, failing the job on a fractional or non-numeric value.
 
@@ -51,15 +64,14 @@ def exact_bigint(c: Column | str, name: str = "value") -> Column:
     x = _col(c)
     text = x.cast("string")
     plain = text.rlike(r"^[+-]?[0-9]{1,18}$")          # the common case: no decimal arithmetic
-    as_dec = text.try_cast("decimal(38,10)")
+    whole = whole_number(text)
     is_nan = text.rlike(SPECIAL_DOUBLE_TEXT) & F.lower(text).contains("nan")
-    bad = x.isNotNull() & ~is_nan & (as_dec.isNull() | (as_dec != F.floor(as_dec)))
     return (
         F.when(plain, text.cast("bigint"))
-        .when(bad, F.raise_error(F.concat(F.lit(f"lossy or invalid integer in {name}: "), text))
-              .cast("bigint"))
         .when(is_nan, F.lit(None).cast("bigint"))
-        .otherwise(as_dec.cast("bigint"))
+        .when(x.isNotNull() & whole.isNull(),
+              F.raise_error(F.concat(F.lit(f"lossy or invalid integer in {name}: "), text)).cast("bigint"))
+        .otherwise(whole.cast("bigint"))
     )
 
 

@@ -70,14 +70,14 @@ _OPERATORS = {"<": operator.lt, "<=": operator.le, "=": operator.eq, "==": opera
 
 
 def comparisons(conditions: Iterable[tuple[str, str, object]]) -> Column:
-    """AND of ``column op constant`` comparisons; a NULL operand makes it false."""
+    """AND of ``column op constant`` comparisons; a NULL operand never passes a filter."""
     out: Column | None = None
     for name, op, value in conditions:
         if op not in _OPERATORS:
             raise ValueError(f"unsupported comparison {op!r}")
         term = _OPERATORS[op](F.col(name), F.lit(value))
         out = term if out is None else (out & term)
-    return F.lit(True) if out is None else F.coalesce(out, F.lit(False))
+    return F.lit(True) if out is None else out
 
 
 def filter_compare(df: DataFrame, conditions: Iterable[tuple[str, str, object]]) -> DataFrame:

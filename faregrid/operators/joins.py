@@ -1,8 +1,7 @@
 """Joins of trips to the zone lookup.
 
-The zone table is a fixed-size dimension (a few hundred rows), so it is
-broadcast -- but only after checking that it really is small; a larger lookup
-falls back to a shuffle join chosen by Spark.  Ids are not assumed unique: a
+Spark broadcasts the zone table where its size is below the session's limit and
+shuffles otherwise.  Ids are not assumed unique: a
 trip matches every zone row with its id, and NULL or unknown ids drop out of
 an inner join.
 """
@@ -12,29 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is proven small, else leave it to Spark."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def join_zone(trips: DataFrame, zones: DataFrame, id_column: str,
               zone_columns: tuple[str, ...] = ("Borough", "Zone", "service_zone"),
-              how: str = "inner", broadcast_checked: bool | None = None) -> DataFrame:
+              how: str = "inner") -> DataFrame:
     """Attach zone columns to each trip through ``id_column`` = ``LocationID``."""
     lookup = zones.select(F.col("LocationID").cast("bigint").alias("__zone_id"), *zone_columns)
-    if broadcast_checked is None:
-        lookup = small_side(lookup)
-    elif broadcast_checked:
-        lookup = F.broadcast(lookup)
     joined = trips.join(lookup, F.col(id_column).cast("bigint") == F.col("__zone_id"), how)
     return joined.drop("__zone_id")
 

@@ -3,8 +3,8 @@
 Parquet tables have no primary key, no ``UPDATE`` and no ``MERGE``, so the
 keyed semantics are expressed as joins and aggregates:
 
-* first-wins deduplication is ``min(struct(order..., payload...))`` per key, a
-  hash aggregate whose map-side partial step collapses a hot key inside every
+* first-wins deduplication is ``min(struct(order..., payload...))`` per key, an
+  aggregate whose map-side partial step collapses a hot key inside every
   task before the shuffle (a window per key would send all rows of one key to
   one task);
 * insert-if-absent is a left anti join against the key column of the target,
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.functions.parse import whole_number
+
 
 def first_per_key(df: DataFrame, key: str, order: list[str], payload: list[str] | None = None) -> DataFrame:
     """Keep, per ``key``, the row that is smallest by ``order`` (which must be unique per row).
@@ -67,10 +69,9 @@ def upsert_partial(target: DataFrame, source: DataFrame, key: str, update: list[
 def numeric_key_text(c: Column | str) -> Column:
     """Canonical text of a numeric key, so that ``46`` and ``46.0`` compare equal."""
     x = F.col(c) if isinstance(c, str) else c
-    number = x.try_cast("decimal(38,10)")
-    canonical = F.regexp_replace(number.cast("string"), r"\.?0+$", "")
-    canonical = F.when(canonical == "", F.lit("0")).otherwise(canonical)
-    return F.when(number.isNull(), x).otherwise(canonical)
+    text = F.trim(x.cast("string"))
+    fraction = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"^(?:\+|(-))?0*", "$1")
+    return F.coalesce(whole_number(x).cast("string"), F.when(text.rlike(r"^[+-]?[0-9]*\.[0-9]+$"), fraction), x)
 
 
 def key_violations(df: DataFrame, key: str, group: list[str] | None = None,

@@ -2,8 +2,8 @@
 
 All files of a colour are read in one typed scan (bulk types, bound by header
 name) and written as Parquet partitioned by colour, year and month taken from
-the file name.  The output is replaced on every run, so a rerun never
-duplicates rows; readers then prune by partition instead of opening gzip
+the file name.  A run replaces the months that it converts and no others, so a
+rerun never duplicates rows; readers then prune by partition instead of opening gzip
 files, which Spark cannot split.
 """
 
@@ -26,16 +26,14 @@ def convert_trip_files(spark: SparkSession, paths: Sequence[str], output: str) -
     by_color: dict[str, list[str]] = {}
     for p in paths:
         by_color.setdefault(os.path.basename(p).split("_", 1)[0], []).append(p)
-    for i, (color, files) in enumerate(sorted(by_color.items())):
+    for color, files in sorted(by_color.items()):
         layout = LAYOUTS[color]
         df = read_csv_typed(spark, files, layout.bulk_types(), file_column="__file", keep_undeclared=False)
         df = df.select(*period_columns("__file"), *layout.names)
         # One task reads each gzip file, i.e. one month: no shuffle is needed,
         # and every file's rows go straight to its partition folder.
-        writer = df.write.mode("overwrite").partitionBy(*PARTITIONS)
-        if i > 0:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(output)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITIONS).parquet(output))
 
 
 def read_converted(spark: SparkSession, output: str, color: str) -> DataFrame:

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.functions.parse import whole_number
 from faregrid.operators.merge import key_violations, numeric_key_text, upsert_partial
 from faregrid.schemas import (
     EMPLOYEE_COLUMNS,
@@ -37,16 +38,9 @@ from faregrid.sources.tables import read_table
 KEY = "serial_number"
 
 
-def whole_key(c: Column | str) -> Column:
-    """The key text as decimal(38,0) when it is a whole number, else NULL."""
-    x = F.col(c) if isinstance(c, str) else c
-    number = x.try_cast("decimal(38,10)")
-    return F.when(number == F.floor(number), number.cast("decimal(38,0)"))
-
-
 def typed_employees(rows: DataFrame) -> DataFrame:
     """Employee rows with the table's types (key as decimal(38,0))."""
-    return rows.select(whole_key(KEY).alias(KEY), *EMPLOYEE_COLUMNS[1:])
+    return rows.select(whole_number(KEY).alias(KEY), *EMPLOYEE_COLUMNS[1:])
 
 
 def read_employee_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -66,7 +60,7 @@ def key_problems(rows: DataFrame, file_column: str = "file_name") -> DataFrame:
 
 def file_verdicts(rows: DataFrame, file_column: str = "file_name") -> DataFrame:
     """Per file: rows, NULL keys, keys that are not whole numbers, repeated keys, accepted."""
-    per_key = (rows.groupBy(file_column, whole_key(KEY).alias("__k"), F.col(KEY).isNull().alias("__null"))
+    per_key = (rows.groupBy(file_column, whole_number(KEY).alias("__k"), F.col(KEY).isNull().alias("__null"))
                .agg(F.count(F.lit(1)).alias("__n")))
     per_file = per_key.groupBy(file_column).agg(
         F.sum("__n").alias("rows"),
@@ -80,7 +74,7 @@ def file_verdicts(rows: DataFrame, file_column: str = "file_name") -> DataFrame:
 def fold_files(target: DataFrame | None, rows: DataFrame, file_column: str = "file_name") -> DataFrame:
     """Apply accepted file rows, in file-name order, to ``target`` (one row per key)."""
     staged = rows.select(F.lit(1).alias("__src"), F.col(file_column).alias("__file"),
-                         whole_key(KEY).alias(KEY), *EMPLOYEE_COLUMNS[1:])
+                         whole_number(KEY).alias(KEY), *EMPLOYEE_COLUMNS[1:])
     if target is not None:
         stored = target.select(F.lit(0).alias("__src"), F.lit("").alias("__file"),
                                F.col(KEY).cast("decimal(38,0)").alias(KEY), *EMPLOYEE_COLUMNS[1:])

@@ -36,7 +36,6 @@ from faregrid.functions.parse import (
     null_missing_tokens,
     parse_timestamp_ntz,
 )
-from faregrid.operators.joins import small_side
 
 # Marker for the reader's NULL token in the strict dialects: an unquoted empty
 # field becomes NULL while a quoted "" stays an empty string.
@@ -71,7 +70,7 @@ def with_file_position(df: DataFrame, file_column: str = "filename", alias: str
     before = Window.partitionBy("__file").orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    out = scanned.join(small_side(blocks.select("__file", "__block", "__first", "__offset")),
+    out = scanned.join(blocks.select("__file", "__block", "__first", "__offset"),
                        ["__file", "__block"])
     out = out.withColumn(alias, (F.col("__offset") + F.col("__rid") - F.col("__first")).cast("bigint"))
     if file_column and file_column not in df.columns:

@@ -7,7 +7,8 @@ rows whose key the target lacks.  The target table is the only state -- no
 watermark, since a repeated trip may arrive in any later file -- and the anti
 join makes a replayed batch harmless.  Progress lives in a checkpoint, so a
 restart reads only files it has not seen; a file republished under a name
-already seen is not read again.
+already seen is not read again, and one that lands with an old modification
+time is not skipped.  Files that hold a bad record are recorded with their counts.
 
 Employee stream: every micro-batch applies its files in name order with the
 same per-file rejection and upsert rules as the batch load.
@@ -26,6 +27,20 @@ from faregrid.sinks import tables
 from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, strict_typing
 
 
+# Spark forgets files that are this much older than the newest one: it skips
+# them if they land late and reads them again if they are published again.
+MAX_FILE_AGE = "36500d"
+
+
+def _record_rejected(report: DataFrame, table: str, location: str) -> None:
+    """Append the files of ``report`` that ``table`` does not name yet."""
+    session = report.sparkSession
+    if tables.table_exists(session, table):
+        tables.append(report.join(session.table(table).select(report.columns[0]), report.columns[0], "left_anti"), table)
+    else:
+        tables.replace_table(report, table, location)
+
+
 def _trip_stream(spark: SparkSession, landing: str, layout: TripLayout, max_files: int | None) -> DataFrame:
     columns = [(n, k) for n, k, _ in layout.columns]
     schema = StructType([StructField(n, StringType(), True) for n, _ in columns]
@@ -33,6 +48,7 @@ def _trip_stream(spark: SparkSession, landing: str, layout: TripLayout, max_file
     reader = (spark.readStream.schema(schema).option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"').option("nullValue", UNUSED_NULL_MARKER)
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("pathGlobFilter", f"{layout.color}_tripdata_*.csv*"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -46,11 +62,14 @@ def _trip_stream(spark: SparkSession, landing: str, layout: TripLayout, max_file
 
 
 def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, table: str,
-                      location: str, checkpoint: str, max_files: int | None = 64):
+                      location: str, checkpoint: str, max_files: int | None = 64,
+                      rejected_table: str | None = None):
     """Start the keyed trip stream; it processes what has landed and then stops.
 
     ``max_files`` bounds the files per micro-batch, so a backlog of months is
     worked off in batches of predictable size (``None`` takes all at once).
+    Files with a bad record add nothing and are named in ``rejected_table``
+    (by default the table's name with ``_rejected``).
     """
     create_keyed_table(spark, layout, table, location)
     stream = _trip_stream(spark, landing, layout, max_files)
@@ -64,6 +83,9 @@ def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, tab
         # gives the verdicts and the key months the batch touches.
         verdicts = file_status(batch, layout).select("filename", "loadable", "months").collect()
         good_files = [r.filename for r in verdicts if r.loadable]
+        if rejected := [(r.filename, batch_id) for r in verdicts if not r.loadable]:
+            _record_rejected(session.createDataFrame(rejected, "filename string, batch_id long"),
+                             rejected_table or f"{table}_rejected", f"{location}_rejected")
         months = sorted({m or None for r in verdicts if r.loadable for m in r.months}, key=lambda m: m or "")
         good = batch.where(F.col("filename").isin(good_files) & ~F.col("__bad"))
         fresh = new_keyed_rows(good, layout, session.table(table), ("__landed", "filename", "__rid"),
@@ -85,6 +107,7 @@ def start_employee_stream(spark: SparkSession, landing: str, table: str, locatio
     schema = StructType([StructField(h, StringType(), True) for h in EMPLOYEE_HEADER])
     reader = (spark.readStream.schema(schema).option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"').option("nullValue", UNUSED_NULL_MARKER)
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("mode", "FAILFAST").option("pathGlobFilter", "employees_*.csv"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -105,12 +128,7 @@ def start_employee_stream(spark: SparkSession, landing: str, table: str, locatio
             report = session.createDataFrame(
                 [(r.file_name, batch_id, r.rows, r.null_keys, r.bad_keys, r.repeated_keys) for r in rejected],
                 "file_name string, batch_id long, rows long, null_keys long, bad_keys long, repeated_keys long")
-            if tables.table_exists(session, rejected_table):
-                known = session.table(rejected_table).select("file_name")
-                report = report.join(known, "file_name", "left_anti")
-                tables.append(report, rejected_table)
-            else:
-                tables.replace_table(report, rejected_table, f"{location}/rejected")
+            _record_rejected(report, rejected_table, f"{location}/rejected")
         if accepted:
             state = emp.fold_files(session.table(table), batch.where(F.col("file_name").isin(accepted)))
             tables.swap_in_snapshot(state.select(*EMPLOYEE_COLUMNS), table, location)

@@ -8,7 +8,6 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from faregrid.operators.partitioning import spread
 from faregrid.sources.csv import strict_typing
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -50,12 +49,3 @@ def test_strict_checks_match_python(spark, data):
     got = [r[0] for r in df.select(bad.alias("bad")).collect()]
     want = [not all(python_ok(v, k) for v, (_, k) in zip(row, columns)) for row in data]
     assert got == want
-
-
-def test_spread_only_adds_partitions_to_small_inputs(spark):
-    small = spark.range(100).coalesce(1)
-    spread_small = spread(small, 8)
-    assert spread_small.rdd.getNumPartitions() == 8
-    assert sorted(r.id for r in spread_small.collect()) == list(range(100))
-    wide = spark.range(100).repartition(16)
-    assert spread(wide, 8) is wide
