@@ -17,9 +17,9 @@ from faregrid.llm.storage import shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; text without words goes, as do mixtures with no clear language."""
+    """Keep documents that have a language; those without a letter go."""
     model = language.learn(docs.where(~queries.held_out()))
-    found = language.identify(docs, model).where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5))
+    found = language.identify(docs, model).where(F.col("lang_pred") != "und")
     kept = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_semi")
 
