@@ -23,6 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Texts whose pairs are shuffled together; a text's place among them fits a byte.
+TEXTS = 256
+#: Steps to one in which a pair's gain is rounded for the shuffle.
+STEPS = 900
 
 
 class Words:
@@ -72,7 +76,7 @@ def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 23, commo
     pair that no other row has score ``factor`` times the word's share of all
     words.  ``word_slots`` bounds the table of word counts, in which rare words
     may share a place, and a word is common if it makes up one word in
-    ``common`` or more.  A text without words, null included, has a null score.
+    ``common`` or more.  A pair's log score is exact to 1/1800.  A text without words, null included, has a null score.
     Rows that repeat count as evidence for each other; an empty table gives no rows.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
@@ -110,9 +114,11 @@ def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 23, commo
     order = np.argsort(table["key"].to_numpy().view(np.uint64))
     common_keys, common_counts = table["key"].to_numpy().view(np.uint64)[order], table["n"].to_numpy()[order]
 
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with its score by backing off and from common pairs, and one for each other pair."""
-        for batch in _slices(batches):
+        """A row for each bucket of pairs, and one for the texts themselves with their scores by backing off and from common pairs."""
+        for batch in _slices(batches, TEXTS):
             met = Words(batch.column(2))
             size = len(batch)
             base = np.bincount(met.owner, np.log(factor * uses(met.words) / total), size)
@@ -126,19 +132,33 @@ def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 23, commo
                 gain = np.where(others > 0, n[known] * (np.log(np.maximum(others, 1)) + offset[known]), 0)
                 base += np.bincount(owner[known], gain, size)
             # A pair of which one word stands in no other text has no other text either.
-            rest = ~known & (np.minimum(uses(first), uses(second)) > n)
-            row, words = batch.column(0).to_numpy(), np.bincount(met.owner, minlength=size)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((row, row[owner[rest]]))),
-                pa.concat_arrays([batch.column(1), pa.array(key[rest].view(np.int64))]),
-                pa.array(np.concatenate((-1 - words, n[rest])).astype(np.int32)),
-                pa.array(np.concatenate((base, offset[rest])).astype(np.float32))], names=["row", "key", "n", "offset"])
-
-    # The row of a text itself has its doc_id as key and, below zero, its number of words.
-    scored, itself = rows.mapInArrow(gains, "row long, key long, n int, offset float"), F.col("n") < 0
-    others = F.sum(F.greatest("n", F.lit(0))).over(Window.partitionBy("key")) - F.col("n")
-    gain = F.when(itself, F.col("offset")).when(others > 0, F.col("n") * (F.log(others) + F.col("offset"))).otherwise(0.0)
-    return (scored.select("row", gain.cast("double").alias("gain"), F.when(itself, F.col("key")).alias("doc_id"),
-                          F.when(itself, -1 - F.col("n")).cast("long").alias("n_words"))
+            rest = np.flatnonzero(~known & (np.minimum(uses(first), uses(second)) > n))
+            bucket = (key[rest] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            used, starts = np.unique(bucket[order], return_index=True)
+            rest = rest[order]
+            ends = pa.array(np.concatenate((starts, [len(rest), len(rest) + size])), pa.int32())
+            row = batch.column(0)[0].as_py()
+            # A text itself has its doc_id as key and, below zero, its number of words.
+            columns = [pa.array(np.concatenate((owner[rest], np.arange(size))).astype(np.uint8).view(np.int8)),
+                       pa.concat_arrays([pa.array(key[rest].view(np.int64)), batch.column(1)]),
+                       pa.array(np.concatenate((n[rest], -1 - np.bincount(met.owner, minlength=size))), pa.int32()),
+                       pa.array(np.concatenate((np.rint(offset[rest] * STEPS), np.zeros(size))).astype(np.int16))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(used, row % buckets), pa.int32()), pa.array(np.full(len(used) + 1, row))]
+                + [pa.ListArray.from_arrays(ends, c) for c in columns]
+                + [pa.ListArray.from_arrays(pa.array(np.append(np.zeros(len(used) + 1), size), pa.int32()), pa.array(base))],
+                names=["bucket", "first", "text", "key", "n", "offset", "base"])
+
+    # Arrays take a third of the space of single rows in the shuffle; a pair's bucket holds all its rows.
+    packed = rows.mapInArrow(gains, "bucket int, first long, text array<tinyint>, key array<long>, n array<int>, "
+                                    "offset array<smallint>, base array<double>").repartition("bucket")
+    scored = packed.select("bucket", "first", F.inline(F.arrays_zip("text", "key", "n", "offset", "base")))
+    itself = F.col("base").isNotNull()
+    others = F.sum(F.greatest("n", F.lit(0))).over(Window.partitionBy("bucket", "key")) - F.col("n")
+    gain = F.when(itself, F.col("base")).when(others > 0, F.col("n") * (F.log(others) + F.col("offset") / STEPS))
+    return (scored.select((F.col("first") + F.col("text").bitwiseAND(F.lit(255))).alias("row"), gain.alias("gain"),
+                          F.when(itself, F.col("key")).alias("doc_id"), F.when(itself, -1 - F.col("n")).cast("long").alias("n_words"))
+            .where("gain is not null")
             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("gain").alias("gain"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("gain") / F.col("n_words")).alias("log_score")))
