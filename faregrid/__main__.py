@@ -2,13 +2,16 @@
 
 Jobs:
 
-* ``load-replace``   replace a table with one typed monthly file;
+* ``load-replace``   replace a table, or a relational database's table, with one typed monthly file;
+* ``load-trips-zones`` load a trip Parquet file and the zone CSV as two tables;
 * ``load-monthly``   keyed, idempotent load of monthly files into a colour's table;
 * ``load-employees`` apply daily employee files to the employees table;
+* ``stream-trips``, ``stream-employees`` process the files that have landed since the last run, then stop;
 * ``validate``       report which trip files the keyed load would accept;
 * ``convert``        convert landed trip files to partitioned Parquet;
 * ``question``       answer a trip question over a folder of stored tables
-  (``green_trips``, ``yellow_trips``, ``zones``) and write the answer as Parquet.
+  (``green_trips``, ``yellow_trips``, ``zones``) and write the answer as Parquet;
+  some take a day, month, pickup zone id, time range or distance.
 
 Intermediate run folders go under ``--work`` (default: the session's
 ``spark.checkpoint.dir``), which must be on storage every executor can reach.
@@ -46,6 +49,15 @@ def _questions() -> dict:
 
 
 QUESTIONS = _questions()
+#: Questions that take arguments, with the names of those.
+ARGUMENTS = {
+    "short-trip-count": {"start", "end", "max_distance"},
+    "top-day-by-distance": {"limit"},
+    "top-pickup-zone": {"day"},
+    "top-dropoff-zone": {"pickup_id", "month"},
+    "dropoff-zones-reached": {"pickup_id", "start", "end"},
+}
+TYPES = {"day": str, "start": str, "end": str, "month": int, "pickup_id": int, "limit": float, "max_distance": float}
 
 
 def _period(text: str) -> tuple[int, int]:
@@ -69,10 +81,29 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--color", default="yellow")
     p.add_argument("--period", type=_period, default=(2021, 1), help="YYYY-MM")
     p.add_argument("--table", required=True)
-    p.add_argument("--location", required=True)
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--location", help="folder of the table's files")
+    target.add_argument("--database", help="JDBC URL of a relational database to load into instead")
+    p.add_argument("--driver", help="JDBC driver class")
     p.add_argument("--chunk-rows", type=int, default=100_000)
     p.add_argument("--years", type=_period, default=(2019, 2024), help="first-last year, e.g. 2019-2024")
 
+    p = sub.add_parser("load-trips-zones")
+    p.add_argument("--trips", required=True, help="trip Parquet file")
+    p.add_argument("--zones", required=True, help="zone CSV file")
+    p.add_argument("--trips-table", default="green_taxi_data")
+    p.add_argument("--zones-table", default="taxi_zone_lookup")
+    p.add_argument("--location", required=True)
+
+    for job in ("stream-trips", "stream-employees"):
+        p = sub.add_parser(job)
+        p.add_argument("--landing", required=True)
+        p.add_argument("--table", required=True)
+        p.add_argument("--location", required=True)
+        p.add_argument("--checkpoint", required=True, help="folder that remembers which files were read")
+        if job == "stream-trips":
+            p.add_argument("--color", default="yellow")
+
     p = sub.add_parser("load-monthly")
     p.add_argument("--landing", required=True)
     p.add_argument("--color", default="yellow")
@@ -98,15 +129,35 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name", choices=sorted(QUESTIONS))
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     p.add_argument("--output", help="Parquet folder for the answer (printed when omitted)")
+    for name, kind in TYPES.items():
+        p.add_argument(f"--{name.replace('_', '-')}", type=kind)
 
     args = parser.parse_args(argv)
+    if args.job == "question":
+        given = {name: getattr(args, name) for name in TYPES if getattr(args, name) is not None}
+        if unknown := given.keys() - ARGUMENTS.get(args.name, set()):
+            parser.error(f"{args.name} does not take {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"faregrid-{args.job}").getOrCreate()
     from faregrid.plans import conversion, employees, loads, validation
+    from faregrid.schemas import layout_for
+    from faregrid.streaming import landing
 
     if args.job == "load-replace":
         year, month = args.period
+        if args.database:
+            loads.load_month_to_database(spark, args.landing, args.database, args.table, args.color, year, month, args.chunk_rows,
+                                         {"driver": args.driver} if args.driver else None, args.years)
+            return 0
         loads.load_replace_month(spark, args.landing, args.table, args.location, args.color, year, month,
                                  args.chunk_rows, args.years).show(truncate=False)
+    elif args.job == "load-trips-zones":
+        loads.load_trips_and_zones(spark, args.trips, args.zones, args.trips_table, args.zones_table, args.location)
+    elif args.job == "stream-trips":
+        landing.start_trip_stream(spark, args.landing, layout_for(args.color), args.table, args.location,
+                                  args.checkpoint).awaitTermination()
+    elif args.job == "stream-employees":
+        landing.start_employee_stream(spark, args.landing, args.table, args.location, args.checkpoint,
+                                      f"{args.table}_rejected").awaitTermination()
     elif args.job == "load-monthly":
         run = loads.load_months(spark, args.landing, args.color, args.period, args.table, args.location,
                                 _work_dir(spark, args.work), args.years)
@@ -122,7 +173,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "convert":
         conversion.convert_trip_files(spark, args.files, args.output)
     elif args.job == "question":
-        answer = QUESTIONS[args.name](spark, args.tables)
+        answer = QUESTIONS[args.name](spark, args.tables, **given)
         if args.output:
             answer.write.mode("overwrite").parquet(args.output)
         else:

@@ -15,8 +15,9 @@ Plan of one keyed run:
 3. derive the key, keep the first row per key with a partial-aggregating
    ``min(struct)`` (skew-safe), anti-join against the key column of the
    target -- only its ``key_month`` partitions that the batch touches -- and
-   write the new rows once to the run folder;
-4. append those rows to the target and report read / inserted / skipped per file.
+   append the new rows to the target;
+4. report read / inserted / skipped per file; what a file inserted is the
+   difference between its rows in those partitions before and after.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ from faregrid.operators.aggregates import chunks_from_file_counts
 from faregrid.operators.merge import first_per_key, insert_if_absent
 from faregrid.schemas import YELLOW, TripLayout, layout_for
 from faregrid.sinks import tables
-from faregrid.sources.csv import read_csv_inferred, read_csv_strict, read_csv_typed
+from faregrid.sinks.jdbc import write_jdbc
+from faregrid.sources.csv import blank_records, read_csv_inferred, read_csv_strict, read_csv_typed
 from faregrid.sources.monthly import DEFAULT_YEARS, monthly_paths
 
 CHUNK_ROWS = 100_000
@@ -80,6 +82,14 @@ def load_replace_month(spark: SparkSession, landing_dir: str, table: str, locati
     return load_replace_csv(spark, path, table, location, layout_for(color), chunk_rows)
 
 
+def load_month_to_database(spark: SparkSession, landing_dir: str, url: str, table: str, color: str = "yellow",
+                           year: int = 2021, month: int = 1, batch_rows: int = CHUNK_ROWS,
+                           properties: dict | None = None, years: tuple[int, int] = DEFAULT_YEARS) -> None:
+    """Replace a relational database's ``table`` with one typed monthly file, inserted in batches."""
+    (path,) = monthly_paths(landing_dir, color, [(year, month)], years)
+    write_jdbc(read_bulk_trips(spark, path, layout_for(color)), url, table, "overwrite", batch_rows, properties)
+
+
 # Green Parquet columns cast to bigint by the trip-and-zone load.
 GREEN_BIGINT_COLUMNS = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID",
                         "passenger_count", "payment_type", "trip_type"]
@@ -196,6 +206,13 @@ def file_status(staged: DataFrame, layout: TripLayout | None = None) -> DataFram
             .withColumn("loadable", F.col("bad_records") == 0))
 
 
+def _in_months(target: DataFrame, months: Sequence[str | None]) -> DataFrame:
+    """Rows of the given key months, read from those partitions alone."""
+    known = [m for m in months if m is not None]
+    keep = F.col(KEY_MONTH).isin(known) if known else F.lit(False)
+    return target.where(keep | F.col(KEY_MONTH).isNull() if None in months else keep)
+
+
 def new_keyed_rows(good: DataFrame, layout: TripLayout, target: DataFrame,
                    order: Sequence[str] = ("filename", "__rid"),
                    months: Sequence[str | None] | None = None) -> DataFrame:
@@ -208,11 +225,7 @@ def new_keyed_rows(good: DataFrame, layout: TripLayout, target: DataFrame,
     payload = [c for c in ["filename"] + layout.names + [KEY_MONTH] if c not in order]
     first = first_per_key(keyed, "unique_row_id", list(order), payload)
     if months is not None:
-        known = [m for m in months if m is not None]
-        keep = F.col(KEY_MONTH).isin(known) if known else F.lit(False)
-        if any(m is None for m in months):
-            keep = keep | F.col(KEY_MONTH).isNull()
-        target = target.where(keep)
+        target = _in_months(target, months)
     fresh = insert_if_absent(first, target, "unique_row_id")
     return fresh.select(*keyed_columns(layout), KEY_MONTH)
 
@@ -229,42 +242,44 @@ REPORT_SCHEMA = ("filename string, read bigint, bad_records bigint, first_bad_li
 
 
 def load_keyed_files(spark: SparkSession, paths: Sequence[str], layout: TripLayout, table: str,
-                     location: str | None, work_dir: str, keep_run_folder: bool = False) -> KeyedRun:
+                     location: str | None, work_dir: str) -> KeyedRun:
     """Load monthly files into the colour's keyed table (see the module docstring).
 
-    The run's staging and new-row folders live under ``work_dir``; once the
-    rows are appended and the per-file report (one row per file) is
-    collected, the run removes its own folder unless ``keep_run_folder``.
+    A file that holds a bad record or an empty line loads nothing.  The run's
+    staging folder lives under ``work_dir`` and the run removes it at its end.
     """
     if not paths:
         raise ValueError("no files to load")
     create_keyed_table(spark, layout, table, location)
     run = run_folder(work_dir, f"keyed-{layout.color}")
     staged = stage_trip_files(spark, sorted(paths), layout, f"{run}/staging")
-    status = file_status(staged, layout)
-    verdicts = status.select("filename", "loadable", "months").collect()   # one row per file of this run
-    good_files = [r.filename for r in verdicts if r.loadable]
-    rejected = sorted(r.filename for r in verdicts if not r.loadable)
-    months = sorted({m or None for r in verdicts if r.loadable for m in r.months}, key=lambda m: m or "")
-    good = staged.where(F.col("filename").isin(good_files) & ~F.col("__bad"))
-    fresh = new_keyed_rows(good, layout, spark.table(table), months=months)
+    status = file_status(staged, layout).collect()                         # one row per file of this run
+    blank = {r.file_name: r for r in blank_records(spark, paths).collect()}
+    good = [r for r in status if r.loadable and r.filename not in blank]
+    good_files = [r.filename for r in good]
+    months = sorted({m or None for r in good for m in r.months}, key=lambda m: m or "")
+
+    def stored() -> dict[str, int]:
+        rows = _in_months(spark.table(table), months).where(F.col("filename").isin(good_files))
+        return {r["filename"]: r["count"] for r in rows.groupBy("filename").count().collect()}
+
+    before = stored()
+    fresh = new_keyed_rows(staged.where(F.col("filename").isin(good_files)), layout, spark.table(table), months=months)
     # Group new rows by month for the partitioned append: few files per month,
     # while adaptive execution splits a month that holds most of the rows.
-    fresh.hint("rebalance", KEY_MONTH).write.mode("errorifexists").parquet(f"{run}/inserted")
-    inserted_rows = spark.read.parquet(f"{run}/inserted")
-    tables.append(inserted_rows, table)
-    inserted = inserted_rows.groupBy("filename").agg(F.count(F.lit(1)).alias("inserted"))
-    report = (status.join(inserted, "filename", "left")
-              .withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("bigint"))
-              .withColumn("skipped", (F.col("read") - F.col("inserted")).cast("bigint"))
-              .withColumn("first_bad_line", (F.col("first_bad_position") + 1).cast("bigint"))
-              .select("filename", F.col("read").cast("bigint"), F.col("bad_records").cast("bigint"),
-                      "first_bad_line", "loadable", "inserted", "skipped"))
-    if keep_run_folder:
-        return KeyedRun(report=report, rejected=rejected)
-    rows = report.collect()                                        # one row per file of this run
+    tables.append(fresh.hint("rebalance", KEY_MONTH), table)
+    after = stored()
     _remove_own_folder(spark, run)
-    return KeyedRun(report=spark.createDataFrame(rows, REPORT_SCHEMA), rejected=rejected)
+    report = []
+    for r in status:
+        empty = blank.get(r.filename)
+        n = empty.blank_records if empty else 0
+        firsts = [r.first_bad_position + 1] if r.bad_records else []
+        firsts += [empty.first_blank_line] if empty else []
+        inserted = after.get(r.filename, 0) - before.get(r.filename, 0)
+        report.append((r.filename, r.read + n, r.bad_records + n, min(firsts, default=None), not firsts,
+                       inserted, r.read + n - inserted))
+    return KeyedRun(report=spark.createDataFrame(report, REPORT_SCHEMA), rejected=sorted(r[0] for r in report if not r[4]))
 
 
 def load_months(spark: SparkSession, landing_dir: str, color: str, periods: Sequence[tuple[int, int]],

@@ -161,20 +161,20 @@ def project_trip_fields(trips: DataFrame, pickup: str = GREEN_PICKUP) -> DataFra
 
 # --- entry points over a folder of stored tables -------------------------------
 
-def count_short_green_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return short_trip_count(_green(spark, folder))
+def count_short_green_trips(spark: SparkSession, folder: str, **given) -> DataFrame:
+    return short_trip_count(_green(spark, folder), **given)
 
 
-def green_top_day_by_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return top_day_by_distance(_green(spark, folder))
+def green_top_day_by_distance(spark: SparkSession, folder: str, **given) -> DataFrame:
+    return top_day_by_distance(_green(spark, folder), **given)
 
 
-def green_top_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return top_pickup_zone(_green(spark, folder), _zones(spark, folder))
+def green_top_pickup_zone(spark: SparkSession, folder: str, **given) -> DataFrame:
+    return top_pickup_zone(_green(spark, folder), _zones(spark, folder), **given)
 
 
-def green_top_dropoff_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return top_dropoff_zone(_green(spark, folder), _zones(spark, folder))
+def green_top_dropoff_zone(spark: SparkSession, folder: str, **given) -> DataFrame:
+    return top_dropoff_zone(_green(spark, folder), _zones(spark, folder), **given)
 
 
 def green_pickup_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,8 +185,8 @@ def green_pickup_time_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return pickup_time_bounds(_green(spark, folder))
 
 
-def green_dropoff_zones_reached(spark: SparkSession, folder: str) -> DataFrame:
-    return dropoff_zones_reached(_green(spark, folder), _zones(spark, folder))
+def green_dropoff_zones_reached(spark: SparkSession, folder: str, **given) -> DataFrame:
+    return dropoff_zones_reached(_green(spark, folder), _zones(spark, folder), **given)
 
 
 def yellow_daily_distance_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,8 @@
 * ``read_csv_quoted``  -- plain CSV whose quoted fields hold commas, doubled
   quotes and line breaks, every text kept exactly.
 
-Row positions (``with_file_position``) are taken from a monotonically
-increasing id assigned at the scan, before any shuffle: within one task the
-rows of one file block are consecutive, so a tiny per-block table of first ids
-and counts turns the id into the 0-based position in the file, however the
-files are split into tasks.
+Row positions (``with_file_position``) count a file's records in the order of
+ids taken at the scan, so they do not depend on how files are split into tasks.
 """
 
 from __future__ import annotations
@@ -56,26 +53,43 @@ def with_file_position(df: DataFrame, file_column: str = "filename", alias: str
     """Add each record's 0-based position within its file.
 
     ``df`` must come straight from a file scan (no filter or shuffle before
-    this call).  The scan is read twice -- once for the per-block table, once
-    for the rows -- and a file scan is deterministic, so both reads assign the
-    same ids; a lost task recomputes the same ids as well.
+    this call).  Files are read once: ids taken at the scan order a file's
+    records, and a window per file counts them, however the scan packs files
+    into tasks.  A file's records meet in one task, as they did in the reader,
+    which cannot split a file whose quoted fields may span lines.
     """
     scanned = df.select("*",
+                        F.col("_metadata.file_path").alias("__path"),
                         F.col("_metadata.file_name").alias("__file"),
                         F.col("_metadata.file_block_start").alias("__block"),
                         F.monotonically_increasing_id().alias("__rid"))
-    blocks = scanned.groupBy("__file", "__block").agg(
-        F.min("__rid").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    # A file has few blocks, so this window partition is small.
-    before = Window.partitionBy("__file").orderBy("__block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    out = scanned.join(blocks.select("__file", "__block", "__first", "__offset"),
-                       ["__file", "__block"])
-    out = out.withColumn(alias, (F.col("__offset") + F.col("__rid") - F.col("__first")).cast("bigint"))
+    so_far = Window.partitionBy("__path").orderBy("__block", "__rid").rowsBetween(Window.unboundedPreceding, 0)
+    out = scanned.withColumn(alias, F.count(F.lit(1)).over(so_far) - 1)
     if file_column and file_column not in df.columns:
         out = out.withColumn(file_column, F.col("__file"))
-    return out.drop("__file", "__block", "__rid", "__first", "__offset")
+    return out.drop("__path", "__file", "__block", "__rid")
+
+
+def blank_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Empty lines where a record should stand, which the CSV parser skips.
+
+    Returns ``(file_name, blank_records, first_blank_line)`` for files that have
+    any; the header is line 0 and a record counts as one line.  An empty line
+    inside a quoted field belongs to that field.  Only files with an empty
+    line are put in order.
+    """
+    lines = spark.read.text(_paths(paths)).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("rid"), "value")
+    some = lines.where("value = ''").select("file_name").distinct()
+    in_file = Window.partitionBy("file_name").orderBy("block", "rid")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    open_quotes = F.coalesce(F.sum(quotes).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (lines.join(some, "file_name", "left_semi")
+            .withColumn("begins", open_quotes % 2 == 0)
+            .withColumn("line", F.sum(F.col("begins").cast("bigint")).over(in_file.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+            .where("begins and value = '' and line > 0")
+            .groupBy("file_name").agg(F.count(F.lit(1)).alias("blank_records"), F.min("line").alias("first_blank_line")))
 
 
 def file_headers(spark: SparkSession, paths: Sequence[str], threads: int = 16) -> dict[str, tuple[str, ...]]:
