@@ -4,161 +4,110 @@ A word pair scores the share of the first word's uses that the second one
 follows, as counted in all other documents.  A pair that no other document has
 backs off to the second word's own share, times a factor.
 
-Counts never meet in one place.  Word counts go by hash into a table of fixed
-size that every task can hold.  Pairs of very common words, whose number is
-bounded, are counted in each task first and summed.  All other pairs are
-shuffled by their hash, so that a pair's rows meet its count, and the gains
-over backing off are summed per document.
+Documents are dealt into slices of bounded size.  Each slice lists its distinct
+n-grams once: the pairs, the words, and the empty one, whose count is the number
+of all words.  These lists are shuffled by the n-grams' hashes into the buckets
+of the count table, and every bucket returns the sums to the slices that asked.
+However common an n-gram is, it is one entry for each slice.  No counts are
+gathered on the driver or broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Texts whose pairs are shuffled together; a text's place among them fits a byte.
-TEXTS = 256
-#: Steps to one in which a pair's gain is rounded for the shuffle.
-STEPS = 900
 
 
-class Words:
-    """Hashed words of a batch of texts and which text each belongs to."""
-
-    def __init__(self, texts: pa.Array):
-        lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
-        coded = lists.flatten().dictionary_encode()
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        codes, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
-        kept = pc.not_equal(pc.utf8_length(coded.dictionary), 0).to_numpy(zero_copy_only=False)[codes]
-        self.words, self.owner = hashes[codes[kept]], owner[kept]
-        self.same = self.owner[1:] == self.owner[:-1]
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs of each text: text, first word, second word and how often."""
-        first, second, owner = self.words[:-1][self.same], self.words[1:][self.same], self.owner[1:][self.same]
-        key = pair_key(first, second)
-        order = np.lexsort((key, owner))
-        key, owner = key[order], owner[order]
-        starts = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])))) if len(key) else order
-        return owner[starts], first[order][starts], second[order][starts], np.diff(np.append(starts, len(key)))
-
-
-def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hash of two words in order."""
-    h = (first * MIX) ^ (first >> np.uint64(31))
-    h = (h + second) * MIX
-    return h ^ (h >> np.uint64(29))
-
-
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(k, rows) for batch in batches for k in range(0, len(batch), rows))
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-    found, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(where, np.concatenate(counts)).astype(np.int64))],
-                                      names=["key", "n"])
+class Grams:
+    """Distinct n-grams of a slice's texts: the empty one first, then words, then pairs.
 
+    ``word`` and ``pair`` say for each word of the texts which n-gram it is and
+    which it makes with the word before it (0 for the first word of a text).
+    """
 
-def score(docs: DataFrame, factor: float = 0.4, word_slots: int = 1 << 23, common: int = 2048) -> DataFrame:
+    def __init__(self, texts: pa.ChunkedArray):
+        lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "").combine_chunks()))
+        coded = lists.flatten().dictionary_encode()
+        known = coded.dictionary.to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        codes = coded.indices.to_numpy().astype(np.int64)
+        kept = (known != "")[codes]
+        codes, self.owner = codes[kept], owner[kept]
+        hashes = pd.util.hash_array(known, categorize=False)
+        follows = np.flatnonzero(self.owner[1:] == self.owner[:-1]) + 1
+        both, where = np.unique(codes[follows - 1] * len(known) + codes[follows], return_inverse=True)
+        first, second = np.divmod(both, max(1, len(known)))
+        mixed = ((hashes[first] * MIX) ^ (hashes[first] >> np.uint64(31))) + hashes[second]
+        self.word = codes + 1
+        self.pair = np.zeros(len(codes), np.int64)
+        self.pair[follows] = where + 1 + len(known)
+        self.key = np.concatenate((np.zeros(1, np.uint64), hashes, (mixed * MIX) ^ (mixed >> np.uint64(29))))
+        self.n = np.bincount(np.concatenate((self.word, self.pair[follows])), minlength=len(self.key))
+        self.n[0] = len(codes)
+        #: Order of the count table, in which a bucket is a range of hashes.
+        self.order = np.argsort(self.key)
+
+    def own_pairs(self) -> np.ndarray:
+        """How often the pair that ends at each word stands in the word's own text."""
+        _, where, n = np.unique(self.owner * len(self.key) + self.pair, return_inverse=True, return_counts=True)
+        return n[where]
+
+
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+
+def score(docs: DataFrame, factor: float = 0.4, slice_chars: int = 16_000_000) -> DataFrame:
     """Mean log score of every document's words: ``(doc_id, n_words, log_score)``.
 
     Needs columns ``doc_id`` and ``text``; others are ignored.  Words are what
     white space separates, without case.  The first word of a text and every
     pair that no other row has score ``factor`` times the word's share of all
-    words.  ``word_slots`` bounds the table of word counts, in which rare words
-    may share a place, and a word is common if it makes up one word in
-    ``common`` or more.  A pair's log score is exact to 1/1800.  A text without words, null included, has a null score.
-    Rows that repeat count as evidence for each other; an empty table gives no rows.
+    words.  ``slice_chars`` is about how much text one task holds at a time; it
+    does not change the scores.  A text without words, null included, has a null
+    score.  Rows that repeat count as evidence for each other; an empty table
+    gives no rows.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    slot = np.uint64(word_slots)
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(word_slots, np.int64)
-        for batch in _slices(batches):
-            np.add.at(total, (Words(batch.column(0)).words % slot).astype(np.int64), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["key", "n"])
-
-    table = rows.select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(word_slots, np.float32)
-    counts[table["key"].to_numpy()] = table["n"].to_numpy()
-    total = max(1.0, float(table["n"].to_numpy().sum()))
-
-    def uses(words: np.ndarray) -> np.ndarray:
-        return counts[(words % slot).astype(np.int64)].astype(np.float64)
-
-    def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch in _slices(batches):
-            _, first, second, n = Words(batch.column(0)).pairs()
-            both = np.minimum(uses(first), uses(second)) * common >= total
-            keys.append(pair_key(first[both], second[both]))
-            times.append(n[both])
-            if len(keys) > 100:
-                part = _summed(keys, times)
-                keys, times = [part.column(0).to_numpy().view(np.uint64)], [part.column(1).to_numpy()]
-        yield _summed(keys, times)
-
-    # At most common ** 2 pairs, by the definition of a common word.
-    table = rows.select("text").mapInArrow(count_common, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    order = np.argsort(table["key"].to_numpy().view(np.uint64))
-    common_keys, common_counts = table["key"].to_numpy().view(np.uint64)[order], table["n"].to_numpy()[order]
-
-    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each bucket of pairs, and one for the texts themselves with their scores by backing off and from common pairs."""
-        for batch in _slices(batches, TEXTS):
-            met = Words(batch.column(2))
-            size = len(batch)
-            base = np.bincount(met.owner, np.log(factor * uses(met.words) / total), size)
-            owner, first, second, n = met.pairs()
-            key = pair_key(first, second)
-            # What a pair gains over backing off, but for the log of its own count.
-            offset = -np.log(uses(first)) - np.log(factor * uses(second) / total)
-            known = np.minimum(uses(first), uses(second)) * common >= total
-            if known.any():
-                others = common_counts[np.searchsorted(common_keys, key[known])] - n[known]
-                gain = np.where(others > 0, n[known] * (np.log(np.maximum(others, 1)) + offset[known]), 0)
-                base += np.bincount(owner[known], gain, size)
-            # A pair of which one word stands in no other text has no other text either.
-            rest = np.flatnonzero(~known & (np.minimum(uses(first), uses(second)) > n))
-            bucket = (key[rest] % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            used, starts = np.unique(bucket[order], return_index=True)
-            rest = rest[order]
-            ends = pa.array(np.concatenate((starts, [len(rest), len(rest) + size])), pa.int32())
-            row = batch.column(0)[0].as_py()
-            # A text itself has its doc_id as key and, below zero, its number of words.
-            columns = [pa.array(np.concatenate((owner[rest], np.arange(size))).astype(np.uint8).view(np.int8)),
-                       pa.concat_arrays([pa.array(key[rest].view(np.int64)), batch.column(1)]),
-                       pa.array(np.concatenate((n[rest], -1 - np.bincount(met.owner, minlength=size))), pa.int32()),
-                       pa.array(np.concatenate((np.rint(offset[rest] * STEPS), np.zeros(size))).astype(np.int16))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(used, row % buckets), pa.int32()), pa.array(np.full(len(used) + 1, row))]
-                + [pa.ListArray.from_arrays(ends, c) for c in columns]
-                + [pa.ListArray.from_arrays(pa.array(np.append(np.zeros(len(used) + 1), size), pa.int32()), pa.array(base))],
-                names=["bucket", "first", "text", "key", "n", "offset", "base"])
-
-    # Arrays take a third of the space of single rows in the shuffle; a pair's bucket holds all its rows.
-    packed = rows.mapInArrow(gains, "bucket int, first long, text array<tinyint>, key array<long>, n array<int>, "
-                                    "offset array<smallint>, base array<double>").repartition("bucket")
-    scored = packed.select("bucket", "first", F.inline(F.arrays_zip("text", "key", "n", "offset", "base")))
-    itself = F.col("base").isNotNull()
-    others = F.sum(F.greatest("n", F.lit(0))).over(Window.partitionBy("bucket", "key")) - F.col("n")
-    gain = F.when(itself, F.col("base")).when(others > 0, F.col("n") * (F.log(others) + F.col("offset") / STEPS))
-    return (scored.select((F.col("first") + F.col("text").bitwiseAND(F.lit(255))).alias("row"), gain.alias("gain"),
-                          F.when(itself, F.col("key")).alias("doc_id"), F.when(itself, -1 - F.col("n")).cast("long").alias("n_words"))
-            .where("gain is not null")
-            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("gain").alias("gain"))
-            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("gain") / F.col("n_words")).alias("log_score")))
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    slices = math.ceil(size / slice_chars) + 1
+    width = (1 << 64) // slices + 1
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).alias("slice"), F.col("doc_id").cast("long"), "text")
+
+    def list_grams(group: pa.Table) -> pa.Table:
+        grams = Grams(group["text"])
+        key = grams.key[grams.order]
+        bucket, starts = np.unique(key // np.uint64(width), return_index=True)
+        ends = np.append(starts, len(key))
+        return pa.table({"slice": pa.array(np.full(len(bucket), group["slice"][0].as_py())), "bucket": bucket.astype(np.int64),
+                         "key": _lists(key.view(np.int64), ends), "n": _lists(grams.n[grams.order].astype(np.int32), ends)})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        keys, n = group["key"].combine_chunks(), group["n"].combine_chunks()
+        _, where = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        total = np.bincount(where, n.flatten().to_numpy()).astype(np.int64)[where]
+        ends = np.append(0, np.cumsum(pc.list_value_length(keys).to_numpy()))
+        return pa.table({"slice": group["slice"], "bucket": group["bucket"], "total": _lists(total, ends)})
+
+    def score_texts(group: pa.Table, counted: pa.Table) -> pa.Table:
+        grams = Grams(group["text"])
+        total = np.empty(len(grams.key))
+        total[grams.order] = counted.sort_by("bucket")["total"].combine_chunks().flatten().to_numpy()
+        others = np.where(grams.pair > 0, total[grams.pair] - grams.own_pairs(), 0)
+        before = np.append(0, grams.word[:-1])
+        share = np.where(others > 0, others / total[before], factor * total[grams.word] / total[0])
+        words = np.bincount(grams.owner, minlength=len(group))
+        mean = np.bincount(grams.owner, np.log(share), len(group)) / np.maximum(words, 1)
+        return pa.table({"doc_id": group["doc_id"], "n_words": words, "log_score": pa.array(mean, mask=words == 0)})
+
+    counts = (texts.groupBy("slice").applyInArrow(list_grams, "slice long, bucket long, key array<long>, n array<int>")
+              .groupBy("bucket").applyInArrow(add_up, "slice long, bucket long, total array<long>"))
+    return (texts.groupBy("slice").cogroup(counts.groupBy("slice"))
+            .applyInArrow(score_texts, "doc_id long, n_words long, log_score double"))

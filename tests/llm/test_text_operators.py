@@ -218,14 +218,17 @@ def test_backoff_scores(spark, odd_texts):
     split = [(t or "").lower().split() for t in texts]
     uses, pairs = Counter(w for s in split for w in s), Counter(p for s in split for p in zip(s, s[1:]))
     total = sum(uses.values())
-    for common in (1, 64):  # almost no pair, and many pairs of common words
-        for r in backoff.score(frame(spark, texts), common=common).collect():
+    for size in (100, 1_000_000):  # many slices, and one or two
+        found = backoff.score(frame(spark, texts), slice_chars=size).collect()
+        assert sorted(r["doc_id"] for r in found) == list(range(len(texts)))
+        for r in found:
             s = split[r["doc_id"]]
             own, logs = Counter(zip(s, s[1:])), [np.log(0.4 * uses[s[0]] / total)] if s else []
             for a, b in zip(s, s[1:]):
                 others = pairs[a, b] - own[a, b]
                 logs.append(np.log(others / uses[a]) if others else np.log(0.4 * uses[b] / total))
-            assert r["n_words"] == len(s) and (r["log_score"] is None if not s else abs(r["log_score"] - np.mean(logs)) < 1e-4)
+            assert r["n_words"] == len(s) and (r["log_score"] is None if not s else abs(r["log_score"] - np.mean(logs)) < 1e-9)
+    assert backoff.score(frame(spark, texts).limit(0)).count() == 0
 
 
 def test_pipeline_on_odd_rows(spark, tmp_path, odd_texts):
