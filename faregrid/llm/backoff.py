@@ -65,7 +65,7 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def score(docs: DataFrame, factor: float = 0.4, slice_chars: int = 16_000_000) -> DataFrame:
+def score(docs: DataFrame, factor: float = 0.4, slice_chars: int = 12_000_000) -> DataFrame:
     """Mean log score of every document's words: ``(doc_id, n_words, log_score)``.
 
     Needs columns ``doc_id`` and ``text``; others are ignored.  Words are what
