@@ -7,51 +7,80 @@ of doc_id and position, and the sentences under every later place go.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.llm.storage import keep
 
 
-def _sentences(most_words: int) -> str:
-    """Pattern that tiles a text: a sentence ends at ``.``, ``!`` or ``?``, a line's end or after ``most_words`` words."""
-    return rf"\s*+(?:\S*[^\s.!?][^\S\n]+(?=\S)){{0,{most_words - 1}}}\S+\s*"
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _plain(text: Column) -> Column:
+    return F.lower(F.trim(F.translate(text, "\n\t\r", "   ")))
+
+
+def _sentences(text: Column, most_words: int) -> Column:
+    """Sentences of a text: one ends at ``.``, ``!`` or ``?``, a line's end or after ``most_words`` words."""
+    return F.regexp_extract_all(text, F.lit(rf"\s*+(?:\S*[^\s.!?][^\S\n]+(?=\S)){{0,{most_words - 1}}}\S+\s*"), F.lit(0))
+
+
+def _runs(parts: Column, sentences: int, least_chars: int) -> Column:
+    """Runs ``(at, m, run)`` of ``m`` hashed sentences from place ``at``: the shortest that start and that end at each sentence.
+
+    Together they cover every passage that is long enough, up to both its ends.
+    """
+    reach = max(sentences, -(-least_chars // 2))  # a sentence counts two characters at least
+
+    def shortest(near: Column) -> Column:
+        return F.aggregate(near, F.struct(F.lit(0).alias("m"), F.lit(0).alias("n")), lambda a, s: F.when(
+            (a["m"] >= sentences) & (a["n"] >= least_chars), a).otherwise(
+                F.struct((a["m"] + 1).alias("m"), (a["n"] + s["n"]).alias("n"))))
+
+    def chars(first: Column) -> Column:
+        return sum((F.get(parts, first + k)["n"] for k in range(1, sentences)), F.get(parts, first)["n"])
+
+    def long_enough(r: Column) -> Column:
+        return (r["m"] >= sentences) & (r["n"] >= least_chars)
+
+    starting = F.transform(parts, lambda s, i: F.struct(i.alias("at"), F.when(chars(i) >= least_chars, F.lit(sentences)).otherwise(
+        _with(shortest(F.slice(parts, i + 1, reach)), lambda r: F.when(long_enough(r), r["m"]))).alias("m")))
+    # A run that is also the shortest from its start is listed there.
+    ending = F.transform(parts, lambda s, i: F.when((i >= sentences - 1) & ~F.coalesce(chars(i - sentences + 1) >= least_chars, F.lit(False)), _with(
+        shortest(F.reverse(F.slice(parts, F.greatest(i + 2 - reach, F.lit(1)), F.least(i + 1, F.lit(reach))))),
+        lambda r: F.when(long_enough(r) & (r["n"] - s["n"] >= least_chars), F.struct((i + 1 - r["m"]).alias("at"), r["m"].alias("m"))))))
+    return F.transform(F.filter(F.concat(starting, ending), lambda r: r["m"].isNotNull()), lambda r: F.struct(
+        r["at"].alias("at"), r["m"].alias("m"), F.xxhash64(F.transform(F.slice(parts, r["at"] + 1, r["m"]), lambda s: s["h"])).alias("run")))
 
 
 def remove_repeats(docs: DataFrame, sentences: int = 3, least_chars: int = 60, most_words: int = 12) -> DataFrame:
     """``docs`` without the sentences of repeated passages, and ``removed_sentences`` as a last column.
 
-    A passage is a run of ``sentences`` sentences of ``least_chars`` characters
-    together, which keeps chance repeats of very short sentences; a sentence
-    longer than ``most_words`` words counts as several.  Case and the white
-    space around sentences do not matter.  The first place of a passage, by
-    smallest doc_id (rows without one last) and position, stays.  Rows that
+    A passage is a run of at least ``sentences`` sentences and ``least_chars``
+    characters together, which keeps chance repeats of a few short sentences;
+    a sentence longer than ``most_words`` words counts as several.  Case and the white space around sentences do not matter.
+    The first place of a passage, by smallest doc_id (rows without one last) and
+    position, stays.  Rows that
     repeat both doc_id and text count as one document and stay alike.  Null,
     empty and blank texts return unchanged, as do all other columns.
     """
-    pattern = F.lit(_sentences(most_words))
-    split = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"),
-                        F.regexp_extract_all("text", pattern, F.lit(0)).alias("parts"))
-    hashed = split.select("id", "key", F.transform("parts", lambda s: F.struct(
-        F.xxhash64(F.lower(F.trim(F.translate(s, "\n\t\r", "   ")))).alias("h"), F.length(s).alias("n"))).alias("p"))
-    runs = F.filter(F.transform(
-        F.arrays_zip(*[F.slice("p", k + 1, F.greatest(F.size("p") - sentences + 1, F.lit(0))).alias(f"s{k}") for k in range(sentences)]),
-        lambda r, i: F.struct(i.alias("at"), F.xxhash64(*[r[f"s{k}"]["h"] for k in range(sentences)]).alias("run"),
-                              sum(r[f"s{k}"]["n"] for k in range(sentences)).alias("n"))), lambda r: r["n"] >= least_chars)
-    places = keep(hashed.where(F.size("p") >= sentences).select("id", "key", F.explode(runs).alias("r"))
-                  .select(F.col("r.run").alias("run"), F.struct(F.col("id").isNull().alias("last"), "id", "key", "r.at").alias("place")))
+    parts = _sentences(F.col("text"), most_words)
+    hashed = F.transform(parts, lambda s: F.struct(F.xxhash64(_plain(s)).alias("h"), (F.length(_plain(s)) + 1).alias("n")))
+    runs = _with(hashed, lambda p: _runs(p, sentences, least_chars))
+    places = keep(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), F.explode(runs).alias("r"))
+                  .select(F.col("r.run").alias("run"), F.struct(F.col("id").isNull().alias("last"), "id", "key", "r.at", "r.m").alias("place")))
     repeated = (places.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("final"))
                 .where("first <> final").select("run", "first"))
     later = places.join(repeated, "run").where("place <> first")
     covered = keep(later.groupBy(F.col("place.id").alias("_id"), F.col("place.key").alias("_key"))
-                   .agg(F.collect_set("place.at").alias("at"))
+                   .agg(F.collect_set(F.struct("place.at", "place.m")).alias("at"))
                    .select("_id", "_key", F.array_distinct(F.flatten(F.transform(
-                       "at", lambda i: F.sequence(i, i + sentences - 1)))).alias("_gone")))
+                       "at", lambda r: F.sequence(r["at"], r["at"] + r["m"] - 1)))).alias("_gone")))
     joined = docs.join(covered, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
-    parts = F.regexp_extract_all(docs["text"], pattern, F.lit(0))
-    # The inner array passes the split text on, so it is split once and not for each sentence.
-    text = F.transform(F.array(parts), lambda p: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), "_gone"), lambda i: F.get(p, i)), ""))[0]
+    text = _with(_sentences(docs["text"], most_words), lambda p: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), "_gone"), lambda i: F.get(p, i)), ""))
     return joined.select(*[F.when(F.col("_gone").isNull(), docs[c]).otherwise(text).alias(c) if c == "text" else docs[c]
                            for c in docs.columns if c != "removed_sentences"],
                          F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_sentences"))

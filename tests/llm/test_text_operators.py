@@ -103,6 +103,20 @@ def test_repeated_passages(spark, odd_texts):
     assert "".join(re.findall(r"\s*(?:\S*[^\s.!?][^\S\n]+(?=\S)){0,11}\S+\s*", texts[1])) == texts[1]
 
 
+def test_passages_of_short_lines(spark):
+    rng = random.Random(13)
+    lines = [f"{n} {words(rng, 2, 'klmnop')}" for n in range(40)]
+    own = [words(rng, 12, "abcdef") + "." for _ in range(6)]
+    long = words(rng, 12, "klmnopqrstuvwxyz") + " and a good deal more."
+    few = "\n".join(lines[:3])
+    texts = ["\n".join([own[0], *lines, own[1]]), "\n".join([own[2], *lines, own[3]]),
+             "\n".join([own[4], long, long[::-1], *lines[5:8], own[5]]), "\n".join([own[3], long, long[::-1], *lines[5:8], own[0]]), few]
+    found = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeats(frame(spark, texts)).collect()}
+    assert found[0] == texts[0] and found[1] == f"{own[2]}\n{own[3]}" and found[2] == texts[2]
+    assert found[3] == f"{own[3]}\n{own[0]}"  # short lines at the end of a passage go with it
+    assert found[4] == few  # too short for a passage
+
+
 def test_packing(spark, odd_texts):
     vocabulary = queries.tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_str(vocabulary)
