@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from faregrid.llm.storage import keep
 
+#: Tiles a text: a sentence ends at ``.``, ``!`` or ``?`` or a line's end.
+SENTENCE = r"\s*+(?:\S*[^\s.!?][^\S\n]+(?=\S))*+\S+\s*"
+WORD = r"\s*+\S+\s*"
+
 
 def _with(value: Column, use) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` names it."""
@@ -22,9 +26,25 @@ def _plain(text: Column) -> Column:
     return F.lower(F.trim(F.translate(text, "\n\t\r", "   ")))
 
 
+def _cut(words: Column, most_words: int) -> Column:
+    """Pieces of at most ``most_words`` words of a longer sentence.
+
+    A piece ends at the word with the smallest hash of each ``most_words`` in a
+    row, so the words alone decide, wherever the sentence around them starts.
+    """
+    place = (1 << 31) - 1
+    keys = F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda w, i: F.shiftleft(F.hash(_plain(w)).cast("long"), 31) + i)
+    ends = _with(keys, lambda k: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.size(k) - most_words + 1), lambda i: F.array_min(F.slice(k, i, most_words)).bitwiseAND(F.lit(place)).cast("int") + 1)))
+    return _with(F.concat(F.array(F.lit(0)), ends, F.array(F.size(words))), lambda e: F.transform(
+        F.slice(e, F.lit(2), F.size(e) - 1), lambda end, i: F.array_join(F.slice(words, F.get(e, i) + 1, end - F.get(e, i)), "")))
+
+
 def _sentences(text: Column, most_words: int) -> Column:
-    """Sentences of a text: one ends at ``.``, ``!`` or ``?``, a line's end or after ``most_words`` words."""
-    return F.regexp_extract_all(text, F.lit(rf"\s*+(?:\S*[^\s.!?][^\S\n]+(?=\S)){{0,{most_words - 1}}}\S+\s*"), F.lit(0))
+    """Sentences of a text, the long ones in pieces; joined they give the text."""
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)), lambda s: F.when(
+        F.length(s) <= 2 * most_words, F.array(s)).otherwise(_with(F.regexp_extract_all(s, F.lit(WORD), F.lit(0)), lambda w: F.when(
+            F.size(w) <= most_words, F.array(s)).otherwise(_cut(w, most_words))))))
 
 
 def _runs(parts: Column, sentences: int, least_chars: int) -> Column:
@@ -60,7 +80,8 @@ def remove_repeats(docs: DataFrame, sentences: int = 3, least_chars: int = 60, m
 
     A passage is a run of at least ``sentences`` sentences and ``least_chars``
     characters together, which keeps chance repeats of a few short sentences;
-    a sentence longer than ``most_words`` words counts as several.  Case and the white space around sentences do not matter.
+    a sentence longer than ``most_words`` words counts as several, cut where its
+    own words say so.  Case and the white space around sentences do not matter.
     The first place of a passage, by smallest doc_id (rows without one last) and
     position, stays.  Rows that
     repeat both doc_id and text count as one document and stay alike.  Null,

@@ -103,6 +103,19 @@ def test_repeated_passages(spark, odd_texts):
     assert "".join(re.findall(r"\s*(?:\S*[^\s.!?][^\S\n]+(?=\S)){0,11}\S+\s*", texts[1])) == texts[1]
 
 
+def test_passages_without_a_full_stop(spark):
+    rng = random.Random(12)
+    passage = words(rng, 60, "klmnop")
+    own = [words(rng, n, "abcdef") for n in (5, 9, 16, 30)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", f"{own[1]} {passage}"]
+    found = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeats(frame(spark, texts)).collect()}
+    assert found[0] == texts[0]
+    for n, around in ((1, own[2:]), (2, own[1:2])):
+        left = found[n].split()
+        assert [w for w in left if w[0] in "abcdef"] == " ".join(around).split()
+        assert sum(w[0] in "klmnop" for w in left) <= 24  # less than a piece at either end
+
+
 def test_passages_of_short_lines(spark):
     rng = random.Random(13)
     lines = [f"{n} {words(rng, 2, 'klmnop')}" for n in range(40)]
