@@ -17,8 +17,13 @@ from faregrid.llm.storage import shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that have a language; those without a letter go."""
+    """Keep documents that have a language; those without a letter go.
+
+    Without a labelled document to learn from, every text with a letter stays.
+    """
     model = language.learn(docs.where(~queries.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     found = language.identify(docs, model).where(F.col("lang_pred") != "und")
     kept = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_semi")

@@ -268,3 +268,10 @@ def test_pipeline_on_odd_rows(spark, tmp_path, odd_texts):
     for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_pipeline_keeps_unlabelled_texts(spark, tmp_path, odd_texts):
+    import corpus_pipeline
+    docs = frame(spark, odd_texts).withColumn("lang", F.lit(None).cast("string"))
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()}
+    assert kept == {n for n, t in enumerate(odd_texts) if any(c.isalpha() for c in t or "")}
