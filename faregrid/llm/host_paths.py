@@ -28,6 +28,10 @@ AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 AROUND_WORDS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|side-?bar|widgets?|"
     r"cookies?|consent|notices?|popup|modal|newsletter|subscri\w*|share|sharing|social|related|recommend\w*|comments?|disqus|replies|respond|pagination|pager|login|signup)(?![a-z])")
+#: Words among them for texts that stand beside the main text, however long they are.
+BESIDE = re.compile(r"cookie|consent|notice|comment|disqus|repl|respond|footer|aside|dialog|contentinfo")
+#: Elements that a head can hold; any other ends it.
+IN_HEAD = {"html", "head", "title", "base", "link", "meta", "style", "script", "noscript", "template"}
 #: Elements that hold one line of text or no content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that begin and end a block of text.
@@ -38,27 +42,54 @@ CONTAINERS = {"html", "body", "div", "main", "article", "section", "table", "tbo
 SIBLINGS = [{"p", "h1", "h2", "h3", "h4", "h5", "h6"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}]
 
 
+def running(text: str, linked: int) -> int:
+    """Characters of running text in a block; none in a list of links."""
+    return max(0, len(text) - 2 * linked)
+
+
 class Page(HTMLParser):
     """The blocks of one page, each with the containers around it: ``(text, linked characters, containers)``."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, int]] = []  # tag, path, number of the element
-        self.hidden = 0  # depth at which a part that is left out began, plus one
+        self.hidden = 0  # depth at which a part without text of the page began, plus one
+        self.asides: list[tuple[int, int, str]] = []  # depth, number and name of open parts that seem to stand around the main text
+        self.marks: list[tuple[tuple[int, str], ...]] = []  # those parts around each block
         self.blocks: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
         self.parts: list[str] = []
         self.links = self.linked = self.number = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.leave_out()
+
+    def leave_out(self) -> None:
+        """Drop the blocks of parts around the main text.
+
+        A part that holds most of the page's running text is no such part, nor
+        are parts of one name that do so together, as where every piece of a
+        page is a widget.
+        """
+        sizes = [running(text, linked) for text, linked, _ in self.blocks]
+        for key in (0, 1):  # single parts, then all of one name
+            held: Counter = Counter()
+            for size, marks in zip(sizes, self.marks):
+                held.update({k: size for k in {(m[key], m[1]) for m in marks}})
+            main = {k for k, size in held.items() if size > sum(sizes) * (0.95 if BESIDE.search(k[1]) else 0.5)}
+            self.marks = [tuple(m for m in marks if (m[key], m[1]) not in main) for marks in self.marks]
+        self.blocks = [block for block, marks in zip(self.blocks, self.marks) if not marks]
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             around = tuple((path, number) for tag, path, number in self.open if tag in CONTAINERS)
             self.blocks.append((text, min(self.linked, len(text)), around))
+            self.marks.append(tuple((number, name) for _, number, name in self.asides))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.end(len(self.open) - 1)
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
@@ -73,9 +104,12 @@ class Page(HTMLParser):
         name = tag + "".join(f".{c}" for c in sorted(set(re.sub(r"\d+", "#", given.get("class", "")).split())))
         self.number += 1
         self.open.append((tag, f"{self.open[-1][1]}>{name}" if self.open else name, self.number))
-        if not self.hidden and (tag in SILENT or tag in AROUND or tag not in ("html", "body", "main", "article") and AROUND_WORDS.search(names)
-                                or given.get("role") in ("navigation", "banner", "contentinfo", "complementary", "search")):
+        if not self.hidden and tag in SILENT:
             self.hidden = len(self.open)
+        word = tag not in ("html", "body", "main", "article") and AROUND_WORDS.search(names)
+        role = given.get("role") in ("navigation", "banner", "contentinfo", "complementary", "search")
+        if word or role or tag in AROUND:
+            self.asides.append((len(self.open), self.number, word[0].strip(" -_") if word else given["role"] if role else tag))
         self.links += tag == "a"
 
     def end_sibling(self, group: set[str]) -> None:
@@ -92,6 +126,8 @@ class Page(HTMLParser):
         del self.open[depth:]
         if self.hidden > depth:
             self.hidden = 0
+        while self.asides and self.asides[-1][0] > depth:
+            self.asides.pop()
 
     def handle_endtag(self, tag: str) -> None:
         depth = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)

@@ -225,6 +225,16 @@ def test_main_text(spark):
     assert found == {n: expected.replace("{n}", str(n)) for n in range(5)} | {5: "", 6: "", 7: "Plain"}
 
 
+def test_main_text_in_forms_and_widgets():
+    story = "<p>" + "A long first paragraph. " * 5 + "</p>", "<p>" + "Then a second one. " * 6 + "</p>"
+    side = "<div class=sidebar>Other posts</div><nav><a href=/>Menu</a></nav>"
+    expected = "\n\n".join(" ".join(p[3:-4].split()) for p in story)
+    for page in (f"<body><form id=form1><div>{''.join(story)}</div>{side}</form>", f"<body><div class=has-sidebar><div>{''.join(story)}</div>{side}</div>",
+                 "<body><div class=page>" + "".join(f'<div class="elementor-widget text">{p}</div>' for p in story) + f"</div>{side}",
+                 f"<html><head><title>T</title><body><div>{''.join(story)}</div>{side}", f"<head><meta charset=utf-8><div>{''.join(story)}</div>{side}"):
+        assert host_paths.main_text(page) == expected
+
+
 def test_spot_signatures(spark, odd_texts):
     rng = random.Random(8)
     base = " the ".join(words(rng, 3, "bcdfg") for _ in range(60))
