@@ -3,7 +3,7 @@
 Pages of one host mostly share a template.  Every page names the container
 that holds most of its running text, as a path of tags and classes without
 numbers; the pages of a host vote, and each page is read again through the
-winning path.  A page that has no such container keeps its own best one.
+winning path, widened to the title, lead and other parts around it.  A page that has no such container keeps its own best one.
 """
 
 from __future__ import annotations
@@ -155,11 +155,24 @@ def best_path(page: Page) -> str | None:
     return paths[best] if best is not None else None
 
 
+def widest(page: Page, path: str) -> str:
+    """The outermost container around ``path`` that adds running text, such as a title or lead, rather than lists of links."""
+    around = next((around for _, _, around in page.blocks if any(p == path for p, _ in around)), ())
+    paths = [p for p, _ in around]
+    for outer in reversed(paths[:paths.index(path)] if path in paths else []):
+        added = sum(len(text) - 2 * linked for text, linked, within in page.blocks
+                    if any(p == outer for p, _ in within) and all(p != path for p, _ in within))
+        if added > 0:
+            path = outer
+    return path
+
+
 def main_text(html: str | None, path: str | None = None) -> str:
-    """The page's blocks under ``path``, or under its own best container, with an empty line between."""
+    """The page's blocks in the widest container around ``path``, or around its own best one, with an empty line between."""
     page = Page(html or "")
     for chosen in (path, best_path(page)):
-        blocks = [text for text, _, around in page.blocks if any(p == chosen for p, _ in around)]
+        whole = widest(page, chosen) if chosen else None
+        blocks = [text for text, _, around in page.blocks if any(p == whole for p, _ in around)]
         if blocks:
             return "\n\n".join(blocks)
     return "\n\n".join(text for text, _, _ in page.blocks)

@@ -235,6 +235,12 @@ def test_main_text_in_forms_and_widgets():
         assert host_paths.main_text(page) == expected
 
 
+def test_main_text_with_title_and_lead_outside():
+    links = "<div class=more><ul>" + "<li><a href=/>Another story of the day</a>" * 9 + "</ul></div>"
+    page = f"<body><div>{links}<article><h1>Title</h1><div class=lead><p>The lead.</div><div class=body>{'<p>Some more words.' * 9}</div></article></div>"
+    assert host_paths.main_text(page) == "\n\n".join(["Title", "The lead."] + ["Some more words."] * 9)
+
+
 def test_spot_signatures(spark, odd_texts):
     rng = random.Random(8)
     base = " the ".join(words(rng, 3, "bcdfg") for _ in range(60))
