@@ -1,9 +1,9 @@
 """Credentials in text, told apart by how many others hold the same value.
 
-A value that sits in texts of many owners is an example that people copy; one
-that a single owner holds looks live.  Three plain kinds always count as
-secrets.  A fourth, any long token that mixes letters and digits, counts only
-when one owner holds its value.  All steps are built-in SQL functions.
+A value that sits in different texts of many owners or repositories is an
+example that people copy; one that few hold looks live.  Three plain kinds
+always count as secrets.  A fourth, any long token that mixes letters and digits
+outside the path of a web address, counts only when it looks live.  All steps are built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ KINDS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
-    "mixed": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}", 0, 24),
+    # A web address up to its query matches first and has no value.
+    "mixed": (r"""\b(?:[A-Za-z0-9-]{1,63}+\.){1,9}+[A-Za-z]{2,}+(?::[0-9]+)?/[^\s?#"'<>]*+|(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{24,})""", 1, 24),
 }
 BASE = ("assign", "access", "hex")
 #: One character class for each that a "mixed" value must hold.
@@ -37,7 +38,8 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), rows)
 
 
-def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1) -> DataFrame:
+def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 3,
+                 most_repositories: int = 10) -> DataFrame:
     """Secrets of every row of ``docs``: ``(doc_id, text_key, spans)``.
 
     Needs columns ``doc_id``, ``text`` and those named by ``owner`` and
@@ -45,8 +47,9 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     repositories, live)`` in order of start, with code-point positions and an
     exclusive end; it is empty for a text without secrets, null or empty.
     ``owners`` and ``repositories`` count the distinct holders of the value in
-    the whole table; ``live`` is true for at most ``most_owners`` owners.  A
-    null owner or repository counts as one more.  ``text_key`` is a hash of the text.
+    the whole table, where copies of one text count once; ``live`` is true for at
+    most ``most_owners`` owners and ``most_repositories`` repositories.  A null
+    owner or repository counts as one more.  ``text_key`` is a hash of the text.
     Repeated rows stay repeated; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
@@ -63,14 +66,16 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     for kind in MIXED:
         mixed &= F.col("m.value").rlike(kind)
     found = (rows.where(F.size("matches") > 0)
-             .select("row", "owner", "repository", F.posexplode("matches").alias("i", "m"))
+             .select("row", "text_key", "owner", "repository", F.posexplode("matches").alias("i", "m"))
              .withColumn("end", F.sum(F.expr("m.gap + m.length")).over(so_far))
              .where((F.length("m.value") >= least[F.col("m.kind")]) & (~F.col("m.kind").eqNullSafe("mixed") | mixed))
-             .select("row", "owner", "repository", F.col("m.kind").alias("kind"), order[F.col("m.kind")].alias("ord"),
+             .select("row", "text_key", "owner", "repository", F.col("m.kind").alias("kind"), order[F.col("m.kind")].alias("ord"),
                      (F.col("end") - F.col("m.length")).alias("start"), "end", F.sha2("m.value", 256).alias("value")))
-    holders = [found.select("value", what).distinct().groupBy("value").agg(F.count(F.lit(1)).alias(f"{what}_count"))
+    texts = found.groupBy("value", "text_key").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
+    holders = [texts.select("value", what).distinct().groupBy("value").agg(F.count(F.lit(1)).alias(f"{what}_count"))
                for what in ("owner", "repository")]
-    judged = found.join(holders[0], "value").join(holders[1], "value").withColumn("live", F.col("owner_count") <= most_owners)
+    judged = found.join(holders[0], "value").join(holders[1], "value").withColumn(
+        "live", (F.col("owner_count") <= most_owners) & (F.col("repository_count") <= most_repositories))
     spans = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         "start", "ord", "kind", "end", F.col("owner_count").alias("owners"), F.col("repository_count").alias("repositories"), "live"))).alias("all"))
     # A mixed token joins the plain kinds only if it looks live and overlaps none of them.

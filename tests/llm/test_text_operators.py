@@ -83,13 +83,22 @@ def test_secret_spans(spark):
             pattern, group, least = secrets.KINDS[kind]
             plain += [(m.start(), order, m.end()) for m in re.finditer(pattern, text or "", re.ASCII) if len(m.group(group)) >= least]
         assert [(s["start"], s["ord"], s["end"]) for s in found[n] if s["kind"] != "mixed"] == sorted(plain)
-    assert [s["kind"] for s in found[7]] == ["mixed"] and not found[8] and not found[9]  # one owner, two owners
+    assert [s["kind"] for s in found[7]] == [s["kind"] for s in found[8]] == [s["kind"] for s in found[9]] == ["mixed"]  # 8 and 9 are one text
     hidden = {r["doc_id"]: r["text"] for r in secrets.redact(docs).collect()}
-    assert hidden[2] == "password=abc, [secret]" and hidden[5] == "é\U0001f642 [secret]" and hidden[0] is None and hidden[8] == texts[8]
+    assert hidden[2] == "password=abc, [secret]" and hidden[5] == "é\U0001f642 [secret]" and hidden[0] is None and hidden[8] == "[secret]"
     assert hidden[10] == " ".join(["[secret]"] * 300)
     assert secrets.redact(docs.limit(0)).count() == 0
 
 
+def test_widely_copied_values_and_addresses(spark):
+    # Every credential here is made up for the test.
+    hot, spread, real, address = "Cc2" * 10, "Dd3" * 10, "Ee4" * 10, "see https://www.example.com/Blog/2024/05/How-to-cook-rice ok"
+    texts = [f"{n} {hot}" for n in range(20)] + [f"{n} {spread}" for n in range(5)] + [f"a {real}", f"b {real}", address, f"{address}?key={'Ff5' * 10}"]
+    sources = ["a"] * 20 + list("abcde") + ["a", "b", "a", "a"]
+    hidden = [r["text"] for r in secrets.redact(frame(spark, texts, sources=sources)).orderBy("doc_id").collect()]
+    assert hidden == texts[:25] + ["a [secret]", "b [secret]", address, f"{address}?key=[secret]"]
+
+
 def test_repeated_passages(spark, odd_texts):
     rng = random.Random(5)
     passage = ". ".join(words(rng, 15) for _ in range(4)) + "."
