@@ -12,6 +12,9 @@ Each module holds one operator with its own general interface:
 * ``sentence_spans`` -- repeated runs of sentences, removed after their first place
 * ``host_paths``     -- main text of pages by paths that a host's pages agree on
 * ``backoff``        -- stupid-backoff language-model scores
+* ``suffix_passes``  -- byte strings that an earlier document has, by a radix sort of suffixes
+* ``collocations``   -- phrases whose words occur together more often than apart
+* ``letter_trie``    -- spelling variants, found in a trie over letter counts
 * ``queries``        -- the operators applied to whole tables
 """
 

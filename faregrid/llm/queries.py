@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import (backoff, bit_slices, byte_pairs, host_paths, language, packing, secrets, sentence_spans,
-                          simhash)
+from faregrid.llm import (backoff, bit_slices, byte_pairs, collocations, host_paths, language, packing, secrets,
+                          sentence_spans, simhash, suffix_passes)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,16 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's words."""
     return backoff.score(_table(spark, folder, "documents"))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes without 50-byte strings that an earlier document has, as counts and a digest."""
+    left = suffix_passes.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return left.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrases_that_belong_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
