@@ -2,7 +2,8 @@
 
 The employees table is keyed by ``serial_number`` (a whole number).  A daily
 file is applied as one unit: a file with a NULL key, a key that is not a whole
-number, or a key on two rows (even identical ones) is rejected whole.
+number, a key on two rows (even identical ones) or a record that does not fit
+the five fields is rejected whole, and the other files still apply.
 Otherwise a new key is inserted and a known key takes the file's
 ``employee_markme``, ``description`` and ``leave_days`` (NULL included) while
 keeping its ``company_name``.  Rows are never deleted.
@@ -20,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregrid.functions.parse import whole_number
@@ -36,6 +37,9 @@ from faregrid.sources.csv import read_csv_quoted
 from faregrid.sources.tables import read_table
 
 KEY = "serial_number"
+LEAVE_TYPE = {"leave_days": "int"}
+#: Marks staged records that do not fit the five fields.
+MALFORMED = "malformed"
 
 
 def typed_employees(rows: DataFrame) -> DataFrame:
@@ -43,14 +47,15 @@ def typed_employees(rows: DataFrame) -> DataFrame:
     return rows.select(whole_number(KEY).alias(KEY), *EMPLOYEE_COLUMNS[1:])
 
 
-def read_employee_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_employee_files(spark: SparkSession, paths: str | Sequence[str], malformed_column: str | None = None) -> DataFrame:
     """Read daily employee CSV files as they stand: file name and the five fields.
 
     Keys are unique within an accepted file, so applying files needs only
-    their names for order, not record positions.
+    their names for order, not record positions.  A record that does not fit
+    fails the read or, with ``malformed_column``, is marked there.
     """
-    return read_csv_quoted(spark, paths, EMPLOYEE_HEADER, EMPLOYEE_COLUMNS, {"leave_days": "int"},
-                           file_column="file_name")
+    return read_csv_quoted(spark, paths, EMPLOYEE_HEADER, EMPLOYEE_COLUMNS, LEAVE_TYPE,
+                           file_column="file_name", malformed_column=malformed_column)
 
 
 def key_problems(rows: DataFrame, file_column: str = "file_name") -> DataFrame:
@@ -59,16 +64,18 @@ def key_problems(rows: DataFrame, file_column: str = "file_name") -> DataFrame:
 
 
 def file_verdicts(rows: DataFrame, file_column: str = "file_name") -> DataFrame:
-    """Per file: rows, NULL keys, keys that are not whole numbers, repeated keys, accepted."""
+    """Per file: rows, NULL keys, keys that are not whole numbers, repeated keys, malformed records, accepted."""
+    malformed = F.count_if(MALFORMED) if MALFORMED in rows.columns else F.lit(0).cast("long")
     per_key = (rows.groupBy(file_column, whole_number(KEY).alias("__k"), F.col(KEY).isNull().alias("__null"))
-               .agg(F.count(F.lit(1)).alias("__n")))
+               .agg(F.count(F.lit(1)).alias("__n"), malformed.alias("__malformed")))
     per_file = per_key.groupBy(file_column).agg(
         F.sum("__n").alias("rows"),
         F.sum(F.when(F.col("__null"), F.col("__n")).otherwise(0)).alias("null_keys"),
         F.sum(F.when(~F.col("__null") & F.col("__k").isNull(), F.col("__n")).otherwise(0)).alias("bad_keys"),
-        F.sum(F.when(F.col("__k").isNotNull() & (F.col("__n") > 1), 1).otherwise(0)).alias("repeated_keys"))
-    return per_file.withColumn(
-        "accepted", (F.col("null_keys") == 0) & (F.col("bad_keys") == 0) & (F.col("repeated_keys") == 0))
+        F.sum(F.when(F.col("__k").isNotNull() & (F.col("__n") > 1), 1).otherwise(0)).alias("repeated_keys"),
+        F.sum("__malformed").alias("malformed_records"))
+    return per_file.withColumn("accepted", (F.col("null_keys") == 0) & (F.col("bad_keys") == 0)
+                               & (F.col("repeated_keys") == 0) & (F.col("malformed_records") == 0))
 
 
 def fold_files(target: DataFrame | None, rows: DataFrame, file_column: str = "file_name") -> DataFrame:
@@ -88,7 +95,7 @@ def fold_files(target: DataFrame | None, rows: DataFrame, file_column: str = "fi
 
 @dataclass
 class EmployeeRun:
-    verdicts: DataFrame      # per file: rows, null_keys, bad_keys, repeated_keys, accepted
+    verdicts: DataFrame      # per file: rows, null_keys, bad_keys, repeated_keys, malformed_records, accepted
     rejected: list[str]
 
 
@@ -102,7 +109,7 @@ def upsert_employee_files(spark: SparkSession, paths: Sequence[str], table: str,
     """
     tables.create_if_absent(spark, table, EMPLOYEE_TABLE_SCHEMA, f"{location}/initial")
     staging_table = staging_table or f"{table}_staging"
-    rows = read_employee_files(spark, sorted(paths))
+    rows = read_employee_files(spark, sorted(paths), MALFORMED)
     tables.replace_table(rows, staging_table, f"{location}/staging")
     staged = spark.table(staging_table)
     verdicts = file_verdicts(staged)
@@ -114,6 +121,25 @@ def upsert_employee_files(spark: SparkSession, paths: Sequence[str], table: str,
         tables.swap_in_snapshot(new_state.select(*EMPLOYEE_COLUMNS), table, location)
     return EmployeeRun(verdicts=verdicts, rejected=rejected)
 
+def employee_history(rows: DataFrame) -> DataFrame:
+    """Every version of each employee's details with the dates between which it held.
+
+    Files are judged as in the upsert: a file with a NULL, fractional or repeated
+    key is left out whole (``file_verdicts`` names those).  A version begins with
+    the file that brings other details and ends with the one that changes them;
+    the company stays as first given.  The versions without an end are the
+    employees table that the upserts leave.
+    """
+    accepted = file_verdicts(rows).where("accepted").select("file_name")
+    staged = rows.join(accepted, "file_name").select(
+        whole_number(KEY).alias(KEY), F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1).cast("date").alias("valid_from"),
+        "company_name", F.struct(*EMPLOYEE_UPDATE_COLUMNS).alias("details"))
+    in_order = Window.partitionBy(KEY).orderBy("valid_from")
+    versions = staged.select("*", F.first("company_name").over(in_order).alias("company"), F.lag("details").over(in_order).alias("before"))
+    changed = versions.where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("details")))
+    return changed.select(KEY, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"),
+                          F.col("company").alias("company_name"), "details.*")
+
 
 def stage_employee_file(spark: SparkSession, path: str, staging_table: str, location: str) -> DataFrame:
     """Drop and recreate the staging table from its declared schema, then stage one file.
@@ -141,6 +167,11 @@ def employee_key_problems(spark: SparkSession, folder: str) -> DataFrame:
     return key_problems(_rows(spark, folder))
 
 
+def stored_employee_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every employee in the stored daily rows."""
+    return employee_history(_rows(spark, folder))
+
+
 def merge_two_days(spark: SparkSession, folder: str, target_file: str = "employees_2024-01-01.csv",
                    source_file: str = "employees_2024-01-02.csv") -> DataFrame:
     """Upsert one day's employees into the previous day's (update columns taken, company kept)."""

@@ -36,7 +36,7 @@ from faregrid.operators.merge import first_per_key, insert_if_absent
 from faregrid.schemas import YELLOW, TripLayout, layout_for
 from faregrid.sinks import tables
 from faregrid.sinks.jdbc import write_jdbc
-from faregrid.sources.csv import blank_records, read_csv_inferred, read_csv_strict, read_csv_typed
+from faregrid.sources.csv import blank_records, read_csv_by_header, read_csv_inferred, read_csv_strict, read_csv_typed
 from faregrid.sources.monthly import DEFAULT_YEARS, monthly_paths
 
 CHUNK_ROWS = 100_000
@@ -90,6 +90,20 @@ def load_month_to_database(spark: SparkSession, landing_dir: str, url: str, tabl
     write_jdbc(read_bulk_trips(spark, path, layout_for(color)), url, table, "overwrite", batch_rows, properties)
 
 
+def load_drifted_files(spark: SparkSession, paths: Sequence[str], table: str, location: str, layout: TripLayout = YELLOW,
+                       other_names: dict[str, str] | None = None) -> DataFrame:
+    """Replace ``table`` with monthly files whose headers differ; returns the table.
+
+    Fields find their columns by header name in any case (``other_names`` adds
+    further ones, such as ``{"vendor": "VendorID"}``), so the order of a file's
+    columns changes nothing.  An unknown name or a bad value fails the load and
+    leaves the table as it was.
+    """
+    trips = read_csv_by_header(spark, sorted(paths), layout.bulk_types(), other_names=other_names)
+    tables.replace_table(trips, table, location)
+    return spark.table(table)
+
+
 # Green Parquet columns cast to bigint by the trip-and-zone load.
 GREEN_BIGINT_COLUMNS = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID",
                         "passenger_count", "payment_type", "trip_type"]
@@ -191,6 +205,16 @@ def stage_trip_files(spark: SparkSession, paths: Sequence[str], layout: TripLayo
     return spark.read.parquet(folder)
 
 
+def clean_file_records(spark: SparkSession, paths: Sequence[str], layout: TripLayout, work_dir: str) -> DataFrame:
+    """Records of the files that hold no bad record and no empty line, typed by position; other files add nothing.
+
+    The files are parsed once, into a run folder under ``work_dir`` that the result reads.
+    """
+    staged = stage_trip_files(spark, sorted(paths), layout, run_folder(work_dir, f"clean-{layout.color}"))
+    refused = staged.where("__bad").select("filename").union(blank_records(spark, paths).select("file_name")).distinct()
+    return staged.join(refused, "filename", "left_anti").select("filename", *layout.names)
+
+
 def file_status(staged: DataFrame, layout: TripLayout | None = None) -> DataFrame:
     """Per file: records read, bad records, first bad position (0-based), loadable.
 

@@ -176,6 +176,37 @@ def _read_typed_group(spark: SparkSession, paths: list[str], types: dict[str, st
     return raw.select(*[F.col(c) for c in lead], *declared, *extra)
 
 
+def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str], types: dict[str, str], *,
+                       other_names: dict[str, str] | None = None, file_column: str = "filename") -> DataFrame:
+    """Read CSV files whose headers differ in order, case, names or columns.
+
+    Each file's fields go to the columns of ``types`` by header name in any
+    case; ``other_names`` maps further header names to columns.  A column that a
+    file lacks is NULL in its rows.  A header name that matches no column, or a
+    column named twice, is an error before anything is read.  Values are typed as
+    in ``read_csv_typed``.
+    """
+    known = {n.lower(): n for n in types} | {other.lower(): n for other, n in (other_names or {}).items()}
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in file_headers(spark, _paths(paths)).items():
+        if unknown := [h for h in header if h.lower() not in known]:
+            raise ValueError(f"{path}: header names {unknown} match no column")
+        names = tuple(known[h.lower()] for h in header)
+        if len(set(names)) < len(names):
+            raise ValueError(f"{path}: the header {list(header)} names a column twice")
+        groups.setdefault(names, []).append(path)
+    if not groups:
+        raise ValueError("no files to read")
+    out = None
+    for names, files in groups.items():
+        raw = (spark.read.schema(StructType([StructField(n, StringType(), True) for n in names]))
+               .option("header", True).option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(files))
+        typed = with_file_name(raw, file_column).select(file_column, *[
+            (_cast_typed(F.col(f"`{n}`"), n, t) if n in names else F.lit(None).cast(t)).alias(n) for n, t in types.items()])
+        out = typed if out is None else out.unionByName(typed)
+    return out
+
+
 def _settled_type(values: DataFrame, name: str) -> Column:
     v = F.col(f"`{name}`")
     all_int = F.min(F.when(v.isNull() | v.rlike(INTEGER_TEXT), 1).otherwise(0))
@@ -209,7 +240,7 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], *,
 
 
 # One pattern per declared type, for strict (database-dialect) validation.
-_STRICT_PIECES = {
+STRICT_TEXT = {
     "int": r"[+-]?[0-9]+",
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf|[+-]?infinity)",
@@ -227,12 +258,12 @@ def strict_typing(columns: list[tuple[str, str]]) -> tuple[list[Column], Column]
     is NULL -- out of range, or an impossible date such as February 30 --
     is bad as well.  Text columns accept anything.
     """
-    typed = [(n, t) for n, t in columns if t in _STRICT_PIECES]
-    values = [F.col(n).alias(n) if t not in _STRICT_PIECES else F.col(n).try_cast(t).alias(n)
+    typed = [(n, t) for n, t in columns if t in STRICT_TEXT]
+    values = [F.col(n).alias(n) if t not in STRICT_TEXT else F.col(n).try_cast(t).alias(n)
               for n, t in columns]
     if not typed:
         return values, F.lit(False)
-    pattern = "^" + _FIELD_SEP.join(f"(?:{_NULL_FIELD}|{_STRICT_PIECES[t]})" for _, t in typed) + "$"
+    pattern = "^" + _FIELD_SEP.join(f"(?:{_NULL_FIELD}|{STRICT_TEXT[t]})" for _, t in typed) + "$"
     text = F.concat_ws(_FIELD_SEP, *[F.coalesce(F.col(n), F.lit(_NULL_FIELD)) for n, _ in typed])
     bad = ~text.rlike(pattern)
     for n, t in typed:
@@ -280,33 +311,54 @@ def read_csv_strict(spark: SparkSession, paths: str | Sequence[str], columns: li
 
 def read_csv_quoted(spark: SparkSession, paths: str | Sequence[str], header_names: list[str],
                     column_names: list[str], types: dict[str, str] | None = None,
-                    *, file_column: str | None = "file_name", index_column: str | None = None) -> DataFrame:
+                    *, file_column: str | None = "file_name", index_column: str | None = None,
+                    malformed_column: str | None = None) -> DataFrame:
     """Read plain CSV whose quoted fields hold commas, quotes and line breaks.
 
     Fields bind by position to ``column_names``; every field is read as text
     (unquoted empty -> NULL, ``""`` -> empty text, spaces and case kept) and
-    then cast to ``types``, failing on a value that does not fit.
+    then cast to ``types``.  A record that does not fit fails the read, unless
+    ``malformed_column`` names a column that is to mark it.
     """
     types = types or {}
     schema = StructType([StructField(n, StringType(), True) for n in header_names])
+    if malformed_column:
+        schema = schema.add(CORRUPT, StringType(), True)
     raw = (spark.read.schema(schema).option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"')
-           .option("nullValue", UNUSED_NULL_MARKER).option("mode", "FAILFAST")
+           .option("nullValue", UNUSED_NULL_MARKER).option("columnNameOfCorruptRecord", CORRUPT)
+           .option("mode", "PERMISSIVE" if malformed_column else "FAILFAST")
            .csv(_paths(paths)))
     if index_column:
         raw = with_file_position(raw, file_column or "__file_name", index_column)
     elif file_column:
         raw = with_file_name(raw, file_column)
-    out = []
-    for h, n in zip(header_names, column_names):
-        c = F.col(f"`{h}`")
-        t = types.get(n, "string")
-        if t == "string":
-            out.append(c.alias(n))
-        else:
-            v = c.try_cast(t)
-            out.append(F.when(c.isNotNull() & v.isNull(),
-                              F.raise_error(F.concat(F.lit(f"invalid {t} in {n}: "), c)).cast(t))
-                       .otherwise(v).alias(n))
-    lead = [c for c in (file_column, index_column) if c]
-    return raw.select(*lead, *out)
+    fields = list(zip(header_names, column_names))
+    if malformed_column:
+        typed, malformed = mark_malformed(fields, types)
+        typed.append(malformed.alias(malformed_column))
+    else:
+        typed = [_cast_or_fail(F.col(f"`{h}`"), n, types.get(n, "string")) for h, n in fields]
+    return raw.select(*[c for c in (file_column, index_column) if c], *typed)
+
+
+def _cast_or_fail(c: Column, name: str, kind: str) -> Column:
+    if kind == "string":
+        return c.alias(name)
+    value = c.try_cast(kind)
+    failure = F.raise_error(F.concat(F.lit(f"invalid {kind} in {name}: "), c)).cast(kind)
+    return F.when(c.isNotNull() & value.isNull(), failure).otherwise(value).alias(name)
+
+
+def mark_malformed(fields: list[tuple[str, str]], types: dict[str, str]) -> tuple[list[Column], Column]:
+    """Typed values of text fields ``(header name, column name)``, and whether the record does not fit.
+
+    The record's text must stand in the ``CORRUPT`` column if its number of fields is wrong.
+    """
+    values, malformed = [], F.col(CORRUPT).isNotNull()
+    for h, n in fields:
+        text = F.col(f"`{h}`")
+        value = text if types.get(n, "string") == "string" else text.try_cast(types[n])
+        values.append(value.alias(n))
+        malformed = malformed | (text.isNotNull() & value.isNull())
+    return values, malformed

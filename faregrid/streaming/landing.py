@@ -24,7 +24,7 @@ from faregrid.plans import employees as emp
 from faregrid.plans.loads import KEY_MONTH, create_keyed_table, file_status, new_keyed_rows
 from faregrid.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_HEADER, EMPLOYEE_TABLE_SCHEMA, TripLayout
 from faregrid.sinks import tables
-from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, strict_typing
+from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, mark_malformed, strict_typing
 
 
 # Spark forgets files that are this much older than the newest one: it skips
@@ -104,17 +104,17 @@ def start_employee_stream(spark: SparkSession, landing: str, table: str, locatio
     Rejected files are appended to ``rejected_table`` with their counts.
     """
     tables.create_if_absent(spark, table, EMPLOYEE_TABLE_SCHEMA, f"{location}/initial")
-    schema = StructType([StructField(h, StringType(), True) for h in EMPLOYEE_HEADER])
+    schema = StructType([StructField(h, StringType(), True) for h in [*EMPLOYEE_HEADER, CORRUPT]])
     reader = (spark.readStream.schema(schema).option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"').option("nullValue", UNUSED_NULL_MARKER)
               .option("maxFileAge", MAX_FILE_AGE)
-              .option("mode", "FAILFAST").option("pathGlobFilter", "employees_*.csv"))
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+              .option("pathGlobFilter", "employees_*.csv"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     raw = reader.csv(landing)
-    rows = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                      *[F.col(f"`{h}`").alias(n) for h, n in zip(EMPLOYEE_HEADER, EMPLOYEE_COLUMNS)])
-    rows = rows.withColumn("leave_days", F.col("leave_days").cast("int"))
+    typed, malformed = mark_malformed(list(zip(EMPLOYEE_HEADER, EMPLOYEE_COLUMNS)), emp.LEAVE_TYPE)
+    rows = raw.select(F.col("_metadata.file_name").alias("file_name"), *typed, malformed.alias(emp.MALFORMED))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -126,8 +126,9 @@ def start_employee_stream(spark: SparkSession, landing: str, table: str, locatio
         rejected = [r for r in decided if not r.accepted]
         if rejected:
             report = session.createDataFrame(
-                [(r.file_name, batch_id, r.rows, r.null_keys, r.bad_keys, r.repeated_keys) for r in rejected],
-                "file_name string, batch_id long, rows long, null_keys long, bad_keys long, repeated_keys long")
+                [(r.file_name, batch_id, r.rows, r.null_keys, r.bad_keys, r.repeated_keys, r.malformed_records)
+                 for r in rejected],
+                "file_name string, batch_id long, rows long, null_keys long, bad_keys long, repeated_keys long, malformed_records long")
             _record_rejected(report, rejected_table, f"{location}/rejected")
         if accepted:
             state = emp.fold_files(session.table(table), batch.where(F.col("file_name").isin(accepted)))
