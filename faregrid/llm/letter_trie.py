@@ -22,8 +22,10 @@ from faregrid.llm.storage import keep
 #: Letters dealt to groups by code point, so that the most frequent Latin letters have groups of their own.
 GROUPS = 24
 #: Most words in one subtree, and words from which a branch is no longer divided.
-SUBTREE, LEAF = 20_000, 4
+SUBTREE, LEAF = 20_000, 32
 DEEPEST = 8
+#: Pairs of words whose letter counts are compared at once.
+PAIRS = 1 << 16
 
 
 def near(a: str, b: str) -> bool:
@@ -40,7 +42,7 @@ def paths(words: list[str]) -> np.ndarray:
     """Letters of each word in every group."""
     letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return np.bincount(owner * GROUPS + letters % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+    return np.bincount(owner * GROUPS + letters % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS).astype(np.int16)
 
 
 def _visits(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -49,7 +51,7 @@ def _visits(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Record
     for batch in batches:
         held = paths(batch["word"].to_pylist())[:, None, :depth] + steps
         word, step = np.nonzero((held >= 0).all(axis=2))
-        node = [row.tobytes() for row in held[word, step].astype(np.int32)]
+        node = [row.tobytes() for row in held[word, step].astype(np.int16)]
         yield pa.record_batch({"node": pa.array(node, pa.binary()), "home": pa.array(~steps[step].any(axis=1)),
                                "word": batch["word"].take(pa.array(word)), "n": batch["n"].take(pa.array(word))})
 
@@ -67,8 +69,10 @@ def _search(table: pa.Table, depth: int) -> pa.Table:
         while branches:  # the last branch first: depth before breadth
             level, leaves, seekers, surplus, deficit = branches.pop()
             if level == GROUPS or len(leaves) <= LEAF:
-                for i in leaves:
-                    for j in seekers:
+                for some in np.array_split(seekers, len(seekers) * len(leaves) // PAIRS + 1):
+                    change = counts[leaves][:, None] - counts[some]
+                    able = (np.abs(change).sum(axis=2) <= 2) & (np.abs(change.sum(axis=2)) <= 1)
+                    for i, j in zip(*(of[at].tolist() for of, at in zip((leaves, some), np.nonzero(able)))):
                         if near(words[i], words[j]):
                             count[j] += 1
                             best[j] = min(best[j] or (0, ""), (-n[i], words[i]))
