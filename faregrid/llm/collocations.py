@@ -17,11 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.llm.columns import bytes_of, cut, pack, slices, unpack
+from faregrid.llm.columns import Packing, binary, bytes_of, cut, slices
 from faregrid.llm.storage import keep
 
 #: Text counted at once, and text whose phrases share one bucket, in bytes.
-SLICE, GROUP = 8 << 20, 8 << 20
+SLICE, GROUP = 4 << 20, 8 << 20
 #: Words of a very long text whose phrases are counted at once.
 WORDS = 1 << 21
 
@@ -63,7 +63,7 @@ def _bucket(phrases: pa.Array, buckets: int) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch], longest: int, buckets: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Counted phrases of every slice, packed by language and bucket; the empty phrase counts all words."""
-    shard = TaskContext.get().partitionId() % shards
+    shard, packing = TaskContext.get().partitionId() % shards, Packing()
     for batch in batches:
         for some in slices(batch, SLICE):
             langs = some["lang"].to_numpy(zero_copy_only=False)
@@ -78,17 +78,19 @@ def _count(batches: Iterator[pa.RecordBatch], longest: int, buckets: int, shards
                 bucket = _bucket(phrases, buckets)
                 order = np.argsort(bucket, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                    packed = pack({"phrase": phrases.take(pa.array(part)), "n": counts[part].astype(np.int64)})
+                    packed = packing.pack([counts[part]], phrases.take(pa.array(part)))
                     yield pa.record_batch({"lang": pa.array([lang]), "bucket": pa.array([int(bucket[part[0]])], pa.int64()),
                                            "shard": pa.array([shard], pa.int32()), "packed": pa.array([packed], pa.binary())})
 
 
 def _frequent(table: pa.Table, support: int, shards: int) -> pa.Table:
     """Exact counts of one bucket's phrases that some shard finds frequent, where they reach ``support``."""
-    parts = [unpack(packed) for packed in table["packed"]]
-    shard = np.repeat(table["shard"].to_numpy(), [len(p) for p in parts])
-    phrases = pa.concat_tables(parts)["phrase"].combine_chunks().dictionary_encode()
-    counts, codes = np.concatenate([p["n"].to_numpy() for p in parts]), phrases.indices.to_numpy()
+    packing = Packing()
+    numbers, texts = zip(*[packing.unpack(packed.as_buffer()) for packed in table["packed"]])
+    shard = np.repeat(table["shard"].to_numpy(), [n.shape[1] for n in numbers])
+    counts, sizes = np.concatenate(numbers, axis=1)
+    phrases = binary(np.concatenate(texts), sizes).dictionary_encode()
+    codes = phrases.indices.to_numpy()
     size, candidate = len(phrases.dictionary), np.zeros(len(phrases.dictionary), bool)
     for s in np.unique(shard):
         local = np.zeros(size, np.int64)

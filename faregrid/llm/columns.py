@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 def number_at(data: np.ndarray, kind: str) -> np.ndarray:
@@ -29,7 +30,7 @@ def cut(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
         low, high = ends[n], ends[min(n + (1 << 14), len(starts))]
         at = np.repeat(starts[n:n + (1 << 14)] - (ends[n:-1][:1 << 14] - low), sizes[n:n + (1 << 14)])
         out[low:high] = data[at + np.arange(high - low)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(out)])
+    return binary(out, sizes)
 
 
 def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
@@ -41,14 +42,33 @@ def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(low, high - low)
 
 
-def pack(columns: dict) -> bytes:
-    """Columns of equal length as one compressed value, which ``unpack`` reads."""
-    batch = pa.record_batch(columns)
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
-        stream.write_batch(batch)
-    return out.getvalue().to_pybytes()
+class Packing:
+    """Columns of whole numbers beside one column of bytes, packed as one compressed value.
 
+    ``sample`` is text like that to be packed; it lets short values compress
+    nearly as well as long ones.  Packing and unpacking need the same one.
+    """
 
-def unpack(packed: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(packed.as_buffer()).read_all()
+    def __init__(self, sample: bytes = b""):
+        known = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(sample) > 8 else None
+        self._pack, self._unpack = zstandard.ZstdCompressor(level=5, dict_data=known), zstandard.ZstdDecompressor(dict_data=known)
+
+    def pack(self, numbers: list[np.ndarray], texts: pa.Array | None = None) -> bytes:
+        """``numbers`` are as long as ``texts``, whose sizes are added as a last column."""
+        data, offsets = bytes_of(texts) if texts is not None else (np.zeros(0, np.uint8), np.zeros(len(numbers[0]) + 1, np.int64))
+        columns = np.stack([*numbers, np.diff(offsets)]).astype("<i8")
+        planes = np.moveaxis(columns.view(np.uint8).reshape(*columns.shape, 8), 2, 1)  # bytes of equal weight side by side
+        return self._pack.compress(np.array(columns.shape, "<i8").tobytes() + planes.tobytes() + data.tobytes())
+
+    def unpack(self, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """``(numbers, data)``: the rows of numbers, sizes last, and all texts in a row."""
+        raw = self._unpack.decompress(packed)
+        width, size = np.frombuffer(raw, "<i8", 2)
+        planes = np.frombuffer(raw, np.uint8, width * size * 8, 16).reshape(width, 8, size)
+        return np.ascontiguousarray(np.moveaxis(planes, 1, 2)).view("<i8")[..., 0], np.frombuffer(raw, np.uint8, offset=16 + width * size * 8)
+
+
+def binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Texts of the given sizes that stand in ``data`` one after the other."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])

@@ -3,7 +3,7 @@
 A radix sort from the most significant digit orders the suffixes of all texts
 and stops at the wanted length: suffixes that still share a group there start
 with the same string.  The first digit deals the work: every string of that
-length holds one 16-byte anchor, picked by its bytes alone, so equal strings
+length holds one 10-byte anchor, picked by its bytes alone, so equal strings
 meet in one task whatever documents they stand in.  Neighbouring strings mostly
 share their anchor and travel together as one short stretch of text.
 """
@@ -18,25 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.columns import bytes_of, cut, number_at, pack, slices, unpack
+from faregrid.llm.columns import Packing, binary, bytes_of, cut, number_at, slices
 from faregrid.llm.storage import keep
 
-ANCHOR = 16
+ANCHOR = 10
 #: Cells in which anchors are counted, and the share of all places from which a cell counts as frequent.
 CELL_BITS, FREQUENT = 22, 2.0 ** -13
 #: Bytes hashed at once, bytes of text in which equal stretches are merged before they travel, strings in one group.
 BLOCK, SLICE, GROUP = 1 << 19, 12 << 20, 4_000_000
 
-STRETCHES = "bucket long, packed binary"
+STRETCHES = "bucket long, known boolean, packed binary"
 SPANS = "place long, part int, start int, end int"
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
     """A 63-bit hash of the anchor that starts at each byte."""
     eight = number_at(data, "<u8")
-    h = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    h = eight[:8 - ANCHOR] * np.uint64(0x9E3779B97F4A7C15)
     h ^= h >> np.uint64(32)
-    h += eight[8:]
+    h += eight[ANCHOR - 8:]
     h *= np.uint64(0xC2B2AE3D27D4EB4F)
     h ^= h >> np.uint64(29)
     h *= np.uint64(0x9E3779B97F4A7C15)
@@ -100,8 +100,13 @@ def _spans(place: np.ndarray, part: np.ndarray, start: np.ndarray, end: np.ndarr
     return {"place": place.astype(np.int64), "part": part.astype(np.int32), "start": start.astype(np.int32), "end": end.astype(np.int32)}
 
 
-def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int, frequent: np.ndarray, sample: bytes) -> Iterator[pa.RecordBatch]:
     """Stretches of the texts for every bucket; of equal ones in a slice only the first travels."""
+    packing = Packing(sample)
+
+    def row(bucket: int, known: bool, packed: bytes) -> pa.RecordBatch:
+        return pa.record_batch({"bucket": pa.array([int(bucket)], pa.int64()), "known": pa.array([known]), "packed": pa.array([packed], pa.binary())})
+
     for batch in batches:
         for some in slices(batch, SLICE):
             data, offsets = bytes_of(some["text"])
@@ -115,15 +120,14 @@ def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int, frequent
             gone[again] = _first_of_equal(cut(data, start[again], size[again]), place[again])
             at_text = start - offsets[text]
             known = _spans(place[gone], part[gone], at_text[gone], (at_text + size)[gone])
-            yield pa.record_batch({"bucket": pa.array([int(bucket[0]) if len(bucket) else 0], pa.int64()),
-                                   "packed": pa.array([pack(known)], pa.binary())})
+            if len(known["place"]):
+                yield row(bucket[0], True, packing.pack(list(known.values())))
             left = np.flatnonzero(~gone)
             left = left[np.argsort(bucket[left], kind="stable")]
             cuts = np.flatnonzero(np.diff(bucket[left])) + 1
             for some_left in np.split(left, cuts) if len(left) else []:
-                packed = pack({"place": np.diff(place[some_left], prepend=0), "part": part[some_left], "at": at_text[some_left].astype(np.int32),
-                                "anchor": anchor[some_left].astype(np.int32), "text": cut(data, start[some_left], size[some_left])})
-                yield pa.record_batch({"bucket": pa.array([int(bucket[some_left[0]])], pa.int64()), "packed": pa.array([packed], pa.binary())})
+                numbers = [np.diff(place[some_left], prepend=0), part[some_left], at_text[some_left], anchor[some_left]]
+                yield row(bucket[some_left[0]], False, packing.pack(numbers, cut(data, start[some_left], size[some_left])))
 
 
 def _equal_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,31 +147,31 @@ def _equal_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray, leng
     return starts, group
 
 
-def _compare(table: pa.Table, length: int) -> pa.Table:
+def _compare(table: pa.Table, length: int, sample: bytes) -> pa.Table:
     """Spans of the strings in one bucket that stand in an earlier document."""
-    known, held = [], []
-    for packed in table["packed"]:
-        batch = unpack(packed)
-        if "text" in batch.column_names:
-            held.append(batch.set_column(0, "place", pa.array(np.cumsum(batch["place"].to_numpy()))))
+    packing, known, held, data = Packing(sample), [], [], []
+    for is_known, packed in zip(table["known"].to_pylist(), table["packed"]):
+        numbers, text = packing.unpack(packed.as_buffer())
+        if is_known:
+            known.append(pa.table(_spans(*numbers[:4])))
         else:
-            known.append(batch)
+            numbers[0] = np.cumsum(numbers[0])
+            held.append(numbers)
+            data.append(text)
     if held:
-        stretches = pa.concat_tables(held).combine_chunks()
-        place, part, at, anchor = (stretches[c].to_numpy() for c in ("place", "part", "at", "anchor"))
-        texts = stretches["text"].chunk(0) if stretches["text"].num_chunks else pa.array([], pa.binary())
-        data, offsets = bytes_of(texts)
+        (place, part, at, anchor, size), data = np.concatenate(held, axis=1), np.concatenate(data)
+        texts, offsets = binary(data, size), np.concatenate([[0], np.cumsum(size)])
         eight = number_at(data, "<u8")
-        low, high = eight[offsets[:-1] + anchor], eight[offsets[:-1] + anchor + 8]
+        low, high = eight[offsets[:-1] + anchor], eight[offsets[:-1] + anchor + ANCHOR - 8]
         order = np.lexsort((high, low))
         group = np.zeros(len(order), np.int64)
         group[order] = np.concatenate([[0], np.cumsum((low[order][1:] != low[order][:-1]) | (high[order][1:] != high[order][:-1]))])
         several = np.flatnonzero(np.bincount(group)[group] > 1)
         gone = np.zeros(len(place), bool)
         gone[several] = _first_of_equal(texts.take(pa.array(several)), place[several])
-        known.append(pa.table(_spans(place[gone], part[gone], at[gone], (at + np.diff(offsets))[gone])))
+        known.append(pa.table(_spans(place[gone], part[gone], at[gone], (at + size)[gone])))
         left = several[~gone[several]]
-        strings = np.diff(offsets)[left] - length + 1
+        strings = size[left] - length + 1
         ends = np.cumsum(strings)
         starts = np.repeat(offsets[left] - (ends - strings), strings) + np.arange(ends[-1] if len(ends) else 0)
         starts, found = _equal_strings(data, starts, np.repeat(group[left], strings), length)
@@ -228,21 +232,24 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < ANCHOR + 4:
         raise ValueError(f"length must be at least {ANCHOR + 4}")
     last, broadcast = (1 << 63) - 1, docs.sparkSession.sparkContext.broadcast
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("binary").alias("text"),
+    text = F.col("row.text").cast("binary")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("place"), F.hash("text").alias("part"))
     # Only rows whose doc_id stands for several texts need their text's hash to tell them apart.
     shared = keep(rows.groupBy("place").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
                   .select("place", F.lit(True).alias("shared")))
     rows = rows.join(shared, "place", "left").withColumn("part", F.when(F.col("shared"), F.col("part")).otherwise(0)).drop("shared")
-    texts = rows.where(F.length("text") >= length).select("place", "part", "text")
+    texts = rows.select("place", "part", text.alias("text")).where(F.length("text") >= length)
     total = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     buckets, frequent = math.ceil((total + 1) / GROUP), broadcast(_frequent_cells(texts, total))
 
-    dealt = texts.mapInArrow(lambda batches: _deal(batches, length, buckets, frequent.value), STRETCHES)
-    spans = dealt.groupBy("bucket").applyInArrow(lambda table: _compare(table, length), SPANS)
+    # Starts of a few texts, which only help to compress what travels.
+    sample = broadcast(b"".join(bytes(r[0]) for r in texts.select(F.substring("text", 1, 4096)).take(64)))
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, length, buckets, frequent.value, sample.value), STRETCHES)
+    spans = dealt.groupBy("bucket").applyInArrow(lambda table: _compare(table, length, sample.value), SPANS)
     removed = spans.groupBy("place", "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     without = F.udf(_without, "struct<kept binary, removed array<struct<start int, end int>>>", useArrow=True)
-    out = rows.join(removed, ["place", "part"], "left").withColumn("out", without(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"))
+    out = rows.join(removed, ["place", "part"], "left").withColumn("out", without(F.when(F.col("spans").isNotNull(), text), "spans"))
     return out.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in ("kept", "removed")],
-                      F.when(F.col("spans").isNull(), F.coalesce("text", F.lit(b""))).otherwise(F.col("out.kept")).alias("kept"),
+                      F.when(F.col("spans").isNull(), F.coalesce(text, F.lit(b""))).otherwise(F.col("out.kept")).alias("kept"),
                       F.col("out.removed").alias("removed"))
