@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from faregrid.llm.storage import keep
 
-#: Letters dealt to groups by code point, so that the most frequent Latin letters have groups of their own.
+#: Letter groups, in the order of the trie's levels: the most frequent letters come first, as they tell most words apart.
 GROUPS = 24
+FREQUENT = "etaoinsrhldcumfpgwybvkxjqz"
+_GROUP = np.arange(256) % GROUPS
+_GROUP[[ord(letter) for letter in FREQUENT]] = np.arange(len(FREQUENT)) % GROUPS
 #: Most words in one subtree, and words from which a branch is no longer divided.
-SUBTREE, LEAF = 20_000, 32
+SUBTREE, LEAF = 30_000, 32
 DEEPEST = 8
 #: Pairs of words whose letter counts are compared at once.
 PAIRS = 1 << 16
@@ -42,12 +45,25 @@ def paths(words: list[str]) -> np.ndarray:
     """Letters of each word in every group."""
     letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return np.bincount(owner * GROUPS + letters % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS).astype(np.int16)
+    group = np.where(letters < 256, _GROUP[np.minimum(letters, 255)], letters % GROUPS)
+    return np.bincount(owner * GROUPS + group, minlength=len(words) * GROUPS).reshape(-1, GROUPS).astype(np.int16)
+
+
+def _ends(words: list[str]) -> np.ndarray:
+    """First and last three letters of each word as two numbers.
+
+    Words of seven letters or more that are one letter apart share one of them,
+    as the change leaves three letters before or after it; shorter words have 0.
+    """
+    return np.array([(0, 0) if len(w) < 7 else [ord(e[0]) << 42 | ord(e[1]) << 21 | ord(e[2]) for e in (w[:3], w[-3:])] for w in words], np.int64)
 
 
 def _visits(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Every word in its own subtree and in all others that a budget of one surplus and one deficit reaches."""
-    steps = np.array([s for s in np.ndindex(*(3,) * depth) if s.count(0) <= 1 and s.count(2) <= 1]) - 1
+    """Every word in its own subtree and in those after it that a budget of one surplus and one deficit reaches.
+
+    The words of subtrees before its own come to visit it there.
+    """
+    steps = np.array([s for s in np.ndindex(*(3,) * depth) if s.count(0) <= 1 and s.count(2) <= 1 and s >= (1,) * depth]) - 1
     for batch in batches:
         held = paths(batch["word"].to_pylist())[:, None, :depth] + steps
         word, step = np.nonzero((held >= 0).all(axis=2))
@@ -59,7 +75,7 @@ def _visits(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Record
 def _search(table: pa.Table, depth: int) -> pa.Table:
     """Near words of every word that visits one subtree: how many, and the most frequent one."""
     words, n, home = table["word"].to_pylist(), table["n"].to_pylist(), table["home"].to_numpy()
-    counts = paths(words)
+    counts, ends = paths(words), _ends(words)
     held = np.flatnonzero(home)
     count, best = np.zeros(len(words), np.int64), [None] * len(words)
     if len(held):
@@ -72,10 +88,13 @@ def _search(table: pa.Table, depth: int) -> pa.Table:
                 for some in np.array_split(seekers, len(seekers) * len(leaves) // PAIRS + 1):
                     change = counts[leaves][:, None] - counts[some]
                     able = (np.abs(change).sum(axis=2) <= 2) & (np.abs(change.sum(axis=2)) <= 1)
+                    alike = (ends[leaves][:, None] == ends[some]).any(axis=2)
+                    able &= alike | (ends[leaves][:, None, 0] == 0) | (ends[some][:, 0] == 0)
                     for i, j in zip(*(of[at].tolist() for of, at in zip((leaves, some), np.nonzero(able)))):
                         if near(words[i], words[j]):
-                            count[j] += 1
-                            best[j] = min(best[j] or (0, ""), (-n[i], words[i]))
+                            for a, b in ((i, j),) if home[j] else ((i, j), (j, i)):  # words at home seek each other both ways
+                                count[b] += 1
+                                best[b] = min(best[b] or (0, ""), (-n[a], words[a]))
                 continue
             at = counts[leaves, level]
             for letters in np.unique(at):
