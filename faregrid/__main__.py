@@ -5,6 +5,7 @@ Jobs:
 * ``load-replace``   replace a table, or a relational database's table, with one typed monthly file;
 * ``load-trips-zones`` load a trip Parquet file and the zone CSV as two tables;
 * ``load-monthly``   keyed, idempotent load of monthly files into a colour's table;
+* ``load-drifted``   replace a table with monthly files whose headers differ, matching columns by name;
 * ``load-employees`` apply daily employee files to the employees table;
 * ``stream-trips``, ``stream-employees`` process the files that have landed since the last run, then stop;
 * ``validate``       report which trip files the keyed load would accept;
@@ -28,7 +29,7 @@ from pyspark.sql import SparkSession
 
 
 def _questions() -> dict:
-    from faregrid.plans import trip_keys, trip_questions as tq
+    from faregrid.plans import trip_keys, trip_monitoring, trip_questions as tq, trip_reports
     return {
         "short-trip-count": tq.count_short_green_trips,
         "top-day-by-distance": tq.green_top_day_by_distance,
@@ -45,6 +46,12 @@ def _questions() -> dict:
         "zone-hour-demand": tq.yellow_zone_hour_demand,
         "key-collisions": trip_keys.yellow_key_collisions,
         "approx-distinct-keys": trip_keys.yellow_approx_distinct_keys,
+        "route-travel-times": trip_reports.yellow_route_travel_times,
+        "monthly-trip-report": trip_reports.monthly_trip_report,
+        "trip-facts": trip_reports.trip_facts,
+        "revenue-restatements": trip_monitoring.revenue_restatements,
+        "trips-under-way": trip_monitoring.trips_under_way,
+        "column-drift": trip_monitoring.column_drift,
     }
 
 
@@ -56,8 +63,10 @@ ARGUMENTS = {
     "top-pickup-zone": {"day"},
     "top-dropoff-zone": {"pickup_id", "month"},
     "dropoff-zones-reached": {"pickup_id", "start", "end"},
+    "monthly-trip-report": {"short_distance", "limit", "pickup_id"},
 }
-TYPES = {"day": str, "start": str, "end": str, "month": int, "pickup_id": int, "limit": float, "max_distance": float}
+TYPES = {"day": str, "start": str, "end": str, "month": int, "pickup_id": int, "limit": float, "max_distance": float,
+         "short_distance": float}
 
 
 def _period(text: str) -> tuple[int, int]:
@@ -113,6 +122,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--work")
     p.add_argument("--years", type=_period, default=(2019, 2024))
 
+    p = sub.add_parser("load-drifted")
+    p.add_argument("files", nargs="+")
+    p.add_argument("--color", default="yellow")
+    p.add_argument("--table", required=True)
+    p.add_argument("--location", required=True)
+    p.add_argument("--name", action="append", default=[], help="further header name of a column, e.g. vendor=VendorID; repeatable")
+
     p = sub.add_parser("load-employees")
     p.add_argument("files", nargs="+")
     p.add_argument("--table", required=True)
@@ -163,6 +179,8 @@ def main(argv: list[str] | None = None) -> int:
                                 _work_dir(spark, args.work), args.years)
         run.report.show(truncate=False)
         return 1 if run.rejected else 0
+    elif args.job == "load-drifted":
+        loads.load_drifted_files(spark, args.files, args.table, args.location, layout_for(args.color), dict(n.split("=", 1) for n in args.name))
     elif args.job == "load-employees":
         files = sorted(f for pattern in args.files for f in (glob.glob(pattern) or [pattern]))
         run = employees.upsert_employee_files(spark, files, args.table, args.location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_storage(spark: SparkSession, purpose: str) -> str:
@@ -22,3 +22,16 @@ def run_storage(spark: SparkSession, purpose: str) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="faregrid-"))
         base = context.getCheckpointDir()
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to shared storage and return it read back, for rows that are costly to scan and used twice.
+
+    The files go when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    folder = run_storage(spark, purpose)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

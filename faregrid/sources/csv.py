@@ -33,6 +33,7 @@ from faregrid.functions.parse import (
     null_missing_tokens,
     parse_timestamp_ntz,
 )
+from faregrid.sinks.storage import stage
 
 # Marker for the reader's NULL token in the strict dialects: an unquoted empty
 # field becomes NULL while a quoted "" stays an empty string.
@@ -52,22 +53,21 @@ def with_file_name(df: DataFrame, alias: str = "filename") -> DataFrame:
 def with_file_position(df: DataFrame, file_column: str = "filename", alias: str = "index") -> DataFrame:
     """Add each record's 0-based position within its file.
 
-    ``df`` must come straight from a file scan (no filter or shuffle before
-    this call).  Files are read once: ids taken at the scan order a file's
-    records, and a window per file counts them, however the scan packs files
-    into tasks.  A file's records meet in one task, as they did in the reader,
-    which cannot split a file whose quoted fields may span lines.
+    ``df`` must come straight from a scan that parses files whole (no filter or
+    shuffle before this call), so the ids taken there are consecutive within a
+    file.  The scanned rows are staged once with those ids; a record's position
+    is its distance from its file's smallest one, however the scan packs files
+    into tasks.  Nothing is sorted, and only one row per file is shuffled.
     """
-    scanned = df.select("*",
-                        F.col("_metadata.file_path").alias("__path"),
-                        F.col("_metadata.file_name").alias("__file"),
-                        F.col("_metadata.file_block_start").alias("__block"),
-                        F.monotonically_increasing_id().alias("__rid"))
-    so_far = Window.partitionBy("__path").orderBy("__block", "__rid").rowsBetween(Window.unboundedPreceding, 0)
-    out = scanned.withColumn(alias, F.count(F.lit(1)).over(so_far) - 1)
+    scanned = stage(df.select("*",
+                              F.col("_metadata.file_path").alias("__path"),
+                              F.col("_metadata.file_name").alias("__file"),
+                              F.monotonically_increasing_id().alias("__rid")), "positions")
+    firsts = scanned.groupBy("__path").agg(F.min("__rid").alias("__first"))
+    out = scanned.join(firsts, "__path").withColumn(alias, F.col("__rid") - F.col("__first"))
     if file_column and file_column not in df.columns:
         out = out.withColumn(file_column, F.col("__file"))
-    return out.drop("__path", "__file", "__block", "__rid")
+    return out.drop("__path", "__file", "__rid", "__first")
 
 
 def blank_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

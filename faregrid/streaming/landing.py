@@ -24,6 +24,7 @@ from faregrid.plans import employees as emp
 from faregrid.plans.loads import KEY_MONTH, create_keyed_table, file_status, new_keyed_rows
 from faregrid.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_HEADER, EMPLOYEE_TABLE_SCHEMA, TripLayout
 from faregrid.sinks import tables
+from faregrid.sinks.storage import stage
 from faregrid.sources.csv import CORRUPT, UNUSED_NULL_MARKER, mark_malformed, strict_typing
 
 
@@ -77,8 +78,8 @@ def start_trip_stream(spark: SparkSession, landing: str, layout: TripLayout, tab
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         session.catalog.refreshTable(table)
-        # Ids taken straight over this batch's file scan order the rows of a file.
-        batch = batch.withColumn("__rid", F.monotonically_increasing_id())
+        # Ids taken straight over this batch's file scan order the rows of a file; each file is parsed this once.
+        batch = stage(batch.withColumn("__rid", F.monotonically_increasing_id()), "trip-batch")
         # Whole files are accepted or rejected, as in the batch load; one pass
         # gives the verdicts and the key months the batch touches.
         verdicts = file_status(batch, layout).select("filename", "loadable", "months").collect()

@@ -53,6 +53,17 @@ def test_month_goes_to_a_database(spark, scratch):
     url, driver = f"jdbc:derby:memory:c{uuid.uuid4().hex[:8]};create=true", "org.apache.derby.jdbc.EmbeddedDriver"
     assert main(["load-replace", "--landing", scratch, "--table", "TRIPS", "--database", url, "--driver", driver]) == 0
     assert jdbc.read_jdbc(spark, url, "TRIPS", {"driver": driver}).count() == 2
+    ranges = jdbc.read_jdbc(spark, url, "TRIPS", {"driver": driver}, "index", connections=2)
+    assert ranges.rdd.getNumPartitions() == 2 and sorted(r[ranges.columns[0]] for r in ranges.collect()) == [0, 1]
+
+
+def test_drifted_files_and_monthly_report_from_the_command_line(spark, scratch, sf_small):
+    path = trips(scratch, 1, [ROW.format(5), ROW.format(6)])
+    table = f"drifted_{uuid.uuid4().hex[:8]}"
+    assert main(["load-drifted", path, "--table", table, "--location", f"{scratch}/table", "--name", "vendor=VendorID"]) == 0
+    assert spark.table(table).count() == 2
+    assert main(["question", "monthly-trip-report", "--tables", sf_small, "--output", f"{scratch}/report", "--short-distance", "2", "--pickup-id", "7"]) == 0
+    assert spark.read.parquet(f"{scratch}/report").columns[:3] == ["color", "pickup_month", "short_trips"]
 
 
 def test_streams_run_from_the_command_line(spark, scratch):
