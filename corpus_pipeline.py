@@ -26,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     found = language.identify(docs, model).where(F.col("lang_pred") != "und")
     kept = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_semi")
+    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["_id"]) & (F.xxhash64(docs["text"]) == kept["_key"]), "left_semi")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -99,12 +99,12 @@ def redact(docs: DataFrame, owner: str = "source", repository: str = "doc_id", m
     found = keep(secret_spans(docs, owner, repository).where(F.size("spans") > 0)
                  .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
                  .dropDuplicates(["_id", "_key"]))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"]), "left")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     text = docs["text"]
-    masked = F.aggregate("_spans", start, lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
+    masked = F.aggregate(found["_spans"], start, lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
         F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(
             done["text"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit(mask))).alias("text"),
         s["end"].alias("at"))), lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return joined.select(*[F.when(F.col("_spans").isNull(), text).otherwise(masked).alias(c) if c == "text" else docs[c]
+    return joined.select(*[F.when(found["_spans"].isNull(), text).otherwise(masked).alias(c) if c == "text" else docs[c]
                            for c in docs.columns])

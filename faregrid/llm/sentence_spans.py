@@ -99,9 +99,9 @@ def remove_repeats(docs: DataFrame, sentences: int = 3, least_chars: int = 60, m
                    .agg(F.collect_set(F.struct("place.at", "place.m")).alias("at"))
                    .select("_id", "_key", F.array_distinct(F.flatten(F.transform(
                        "at", lambda r: F.sequence(r["at"], r["at"] + r["m"] - 1)))).alias("_gone")))
-    joined = docs.join(covered, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
+    joined = docs.join(covered, docs["doc_id"].eqNullSafe(covered["_id"]) & (F.xxhash64(docs["text"]) == covered["_key"]), "left")
     text = _with(_sentences(docs["text"], most_words), lambda p: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), "_gone"), lambda i: F.get(p, i)), ""))
-    return joined.select(*[F.when(F.col("_gone").isNull(), docs[c]).otherwise(text).alias(c) if c == "text" else docs[c]
+        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), covered["_gone"]), lambda i: F.get(p, i)), ""))
+    return joined.select(*[F.when(covered["_gone"].isNull(), docs[c]).otherwise(text).alias(c) if c == "text" else docs[c]
                            for c in docs.columns if c != "removed_sentences"],
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_sentences"))
+                         F.coalesce(F.size(covered["_gone"]), F.lit(0)).alias("removed_sentences"))

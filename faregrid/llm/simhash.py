@@ -146,6 +146,7 @@ def one_of_each(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
     first = keep(_rooted(docs, words, distance).groupBy("root").agg(F.min(order).alias("o"))
                  .select(F.col("o.doc_id").alias("_id"), F.col("o.text_key").alias("_key")).distinct())
-    kept = docs.join(first, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")))
-    copies = Window.partitionBy("_id", "_key").orderBy("_key")
-    return kept.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*[docs[c] for c in docs.columns])
+    kept = docs.join(first, docs["doc_id"].cast("long").eqNullSafe(first["_id"]) & (F.xxhash64(docs["text"]) == first["_key"]))
+    copies = Window.partitionBy(first["_id"], first["_key"]).orderBy(first["_key"])
+    number = "_" * (1 + max(map(len, docs.columns)))  # longer than any name that docs has
+    return kept.withColumn(number, F.row_number().over(copies)).where(F.col(number) == 1).select(*[docs[c] for c in docs.columns])

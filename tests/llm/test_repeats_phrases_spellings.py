@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from faregrid.llm import collocations, letter_trie, suffix_passes
+import corpus_pipeline
+from faregrid.llm import collocations, letter_trie, secrets, sentence_spans, simhash, suffix_passes
 
 LAST = (1 << 63) - 1
 
@@ -121,3 +122,18 @@ def test_spelling_variants(spark, monkeypatch, subtree):
 def test_counted_words(spark):
     rows = spark.createDataFrame([("painting",)] * 3 + [("once only",), ("short",), ("short",), (None,), (None,)], "word string")
     assert [tuple(r) for r in letter_trie.count_words(rows).collect()] == [("painting", 3)]
+
+
+def test_columns_named_like_internal_ones(spark):
+    # The credential is made up for the test.
+    rng = random.Random(2)
+    passage = ". ".join(words(rng, 15) for _ in range(4)) + "."
+    texts = [f"{words(rng, 30)}. {passage}", f"{words(rng, 30)}. {passage}", "token=abcdef123", "token=abcdef123"]
+    names = ["_id", "_key", "_gone", "_spans", "_copy"]
+    docs = spark.createDataFrame([(n, t, "en", "s", len(t), *names) for n, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    plain = docs.drop(*names)
+    for operator in (secrets.redact, sentence_spans.remove_repeats, simhash.one_of_each, lambda d: corpus_pipeline.known_language(spark, d, "")):
+        found = operator(docs)
+        assert sorted(map(tuple, found.drop(*names).collect())) == sorted(map(tuple, operator(plain).collect()))
+        assert {tuple(r) for r in found.select(*names).collect()} == {tuple(names)}
