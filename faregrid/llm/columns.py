@@ -65,7 +65,7 @@ class Packing:
         raw = self._unpack.decompress(packed)
         width, size = np.frombuffer(raw, "<i8", 2)
         planes = np.frombuffer(raw, np.uint8, width * size * 8, 16).reshape(width, 8, size)
-        return np.ascontiguousarray(np.moveaxis(planes, 1, 2)).view("<i8")[..., 0], np.frombuffer(raw, np.uint8, offset=16 + width * size * 8)
+        return np.array(np.moveaxis(planes, 1, 2), order="C").view("<i8")[..., 0], np.frombuffer(raw, np.uint8, offset=16 + width * size * 8)
 
 
 def binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
