@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from faregrid.llm.storage import keep
 
+#: Quantised components beyond this count as this much, so that a component's range fits 64 bits.
+LARGEST = 2.0 ** 61
 
 def _pack(values: np.ndarray, digits: int) -> np.ndarray:
     """Bitmaps ``(component, digit, words)`` of unsigned values ``(vector, component)``."""
     rows = -(-len(values) // 64) * 64
-    padded = np.zeros((rows, values.shape[1]), np.uint32)
-    padded[:len(values)] = values
-    bits = (padded.T[:, None, :] >> np.arange(digits, dtype=np.uint32)[None, :, None]) & 1
-    return np.packbits(bits.astype(np.uint8), axis=-1, bitorder="little").view("<u8")
+    padded = np.zeros((values.shape[1], rows), np.int64)
+    padded[:, :len(values)] = values.T
+    return np.stack([np.packbits((padded >> digit & 1).astype(np.uint8), axis=-1, bitorder="little").view("<u8") for digit in range(digits)], axis=1)
 
 
 def _unpack(slices: np.ndarray, n: int) -> np.ndarray:
@@ -94,7 +95,8 @@ class Block:
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of the block's k best rows, the query's own id left out; ties to smaller ids."""
-        width = int(np.abs(query).sum()) * ((1 << self.leading.shape[1]) - 1)
+        weights = sum(map(abs, query.tolist()))
+        width = weights * ((1 << self.leading.shape[1]) - 1)
         total = [np.zeros_like(self.real) for _ in range(width.bit_length() + 1)]
         for weight, slices in zip(query.tolist(), self.leading):
             # A negative weight adds the complement, which only moves all scores by one constant.
@@ -117,9 +119,15 @@ class Block:
         least = _highest(total, among, k) - int(np.ceil(2 * error / step)) - 1
         marked = _at_least(total, among, max(0, least))
         rows = np.flatnonzero(np.unpackbits(marked.view(np.uint8), bitorder="little"))
-        scores = self.values[rows] @ query
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows][order], scores[order]
+        ids, values = self.ids[rows], self.values[rows]
+        if weights * int(np.abs(values).max(initial=0)) < 1 << 63:
+            scores = values @ query
+            order = np.lexsort((ids, -scores))[:k]
+            return ids[order], scores[order]
+        # Products that may pass 64 bits are added as whole numbers of any size.
+        scores = [min(max(s, -1 << 63), (1 << 63) - 1) for s in values.astype(object) @ query.astype(object)]
+        order = sorted(range(len(ids)), key=lambda n: (-scores[n], ids[n]))[:k]
+        return ids[order], np.array([scores[n] for n in order], np.int64)
 
 
 def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256,
@@ -127,9 +135,9 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     """Index of ``floor(scale * x)`` of every component: rows ``(block, n, components, ids, low, slices)``.
 
     Vectors that are null or hold a null or non-finite component take no part,
-    nor do rows without an id.  A block holds about ``block_rows`` vectors of one length.
+    nor do rows without an id.  Components are held within ``LARGEST``.  A block holds about ``block_rows`` vectors of one length.
     """
-    quantised = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale))
+    quantised = F.transform(F.col(vector_col), lambda x: F.floor(F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), x.cast("double") * scale))))
     sound = ~F.exists(vector_col, lambda x: x.isNull() | F.isnan(x.cast("double")) | (F.abs(x.cast("double")) == float("inf")))
     rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & sound).select(
         F.col(id_col).cast("long").alias("id"), quantised.alias("v"))
@@ -156,7 +164,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     smaller id, fewer rows if there are fewer others.  A row is never a partner
     of its own id, and rows that repeat id and vector count once.  Vectors that
     are null or hold a null or non-finite component take no part; vectors meet
-    only queries of their own length.  Every block of queries meets every block
+    only queries of their own length.  A score beyond 64 bits is given as the
+    nearest 64-bit number, and such scores tie.  Every block of queries meets every block
     of the index once, and only k rows of each meeting go on.
     """
     columns = [id_col, vector_col]
