@@ -1,6 +1,6 @@
 """Credentials in text, told apart by how many others hold the same value.
 
-A value that sits in different texts of many owners or repositories is an
+A value that many owners hold, or that sits in different texts of many repositories, is an
 example that people copy; one that few hold looks live.  Three plain kinds
 always count as secrets.  A fourth, any long token that mixes letters and digits
 outside the path of a web address, counts only when it looks live.  All steps are built-in SQL functions.
@@ -47,7 +47,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     repositories, live)`` in order of start, with code-point positions and an
     exclusive end; it is empty for a text without secrets, null or empty.
     ``owners`` and ``repositories`` count the distinct holders of the value in
-    the whole table, where copies of one text count once; ``live`` is true for at
+    the whole table, where copies of one text are one repository; ``live`` is true for at
     most ``most_owners`` owners and ``most_repositories`` repositories.  A null
     owner or repository counts as one more.  ``text_key`` is a hash of the text.
     Repeated rows stay repeated; an empty table gives no rows.
@@ -71,9 +71,10 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
              .where((F.length("m.value") >= least[F.col("m.kind")]) & (~F.col("m.kind").eqNullSafe("mixed") | mixed))
              .select("row", "text_key", "owner", "repository", F.col("m.kind").alias("kind"), order[F.col("m.kind")].alias("ord"),
                      (F.col("end") - F.col("m.length")).alias("start"), "end", F.sha2("m.value", 256).alias("value")))
-    texts = found.groupBy("value", "text_key").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
-    holders = [texts.select("value", what).distinct().groupBy("value").agg(F.count(F.lit(1)).alias(f"{what}_count"))
-               for what in ("owner", "repository")]
+    # Copies of one text are one repository, but everyone who holds one is an owner.
+    texts = found.groupBy("value", "text_key").agg(F.min("repository").alias("repository"))
+    holders = [held.select("value", what).distinct().groupBy("value").agg(F.count(F.lit(1)).alias(f"{what}_count"))
+               for what, held in (("owner", found), ("repository", texts))]
     judged = found.join(holders[0], "value").join(holders[1], "value").withColumn(
         "live", (F.col("owner_count") <= most_owners) & (F.col("repository_count") <= most_repositories))
     spans = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
