@@ -28,6 +28,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACES = re.compile(r"\s\s")
 #: Each token is one private-use character, so that a word's state is one string.
 FIRST_CHARACTER = 0xF0000
+#: Bytes of a long word that are merged at once, and those that two such windows share; tokens are far shorter.
+WINDOW, OVERLAP = 512, 128
+#: Characters of state that one statement may start from.
+STATE = 16_000_000
 
 # Replacing all places of the leftmost pair of least rank at once gives what
 # contracting the leftmost one again and again gives, unless the new token could
@@ -90,6 +94,9 @@ class Encoder:
         self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, bytes] = {}
         self.bytes = {b: character(ranks[bytes([b])]) for b in range(256)}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = np.zeros(max(self.tokens) + 1, np.int64)
+        self.sizes[list(self.tokens)] = list(map(len, self.tokens.values()))
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         self.db.execute(f"CREATE MACRO first_character() AS {FIRST_CHARACTER}")
         vocabulary = pa.table({"token": list(map(character, ranks.values())), "bytes": [t.hex() for t in ranks]})
@@ -98,17 +105,62 @@ class Encoder:
             self.db.execute(f"CREATE TABLE {name} AS FROM given")
             self.db.unregister("given")
 
-    def learn(self, words: list[str], at_once: int = 50_000) -> None:
-        """Encode words that are not known yet."""
-        for k in range(0, len(words), at_once):
-            part = words[k:k + at_once]
-            # A word that is a token itself is never split.
-            tokens = [w.decode("latin-1").translate(self.bytes) if (i := self.ranks.get(w)) is None else character(i) for w in map(str.encode, part)]
-            self.db.register("words", pa.table({"word": np.arange(len(part)), "tokens": tokens}))
+    def merge(self, words: list[str], at_once: int = 50_000) -> Iterator[tuple[np.ndarray, bytes]]:
+        """Ids and decoded bytes of words whose tokens so far are given as characters."""
+        # A word's rows each hold its state, so long words take a statement of few.
+        weights = np.cumsum([len(w) ** 2 for w in words]) // STATE + np.arange(len(words)) // at_once
+        for part in np.split(np.arange(len(words)), np.flatnonzero(np.diff(weights)) + 1):
+            self.db.register("words", pa.table({"word": part, "tokens": pa.array([words[n] for n in part], pa.string())}))
             found = self.db.sql(MERGE_SQL).to_arrow_table()
             self.db.unregister("words")
-            for word, tokens, decoded in zip(part, found["tokens"].to_pylist(), found["decoded"].to_pylist()):
-                self.pieces[word] = (np.frombuffer(tokens.encode("utf-32-le"), "<u4") - FIRST_CHARACTER).astype("<u4").tobytes(), decoded
+            for tokens, decoded in zip(found["tokens"].to_pylist(), found["decoded"].to_pylist()):
+                yield (np.frombuffer(tokens.encode("utf-32-le"), "<u4") - FIRST_CHARACTER).astype("<u4"), decoded
+
+    def merge_long(self, word: str) -> tuple[np.ndarray, bytes]:
+        """As ``merge`` for one word of any length, by windows that overlap.
+
+        Ids are a word's own if every two neighbours among them also follow each
+        other in the ids of some part of it.  So two windows join at a token that
+        both have at one place.  Where they have none, as in a repeated letter,
+        the later window starts at a token of the one before instead.
+        """
+        step, known = WINDOW - OVERLAP, {}
+
+        def window(start: int) -> tuple[np.ndarray, np.ndarray]:
+            part = word[start:start + WINDOW]
+            if part not in known:
+                known[part] = next(self.merge([part]))[0]
+            ids = known[part]
+            return ids, start + np.cumsum(self.sizes[ids]) - self.sizes[ids]
+
+        parts = list({word[n:n + WINDOW] for n in range(0, len(word), step)})
+        known.update(zip(parts, [ids for ids, _ in self.merge(parts)]))
+        (ids, places), end, done = window(0), WINDOW, []
+        while end < len(word):
+            for start in ((end - OVERLAP) // step * step, int(places[np.searchsorted(places, end - OVERLAP)])):
+                more, further = window(start)
+                _, here, there = np.intersect1d(places, further, assume_unique=True, return_indices=True)
+                same = np.flatnonzero(ids[here] == more[there])
+                if len(same):
+                    break
+            else:
+                return next(self.merge([word]))
+            done.append(ids[:here[same[0]]])
+            ids, places, end = more[there[same[0]]:], further[there[same[0]]:], start + WINDOW
+        ids = np.concatenate([*done, ids])
+        return ids, b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that are not known yet."""
+        # A word that is a token itself is never split.
+        tokens = [w.decode("latin-1").translate(self.bytes) if (i := self.ranks.get(w)) is None else character(i) for w in map(str.encode, words)]
+        short = [n for n, t in enumerate(tokens) if len(t) <= WINDOW]
+        for n, (ids, decoded) in zip(short, self.merge([tokens[n] for n in short])):
+            self.pieces[words[n]] = ids.tobytes(), decoded
+        for word, t in zip(words, tokens):
+            if len(t) > WINDOW:
+                ids, decoded = self.merge_long(t)
+                self.pieces[word] = ids.tobytes(), decoded
 
     def chunks(self, text: str) -> list[str]:
         """The text cut before single spaces, where a word always begins; whole if other white space stands together."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import math
 import random
 import re
 import zlib
@@ -99,6 +100,16 @@ def test_widely_copied_values_and_addresses(spark):
     assert hidden == texts[:25] + ["a [secret]", "b [secret]", address, f"{address}?key=[secret]"]
 
 
+def test_owners_of_a_value_in_one_copied_text(spark):
+    # Every credential here is made up for the test.
+    example, own = "Gg6" * 10, "Hh7" * 10
+    texts = [f"copy {example}"] * 50 + [f"own {own}"] * 2
+    sources = [f"s{n}" for n in range(50)] + ["a", "b"]
+    found = {r["doc_id"]: r["spans"] for r in secrets.secret_spans(frame(spark, texts, sources=sources)).collect()}
+    assert all(found[n] == [] for n in range(50))
+    assert [(s["owners"], s["repositories"], s["live"]) for n in (50, 51) for s in found[n]] == [(2, 1, True)] * 2
+
+
 def test_repeated_passages(spark, odd_texts):
     rng = random.Random(5)
     passage = ". ".join(words(rng, 15) for _ in range(4)) + "."
@@ -182,6 +193,20 @@ def test_top_k_is_exact(spark):
     assert bit_slices.top_k(table.where("vec_id < 3"), asked.where("vec_id = 0")).count() == 2
 
 
+def test_top_k_of_large_components(spark):
+    rng = random.Random(15)
+    rows = [(n, [rng.choice([-1, 1]) * rng.random() * rng.choice([10, 1e6, 5e6]) for _ in range(5)]) for n in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {n: [math.floor(256 * x) for x in v] for n, v in rows}
+    scores = {q: sorted(((-sum(a * b for a, b in zip(whole[q], v)), n) for n, v in whole.items() if n != q))[:5] for q in (0, 1, 2)}
+    found = bit_slices.top_k(table, table.where("vec_id < 3")).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"], r["score"]) for r in found] == [(q, n, min(-s, 2 ** 63 - 1)) for q in scores for s, n in scores[q]]
+    # Scores beyond 64 bits are held at the largest number and tie.
+    huge = spark.createDataFrame([(0, [1e300, 1.0]), (1, [1e300, 0.0]), (2, [1e18, 5.0]), (3, [-1e300, 0.0])], "vec_id long, embedding array<double>")
+    found = bit_slices.top_k(huge, huge.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(1, 2 ** 63 - 1), (2, 2 ** 63 - 1), (3, -2 ** 63)]
+
+
 def test_byte_pairs_equal_tiktoken(spark, odd_texts):
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     encoding = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=byte_pairs.read_ranks(ranks), special_tokens={})
@@ -189,10 +214,22 @@ def test_byte_pairs_equal_tiktoken(spark, odd_texts):
     for r in byte_pairs.encode(frame(spark, texts), ranks).collect():
         text = texts[r["doc_id"]] or ""
         assert np.frombuffer(r["ids"], "<u4").tolist() == encoding.encode_ordinary(text) and r["decoded"].decode() == text
+    assert byte_pairs.encode(frame(spark, texts).limit(0), ranks).count() == 0
     digests = byte_pairs.encode_digests(frame(spark, ["ab"]), ranks).first()
     assert digests["decoded_sha256"] == hashlib.sha256(b"ab").hexdigest()
 
 
+def test_byte_pairs_of_very_long_words():
+    ranks = byte_pairs.read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(14)
+    encoder = byte_pairs.Encoder(ranks, byte_pairs.merge_table(ranks))
+    texts = ["".join(rng.choices("ACGT", k=1_000_000)), "a" * 100_001, "=" * 5000, "\n" * 3001, "ab" * 3000 + "a" * 3000,
+             "".join(rng.choices("etaoinshrdlu", k=30_000)), "".join(rng.choices("日本語文字é", k=5000)), "x" * 512, "x" * 513]
+    for text, (ids, decoded) in zip(texts, encoder(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text) and decoded.decode() == text
+
+
 def test_languages_of_held_out_and_mixed_text(spark):
     rng = random.Random(6)
     make = {"en": lambda n: words(rng, n, "thewin"), "fr": lambda n: words(rng, n, "éèauxl"), "de": lambda n: words(rng, n, "schßüz")}
@@ -295,6 +332,17 @@ def test_pipeline_on_odd_rows(spark, tmp_path, odd_texts):
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
 
 
+def test_pipeline_fills_in_missing_languages(spark, tmp_path):
+    import corpus_pipeline
+    rng = random.Random(16)
+    make = {"en": "thewin", "fr": "éèauxl"}
+    langs = [rng.choice(["en", "fr"]) for _ in range(120)]
+    docs = frame(spark, [words(rng, 60, make[lang]) for lang in langs], langs)
+    some = docs.withColumn("lang", F.when(F.col("doc_id") % 5 > 0, F.col("lang")))
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, some, str(tmp_path)).collect()}
+    assert kept == dict(enumerate(langs))
+
+
 def test_pipeline_keeps_unlabelled_texts(spark, tmp_path, odd_texts):
     import corpus_pipeline
     docs = frame(spark, odd_texts).withColumn("lang", F.lit(None).cast("string"))
