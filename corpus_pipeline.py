@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.llm import language, packing, queries, secrets, sentence_spans, simhash
-from faregrid.llm.storage import shared_folder
+from faregrid.llm.storage import keep, shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that have a language; those without a letter go.
+    """Keep documents that have a language, and give those without a ``lang`` the predicted one.
 
-    Without a labelled document to learn from, every text with a letter stays.
+    Texts without a letter go.  Without a labelled document to learn from, all
+    others stay as they are.
     """
     model = language.learn(docs.where(~queries.held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
-    found = language.identify(docs, model).where(F.col("lang_pred") != "und")
-    kept = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["_id"]) & (F.xxhash64(docs["text"]) == kept["_key"]), "left_semi")
+    found = keep(language.identify(docs, model).where(F.col("lang_pred") != "und")
+                 .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.min("lang_pred").alias("_lang")))
+    joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"]))
+    return joined.select(*[F.coalesce(docs[c], found["_lang"]).alias(c) if c == "lang" else docs[c] for c in docs.columns])
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
