@@ -24,7 +24,7 @@ from faregrid.llm.storage import keep
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 STOP = np.isin(np.arange(256), list(b".!?"))
 #: Words hashed at once, bytes of text in a slice, bytes of text whose runs one group compares.
-BLOCK, SLICE, GROUP = 1 << 16, 12 << 20, 48 << 20
+BLOCK, SLICE, GROUP = 1 << 16, 4 << 20, 24 << 20
 FACTOR = 0x9E3779B97F4A7C15
 
 RUNS = "bucket long, known boolean, packed binary"
@@ -81,7 +81,7 @@ class Sentences:
             last[(least[whole] & place).astype(np.int64)] = True
         self.first = np.flatnonzero(np.roll(last, 1))
         self.text = text[self.first]
-        letters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int64))
+        letters = np.append(np.int32(0), np.cumsum((data & 0xC0) != 0x80, dtype=np.int32))
         self.chars = np.append(0, np.cumsum(letters[ends] - letters[starts] + 1))[np.append(self.first, n)]
 
     def runs(self, sentences: int, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
