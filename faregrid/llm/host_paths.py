@@ -3,14 +3,18 @@
 Pages of one host mostly share a template.  Every page names the container
 that holds most of its running text, as a path of tags and classes without
 numbers; the pages of a host vote, and each page is read again through the
-winning path, widened to the title, lead and other parts around it.  A page that has no such container keeps its own best one.
+winning path.  Names such as ``share`` or ``header`` guide the vote, but within
+the winning container only parts that are plainly something else are left out.
+A page that lacks the winning container keeps its own best one.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -28,6 +32,10 @@ AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 AROUND_WORDS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|side-?bar|widgets?|"
     r"cookies?|consent|notices?|popup|modal|newsletter|subscri\w*|share|sharing|social|related|recommend\w*|comments?|disqus|replies|respond|pagination|pager|login|signup)(?![a-z])")
+#: Whole class names and ids of parts that are left out even within the main text.
+WITHIN = re.compile(
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|nav|menu|breadcrumbs?|side-?bar|cookies?|newsletter|subscri\w*|share|sharing|social|related|recommend\w*|"
+    r"comments?|disqus|replies|respond|pagination|pager|login|signup)(?:[-_]?(?:area|bar|block|box|buttons?|container|form|links?|list|posts?|section|slot|stories|thread|unit|wrapper))*")
 #: Words among them for texts that stand beside the main text, however long they are.
 BESIDE = re.compile(r"cookie|consent|notice|comment|disqus|repl|respond|footer|aside|dialog|contentinfo")
 #: Elements that a head can hold; any other ends it.
@@ -47,45 +55,76 @@ def running(text: str, linked: int) -> int:
     return max(0, len(text) - 2 * linked)
 
 
+@dataclass(slots=True)
+class Part:
+    """A container, or an element that seems to stand around the main text."""
+
+    parent: int
+    tag: str
+    path: str  # digest of the tags and classes down to here, of one length however deep the part lies
+    container: bool
+    name: str | None = None  # why it seems to stand around the main text
+    within: bool = False  # whether that also holds within the main text
+
+
 class Page(HTMLParser):
-    """The blocks of one page, each with the containers around it: ``(text, linked characters, containers)``."""
+    """The blocks of one page, ``(text, linked characters, part, whether a main heading)``, and the tree of its parts.
+
+    Work grows with the page's length, however deep its elements are nested.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = []  # tag, path, number of the element
+        self.parts = [Part(-1, "", "", False)]
+        self.open: list[tuple[str, int]] = []  # tag and innermost part
+        self.frame: list[int] = []  # depths of open blocks and of elements around them
+        self.tags: Counter = Counter()  # open elements by tag
         self.hidden = 0  # depth at which a part without text of the page began, plus one
-        self.asides: list[tuple[int, int, str]] = []  # depth, number and name of open parts that seem to stand around the main text
-        self.marks: list[tuple[tuple[int, str], ...]] = []  # those parts around each block
-        self.blocks: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
-        self.parts: list[str] = []
-        self.links = self.linked = self.number = 0
+        self.blocks: list[tuple[str, int, int, bool]] = []
+        self.pieces: list[str] = []
+        self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
-        self.leave_out()
-
-    def leave_out(self) -> None:
-        """Drop the blocks of parts around the main text.
-
-        A part that holds most of the page's running text is no such part, nor
-        are parts of one name that do so together, as where every piece of a
-        page is a widget.
-        """
-        sizes = [running(text, linked) for text, linked, _ in self.blocks]
-        for key in (0, 1):  # single parts, then all of one name
-            held: Counter = Counter()
-            for size, marks in zip(sizes, self.marks):
-                held.update({k: size for k in {(m[key], m[1]) for m in marks}})
-            main = {k for k, size in held.items() if size > sum(sizes) * (0.95 if BESIDE.search(k[1]) else 0.5)}
-            self.marks = [tuple(m for m in marks if (m[key], m[1]) not in main) for marks in self.marks]
-        self.blocks = [block for block, marks in zip(self.blocks, self.marks) if not marks]
+        self.sizes = [running(text, linked) for text, linked, _, _ in self.blocks]
+        self.settle_names()
+        beside = self.down(False, lambda part, above: above or part.name is not None)
+        self.shown = [not beside[block[2]] for block in self.blocks]
+
+    def down(self, top, step) -> list:
+        """A value for each part from the one of the part around it."""
+        values = [top]
+        for part in self.parts[1:]:
+            values.append(step(part, values[part.parent]))
+        return values
+
+    def settle_names(self) -> None:
+        """Clear the names of parts that hold most of the page's running text, alone or with others of the same name."""
+        total = sum(self.sizes)
+
+        def most(name: str) -> float:
+            return total * (0.95 if BESIDE.search(name) else 0.5)
+
+        held = [0] * len(self.parts)
+        for size, block in zip(self.sizes, self.blocks):
+            held[block[2]] += size
+        for n in range(len(self.parts) - 1, 0, -1):
+            part = self.parts[n]
+            held[part.parent] += held[n]
+            if part.name and held[n] > most(part.name):
+                part.name, part.within = None, False
+        names = self.down(frozenset(), lambda part, above: above if part.name is None or part.name in above else above | {part.name})
+        together: Counter = Counter()
+        for size, block in zip(self.sizes, self.blocks):
+            together.update(dict.fromkeys(names[block[2]], size))
+        for part in self.parts:
+            if part.name and together[part.name] > most(part.name):
+                part.name, part.within = None, False
 
     def end_block(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
-            around = tuple((path, number) for tag, path, number in self.open if tag in CONTAINERS)
-            self.blocks.append((text, min(self.linked, len(text)), around))
-            self.marks.append(tuple((number, name) for _, number, name in self.asides))
-        self.parts, self.linked = [], 0
+        if self.pieces and (text := " ".join("".join(self.pieces).split())):
+            self.blocks.append((text, min(self.linked, len(text)), self.open[-1][1] if self.open else 0, self.tags["h1"] > 0))
+        self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
@@ -94,26 +133,32 @@ class Page(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        if tag in BLOCKS or tag in CONTAINERS or tag in AROUND or tag in SILENT:
+        framing = tag in BLOCKS or tag in CONTAINERS or tag in AROUND or tag in SILENT
+        if framing:
             self.end_block()
             for group in SIBLINGS:
                 if tag in group or group is SIBLINGS[0] and tag in CONTAINERS | AROUND:
                     self.end_sibling(group)
+            self.frame.append(len(self.open))
         given = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
         names = f"{given.get('class', '')} {given.get('id', '')}"
-        name = tag + "".join(f".{c}" for c in sorted(set(re.sub(r"\d+", "#", given.get("class", "")).split())))
-        self.number += 1
-        self.open.append((tag, f"{self.open[-1][1]}>{name}" if self.open else name, self.number))
-        if not self.hidden and tag in SILENT:
-            self.hidden = len(self.open)
         word = tag not in ("html", "body", "main", "article") and AROUND_WORDS.search(names)
         role = given.get("role") in ("navigation", "banner", "contentinfo", "complementary", "search")
-        if word or role or tag in AROUND:
-            self.asides.append((len(self.open), self.number, word[0].strip(" -_") if word else given["role"] if role else tag))
-        self.links += tag == "a"
+        inner = self.open[-1][1] if self.open else 0
+        if tag in CONTAINERS or word or role or tag in AROUND:
+            step = tag + "".join(f".{c}" for c in sorted(set(re.sub(r"\d+", "#", given.get("class", "")).split())))
+            path = blake2b(f"{self.parts[inner].path}>{step}".encode("utf-8", "replace"), digest_size=12).hexdigest()
+            name = word[0].strip(" -_") if word else given["role"] if role else tag if tag in AROUND else None
+            within = tag in AROUND - {"header"} or role or bool(word) and any(WITHIN.fullmatch(w) for w in names.split())
+            self.parts.append(Part(inner, tag, path, tag in CONTAINERS, name, within))
+            inner = len(self.parts) - 1
+        self.open.append((tag, inner))
+        self.tags[tag] += 1
+        if not self.hidden and tag in SILENT:
+            self.hidden = len(self.open)
 
     def end_sibling(self, group: set[str]) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
+        for depth in reversed(self.frame):
             if self.open[depth][0] in group:
                 return self.end(depth)
             if self.open[depth][0] in CONTAINERS or self.open[depth][0] in AROUND:
@@ -122,60 +167,77 @@ class Page(HTMLParser):
 
     def end(self, depth: int) -> None:
         """Close the element at this depth and all within."""
-        self.links -= sum(tag == "a" for tag, _, _ in self.open[depth:])
+        self.tags.subtract(tag for tag, _ in self.open[depth:])
         del self.open[depth:]
         if self.hidden > depth:
             self.hidden = 0
-        while self.asides and self.asides[-1][0] > depth:
-            self.asides.pop()
+        while self.frame and self.frame[-1] >= depth:
+            self.frame.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        depth = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
-        if depth is not None:
-            if any(t in BLOCKS or t in CONTAINERS or t in AROUND or t in SILENT for t, _, _ in self.open[depth:]):
+        if self.tags[tag] > 0:
+            depth = next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag)
+            if self.frame and self.frame[-1] >= depth:
                 self.end_block()
             self.end(depth)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.parts.append(data)
-            if self.links:
+            self.pieces.append(data)
+            if self.tags["a"] > 0:
                 self.linked += len(data)
 
 
 def best_path(page: Page) -> str | None:
-    """Path of the container with most running text: full weight for its own blocks, less for deeper ones."""
-    scores: dict[int, float] = defaultdict(float)
-    paths: dict[int, str] = {}
-    for text, linked, around in page.blocks:
-        for depth, (path, number) in enumerate(reversed(around), 1):
-            scores[number] += (len(text) - 2 * linked) / depth
-            paths[number] = path
-    best = max(scores, key=lambda n: (scores[n], n), default=None)
-    return paths[best] if best is not None else None
-
-
-def widest(page: Page, path: str) -> str:
-    """The outermost container around ``path`` that adds running text, such as a title or lead, rather than lists of links."""
-    around = next((around for _, _, around in page.blocks if any(p == path for p, _ in around)), ())
-    paths = [p for p, _ in around]
-    for outer in reversed(paths[:paths.index(path)] if path in paths else []):
-        added = sum(len(text) - 2 * linked for text, linked, within in page.blocks
-                    if any(p == outer for p, _ in within) and all(p != path for p, _ in within))
-        if added > 0:
-            path = outer
-    return path
+    """Path of the container that holds the page's main text.
+
+    A container's own blocks count in full, those of each level below by half
+    of the level above.  The best one gives way to the article that it lies in, or to a
+    container around it that has at least a quarter more running text.
+    """
+    scores, held = [0.0] * len(page.parts), [0] * len(page.parts)
+    for (text, linked, n, _), size, shown in zip(page.blocks, page.sizes, page.shown):
+        if shown:
+            scores[n] += len(text) - 2 * linked
+            held[n] += size
+    for n in range(len(page.parts) - 1, 0, -1):
+        part = page.parts[n]
+        scores[part.parent] += scores[n] / 2 if part.container else scores[n]
+        held[part.parent] += held[n]
+    filled = {n for (_, _, n, _), shown in zip(page.blocks, page.shown) if shown}
+    for n in range(len(page.parts) - 1, 0, -1):
+        if n in filled:
+            filled.add(page.parts[n].parent)
+    best = max((n for n in filled if page.parts[n].container), key=lambda n: (scores[n], n), default=None)
+    if best is None:
+        return None
+    outer = best
+    while outer > 0:
+        if page.parts[outer].tag == "article":
+            return page.parts[outer].path
+        if page.parts[outer].container and 4 * (held[outer] - held[best]) >= held[best] > 0:
+            best = outer
+        outer = page.parts[outer].parent
+    return page.parts[best].path
+
+
+def blocks_within(page: Page, path: str) -> list[str]:
+    """Blocks of the containers with this path, after a main heading before them and what stands between."""
+    inside = page.down(False, lambda part, above: part.path == path or above and not part.within)
+    kept = [n for n, block in enumerate(page.blocks) if inside[block[2]]]
+    if kept and not any(page.blocks[n][3] for n in kept):
+        heading = next((n for n in range(kept[0] - 1, -1, -1) if page.blocks[n][3] and page.shown[n]), kept[0])
+        kept = [n for n in range(heading, kept[0]) if page.shown[n] and page.sizes[n]] + kept
+    return [page.blocks[n][0] for n in kept]
 
 
 def main_text(html: str | None, path: str | None = None) -> str:
-    """The page's blocks in the widest container around ``path``, or around its own best one, with an empty line between."""
+    """The page's blocks in the container at ``path``, or in its own best one, with an empty line between."""
     page = Page(html or "")
-    for chosen in (path, best_path(page)):
-        whole = widest(page, chosen) if chosen else None
-        blocks = [text for text, _, around in page.blocks if any(p == whole for p, _ in around)]
-        if blocks:
-            return "\n\n".join(blocks)
-    return "\n\n".join(text for text, _, _ in page.blocks)
+    blocks = blocks_within(page, path) if path else []
+    if not blocks and (own := best_path(page)):
+        blocks = blocks_within(page, own)
+    return "\n\n".join(blocks or [block[0] for block, shown in zip(page.blocks, page.shown) if shown])
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -184,7 +246,7 @@ def extract(pages: DataFrame) -> DataFrame:
     Needs columns ``page_id``, ``url`` and ``html``; others are ignored.  Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments are left out.  Pages without a host vote together; equal
-    votes go to the path that is first in the alphabet.  A null or empty page
+    votes go to the path whose digest is first in the alphabet.  A null or empty page
     has an empty text.  Repeated rows stay repeated; an empty table gives no rows.
     """
     rows = pages.select("page_id", "url", "html", F.lower(F.regexp_extract(

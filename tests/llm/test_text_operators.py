@@ -287,6 +287,45 @@ def test_main_text_with_title_and_lead_outside():
     assert host_paths.main_text(page) == "\n\n".join(["Title", "The lead."] + ["Some more words."] * 9)
 
 
+STORY = "<p>" + "The story goes on for a while. " * 12 + "</p>"
+TOLD = " ".join(["The story goes on for a while."] * 12)
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<body><div class=box><p>Our new phone is out now.</div><div class=post><h1>T</h1>{STORY}</div>", ["T", TOLD]),
+    (f"<body><div class=post><h1>T</h1>{STORY}</div><div class=bottom>Copyright by the site, all rights reserved.</div>", ["T", TOLD]),
+    (f"<body><article><header><h1>T</h1></header>{STORY}</article>", ["T", TOLD]),
+    (f"<body><article>{STORY}<section class=related-work><p>Others did it before.</section><div class=related-posts><p>More</div></article>", [TOLD, "Others did it before."]),
+    (f"<body><article>{STORY}<p class=share-price>It rose.</p><div class=share>Send</div></article>", [TOLD, "It rose."]),
+])
+def test_names_of_parts_decide_only_outside_the_main_text(page, expected):
+    assert host_paths.main_text(page) == "\n\n".join(expected)
+
+
+def test_pages_of_a_host_decide_together(spark):
+    """A made-up page whose story is shorter than the talk beside it is read as the host's other pages are."""
+    page = "<body><div class=story>{}</div><div class=talk>{}</div>"
+    odd = page.format("<p>A short story.", STORY)
+    rows = [(n, "http://a.example/x", page.format(STORY, "<p>Talk.")) for n in range(4)] + [(4, "http://a.example/y", odd), (5, "http://b.example", odd)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in host_paths.extract(frame.union(frame.where("page_id = 4"))).collect()}
+    assert found == dict.fromkeys(range(4), TOLD) | {4: "A short story.", 5: TOLD}
+    assert host_paths.extract(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<b>x", "<div>x", "<div class=ad>x", "<b></i><p>x"])
+def test_time_grows_with_the_page_however_deep_it_is(piece):
+    from time import process_time
+
+    def seconds(n):
+        start = process_time()
+        host_paths.main_text(piece * n)
+        return process_time() - start
+
+    seconds(100)
+    assert seconds(30_000) < 30 * max(seconds(3_000), 0.02)
+
+
 def test_spot_signatures(spark, odd_texts):
     rng = random.Random(8)
     base = " the ".join(words(rng, 3, "bcdfg") for _ in range(60))
