@@ -56,7 +56,8 @@ def _bucket(phrases: pa.Array, buckets: int) -> np.ndarray:
     if not len(data):
         return np.zeros(len(phrases), np.int64)
     place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    sums = np.concatenate([[0], np.cumsum(_WEIGHTS[data] * (2 * place + 1).astype(np.uint64), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)  # whole numbers throughout: equal phrases must get equal sums
+    np.cumsum(_WEIGHTS[data] * (2 * place + 1).astype(np.uint64), out=sums[1:])
     h = (sums[offsets[1:]] - sums[offsets[:-1]]) * np.uint64(0x9E3779B97F4A7C15)
     return (h >> np.uint64(32)).astype(np.int64) * buckets >> 32
 

@@ -88,6 +88,14 @@ def test_collocations(spark, top, shards):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_collocations_counted_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "GROUP", 500)
+    rng = random.Random(5)
+    rows = [(rng.choice(["en", "fr"]), " ".join(rng.choices("abcdefgh", k=60))) for _ in range(200)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(7)
+    assert sorted(tuple(r) for r in collocations.collocations(docs).collect()) == plain_collocations(rows, 2000)
+
+
 def one_apart(a, b):
     a, b = sorted((a, b), key=len)
     if len(a) == len(b):
