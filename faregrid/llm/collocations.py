@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,88 +22,127 @@ from faregrid.llm.columns import Packing, binary, bytes_of, cut, slices
 from faregrid.llm.storage import keep
 
 #: Text counted at once, and text whose phrases share one bucket, in bytes.
-SLICE, GROUP = 4 << 20, 8 << 20
+SLICE, GROUP = 4 << 20, 3 << 20
 #: Words of a very long text whose phrases are counted at once.
-WORDS = 1 << 21
+WORDS = 1 << 20
 
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
 _KIND = np.zeros(256, np.uint8)  # 0: part of a word, 1: between words, 2: ends a piece
 _KIND[list(BLANKS)], _KIND[list(BREAKS)] = 1, 2
+_PLAIN = np.arange(256, dtype=np.uint8)  # A to Z in lower case, a space for all that is not part of a word
+_PLAIN[ord("A"):ord("Z") + 1] += 32
+_PLAIN[_KIND > 0] = 32
 _WEIGHTS = np.random.default_rng(1).integers(1, 1 << 62, 256, dtype=np.uint64)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _phrases(data: np.ndarray, longest: int) -> Iterator[pa.Array]:
-    """All phrases of one word, then of two, up to ``longest``, with one space between words."""
-    kind = _KIND[data]
-    word = kind == 0
-    begins, ends = word & ~np.insert(word[:-1], 0, False), ~word & np.insert(word[:-1], 0, False)
-    held = word | ends
-    places = np.cumsum(held) - 1
-    text = np.where(word, _LOWER[data], 32)[held]
-    starts, stops = places[begins], places[ends]
-    piece = np.cumsum(kind == 2)[begins]
-    for n in range(longest):
-        last = len(starts) - n
-        for a in range(0, last, WORDS):
-            b = min(a + WORDS, last)
-            whole = piece[a:b] == piece[a + n:b + n]
-            yield cut(text, starts[a:b][whole], (stops[a + n:b + n] - starts[a:b])[whole])
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A number for each word that depends on its bytes alone."""
+    data, offsets = bytes_of(words)
+    place = np.arange(len(data), dtype=np.uint64) - np.repeat(offsets[:-1], np.diff(offsets)).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_WEIGHTS[data] * (2 * place + 1), out=sums[1:])
+    return (sums[offsets[1:]] - sums[offsets[:-1]]) * _MIX
+
+
+def _codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal keys as equal numbers from 0, and the key of each number."""
+    coded = pa.array(keys).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_numpy()
 
 
-def _bucket(phrases: pa.Array, buckets: int) -> np.ndarray:
-    data, offsets = bytes_of(phrases)
-    if not len(data):
-        return np.zeros(len(phrases), np.int64)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    sums = np.zeros(len(data) + 1, np.uint64)  # whole numbers throughout: equal phrases must get equal sums
-    np.cumsum(_WEIGHTS[data] * (2 * place + 1).astype(np.uint64), out=sums[1:])
-    h = (sums[offsets[1:]] - sums[offsets[:-1]]) * np.uint64(0x9E3779B97F4A7C15)
-    return (h >> np.uint64(32)).astype(np.int64) * buckets >> 32
+def _phrases(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, piece: np.ndarray, lang: np.ndarray,
+             longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(start, size, count, lang, hash)`` of the distinct phrases of one word, then of two, up to ``longest``.
+
+    Phrases are told apart by the numbers of their words, so that only distinct ones are ever spelt out.
+    """
+    coded = cut(text, starts, sizes).dictionary_encode()
+    word, known = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+    hashes = _hashes(coded.dictionary)[word]
+    at = np.arange(min(len(word), WORDS))
+    keys, mixed = lang[at] * known + word[at], hashes[at]
+    for n in range(longest):
+        if n:
+            whole = at < len(word) - n
+            whole[whole] = piece[at[whole]] == piece[at[whole] + n]
+            at = at[whole]
+            keys, mixed = codes[whole] * np.int64(known) + word[at + n], (mixed[whole] ^ (mixed[whole] >> np.uint64(29))) * _MIX + hashes[at + n]
+        codes, distinct = _codes(keys)
+        some = np.zeros(len(distinct), np.int64)
+        some[codes] = np.arange(len(codes))
+        first = at[some]
+        yield starts[first], starts[first + n] + sizes[first + n] - starts[first], np.bincount(codes, minlength=len(distinct)), lang[first], mixed[some]
 
 
 def _count(batches: Iterator[pa.RecordBatch], longest: int, buckets: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Counted phrases of every slice, packed by language and bucket; the empty phrase counts all words."""
-    shard, packing = TaskContext.get().partitionId() % shards, Packing()
+    """Counted phrases of every slice, packed by bucket; a language's empty phrase counts all its words."""
+    shard, packing = TaskContext.get().partitionId() % shards, Packing(level=1)
     for batch in batches:
         for some in slices(batch, SLICE):
-            langs = some["lang"].to_numpy(zero_copy_only=False)
-            for lang in set(langs):
-                data, _ = bytes_of(some["text"].filter(pa.array(langs == lang)))
-                words = np.count_nonzero(np.diff(np.append(0, _KIND[data] == 0).astype(np.int8)) > 0)
-                counted = [c.value_counts() for c in _phrases(data, longest)]
-                if not counted:
-                    continue
-                phrases = pa.concat_arrays([pa.array([b""]), *[c.field(0) for c in counted]])
-                counts = np.concatenate([[words], *[c.field(1).to_numpy() for c in counted]])
-                bucket = _bucket(phrases, buckets)
-                order = np.argsort(bucket, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                    packed = packing.pack([counts[part]], phrases.take(pa.array(part)))
-                    yield pa.record_batch({"lang": pa.array([lang]), "bucket": pa.array([int(bucket[part[0]])], pa.int64()),
-                                           "shard": pa.array([shard], pa.int32()), "packed": pa.array([packed], pa.binary())})
+            data, offsets = bytes_of(some["text"])
+            langs = some["lang"].dictionary_encode()
+            kind = _KIND[data]
+            held = kind == 0
+            edges = np.flatnonzero(np.diff(held, prepend=False))  # every text ends outside a word
+            begins, ends = edges[::2], edges[1::2]
+            if not len(begins):
+                continue
+            held[ends] = True
+            text, sizes = _PLAIN[data[held]], ends - begins
+            text[np.cumsum(sizes + 1) - 1] = 32
+            starts = np.cumsum(sizes + 1) - sizes - 1
+            piece = np.cumsum(kind == 2, dtype=np.int32)[begins]
+            lang = langs.indices.to_numpy().astype(np.int64)[np.searchsorted(offsets[1:], begins, "right")]
+            del kind, held, edges, ends, begins
+            for a in range(0, len(starts), WORDS):
+                part = slice(a, a + WORDS + longest - 1)
+                yield _packed(text, _phrases(text, starts[part], sizes[part], piece[part], lang[part], longest),
+                              np.bincount(lang[a:a + WORDS]), langs.dictionary, buckets, shard, packing)
+
+
+def _packed(text: np.ndarray, phrases: Iterator[tuple[np.ndarray, ...]], words: np.ndarray, names: pa.Array, buckets: int,
+            shard: int, packing: Packing) -> pa.RecordBatch:
+    """One row for each bucket that has phrases, with the languages that they are in."""
+    none = np.zeros(len(words), np.int64)
+    starts, sizes, counts, lang, mixed = (np.concatenate(c) for c in zip(
+        (none, none, words, np.arange(len(words)), none.astype(np.uint64)), *phrases))
+    bucket = ((mixed * _MIX >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        used = np.flatnonzero(np.bincount(lang[part]))
+        packed = packing.pack([counts[part], np.searchsorted(used, lang[part])], cut(text, starts[part], sizes[part]))
+        rows.append((int(bucket[part[0]]), names.take(pa.array(used)).to_pylist(), packed))
+    numbers, langs, packed = zip(*rows)
+    return pa.record_batch({"bucket": pa.array(numbers, pa.int64()), "shard": pa.array([shard] * len(rows), pa.int32()),
+                            "langs": pa.array(langs, pa.list_(pa.string())), "packed": pa.array(packed, pa.binary())})
 
 
 def _frequent(table: pa.Table, support: int, shards: int) -> pa.Table:
     """Exact counts of one bucket's phrases that some shard finds frequent, where they reach ``support``."""
     packing = Packing()
+    table = table.sort_by("shard")
     numbers, texts = zip(*[packing.unpack(packed.as_buffer()) for packed in table["packed"]])
-    shard = np.repeat(table["shard"].to_numpy(), [n.shape[1] for n in numbers])
-    counts, sizes = np.concatenate(numbers, axis=1)
-    phrases = binary(np.concatenate(texts), sizes).dictionary_encode()
-    codes = phrases.indices.to_numpy()
-    size, candidate = len(phrases.dictionary), np.zeros(len(phrases.dictionary), bool)
-    for s in np.unique(shard):
-        local = np.zeros(size, np.int64)
-        np.add.at(local, codes[shard == s], counts[shard == s])
+    ends = np.cumsum([n.shape[1] for n in numbers])
+    names = table["langs"].combine_chunks().flatten().dictionary_encode()
+    own = np.split(names.indices.to_numpy().astype(np.int64), np.cumsum(pc.list_value_length(table["langs"]).to_numpy())[:-1])
+    lang = np.concatenate([of[n[1]] for of, n in zip(own, numbers)])
+    counts = np.concatenate([n[0] for n in numbers])
+    phrases = binary(np.concatenate(texts), np.concatenate([n[2] for n in numbers]))
+    del numbers, texts
+    phrases = phrases.dictionary_encode()
+    codes, keys = _codes(phrases.indices.to_numpy() * np.int64(len(names.dictionary)) + lang)
+    total, candidate = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    firsts = np.flatnonzero(np.diff(table["shard"].to_numpy(), prepend=-1))  # first row of each shard
+    for a, b in zip(np.append(0, ends)[firsts], [*np.append(0, ends)[firsts[1:]], len(codes)]):
+        local = np.bincount(codes[a:b], counts[a:b], len(keys)).astype(np.int64)
         candidate |= local >= math.ceil(support / shards)
-    total = np.zeros(size, np.int64)
-    held = candidate[codes]
-    np.add.at(total, codes[held], counts[held])
-    kept = np.flatnonzero(total >= support)
-    return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(kept), pa.string()),
-                     "phrase": phrases.dictionary.take(pa.array(kept)).cast(pa.string()), "n": total[kept]})
+        total += local
+    kept = np.flatnonzero(candidate & (total >= support))
+    phrase, lang = np.divmod(keys[kept], len(names.dictionary))
+    return pa.table({"lang": names.dictionary.take(pa.array(lang)), "phrase": phrases.dictionary.take(pa.array(phrase)).cast(pa.string()),
+                     "n": total[kept]})
 
 
 def frequent_phrases(docs: DataFrame, support: int = 10, longest: int = 3, shards: int = 5) -> DataFrame:
@@ -116,8 +156,8 @@ def frequent_phrases(docs: DataFrame, support: int = 10, longest: int = 3, shard
     texts = texts.where(F.col("text").isNotNull())
     total = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     buckets = math.ceil((total + 1) / GROUP)
-    counted = texts.mapInArrow(lambda b: _count(b, longest, buckets, shards), "lang string, bucket long, shard int, packed binary")
-    return counted.groupBy("lang", "bucket").applyInArrow(lambda t: _frequent(t, support, shards), "lang string, phrase string, n long")
+    counted = texts.mapInArrow(lambda b: _count(b, longest, buckets, shards), "bucket long, shard int, langs array<string>, packed binary")
+    return counted.groupBy("bucket").applyInArrow(lambda t: _frequent(t, support, shards), "lang string, phrase string, n long")
 
 
 def collocations(docs: DataFrame, support: int = 10, longest: int = 3, top: int = 2000, cover: int = 50, shards: int = 5) -> DataFrame:

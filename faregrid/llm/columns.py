@@ -47,11 +47,12 @@ class Packing:
 
     ``sample`` is text like that to be packed; it lets short values compress
     nearly as well as long ones.  Packing and unpacking need the same one.
+    A lower ``level`` packs faster and less tightly.
     """
 
-    def __init__(self, sample: bytes = b""):
+    def __init__(self, sample: bytes = b"", level: int = 5):
         known = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(sample) > 8 else None
-        self._pack, self._unpack = zstandard.ZstdCompressor(level=5, dict_data=known), zstandard.ZstdDecompressor(dict_data=known)
+        self._pack, self._unpack = zstandard.ZstdCompressor(level=level, dict_data=known), zstandard.ZstdDecompressor(dict_data=known)
 
     def pack(self, numbers: list[np.ndarray], texts: pa.Array | None = None) -> bytes:
         """``numbers`` are as long as ``texts``, whose sizes are added as a last column."""

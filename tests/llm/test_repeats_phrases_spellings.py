@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -88,6 +90,16 @@ def test_collocations(spark, top, shards):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_counted_phrases_take_one_row_a_bucket():
+    texts = [f"{word} {word} again and again.\n".encode() for word in ("one", "two", "three")] * 50
+    text, langs = pa.array(texts, pa.binary()), pa.array(["en", "fr", "\0"] * 50)
+    batch = pa.record_batch({"lang": langs, "text": text})
+    with mock.patch.object(collocations.TaskContext, "get") as task:
+        task.return_value.partitionId.return_value = 0
+        (counted,) = collocations._count(iter([batch]), 3, 4, 5)
+    assert len(set(counted["bucket"].to_pylist())) == len(counted) <= 4
+
+
 def test_collocations_counted_in_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(collocations, "GROUP", 500)
     rng = random.Random(5)
