@@ -62,7 +62,7 @@ def _only_written_partitions(spark: SparkSession) -> Iterator[None]:
 def _replace_partitions(rows: DataFrame, table: str, column: str, emptied: Iterable[str | None]) -> None:
     """Overwrite the partitions that ``rows`` fall in, and empty those of the values ``emptied``."""
     spark = rows.sparkSession
-    with _only_written_partitions(spark):
+    with _only_written_partitions(spark), loads.small_reads(spark):
         tables.reload(rows.hint("rebalance", column), table)
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
     for value in emptied:

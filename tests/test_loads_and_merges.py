@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from faregrid.operators.merge import first_per_key, upsert_partial
 from faregrid.plans import employees, loads, validation
@@ -53,6 +55,24 @@ def test_keyed_load_is_idempotent_and_first_wins(spark, scratch):
     assert {r.inserted for r in again.report.collect()} == {0}
 
 
+def test_keyed_load_reads_a_long_file_in_pieces(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loads, "READ_BYTES", 20_000)
+    files = landing_files(os.path.join(scratch, "land"), {"2021-01": [trip(i, tip=f"{i * 7919 % 10007}.25") for i in range(8000)]})
+    pieces, append = [], loads.tables.append
+
+    def counting_append(df, table):
+        (staging,) = glob.glob(f"{scratch}/w/*/staging")
+        pieces.extend(r["count"] for r in spark.read.parquet(staging).groupBy(F.spark_partition_id()).count().collect())
+        append(df, table)
+
+    monkeypatch.setattr(loads.tables, "append", counting_append)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    table = name("yellow_tripdata")
+    loads.load_keyed_files(spark, files, YELLOW, table, f"{scratch}/t", f"{scratch}/w")
+    assert sum(pieces) == spark.table(table).count() == 8000 and max(pieces) < 4000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_one_run_equals_file_by_file_runs(spark, scratch):
     files = landing_files(os.path.join(scratch, "land"), {
         "2021-01": [trip(i) for i in range(6)],
