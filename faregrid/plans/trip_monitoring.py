@@ -29,25 +29,33 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("new_trips").over(so_far).alias("trips"), F.sum("new_revenue").over(so_far).alias("revenue"))
 
 
+# Trips whose starts and ends one task counts.
+TRIPS_A_TASK = 250_000
+
+
 def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
     """Per colour and day, the most trips under way at one moment and the first such moment.
 
     A trip is under way from its pickup until just before its drop-off, on every
     day that it touches.  Starts and ends are netted per moment, and each day
     opens with the trips that run over its midnight, so days are counted apart
-    from each other and a task orders the distinct moments of one day at most.
+    from each other.  Moments are dealt out before they are counted, to as many
+    tasks as the number of trips asks for, so a task's memory does not grow with
+    the tables.
     """
     lasted = both_colors(spark, folder).where("dropoff_datetime > pickup_datetime")
     change = F.explode(F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("n")),
                                F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("n"))))
-    changes = lasted.select("color", change.alias("c")).groupBy("color", "c.at").agg(F.sum("c.n").alias("n"))
+    changes = lasted.select("color", change.alias("c")).select("color", "c.at", "c.n")
+    tasks = 1 + lasted.count() // TRIPS_A_TASK
     by_day = Window.partitionBy("color").orderBy("day")
     days = (changes.groupBy("color", F.to_date("at").alias("day")).agg(F.sum("n").alias("n"))
             .select("color", "day", F.sum("n").over(by_day).alias("after"), F.lead("day").over(by_day).alias("next")))
     # Every day after one that ends with trips under way opens with those, up to the next day with a change.
     opened = (days.where("after > 0").select("color", F.explode(F.sequence(F.date_add("day", 1), F.col("next"))).alias("day"), "after")
               .select("color", F.col("day").cast("timestamp_ntz").alias("at"), F.col("after").alias("n")))
-    moments = changes.unionByName(opened).groupBy("color", "at").agg(F.sum("n").alias("n")).withColumn("day", F.to_date("at"))
+    moments = (changes.unionByName(opened).repartition(tasks, "color", "at").groupBy("color", "at").agg(F.sum("n").alias("n"))
+               .withColumn("day", F.to_date("at")).repartition(tasks, "color", "day"))
     so_far = Window.partitionBy("color", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     busiest = moments.withColumn("running", F.sum("n").over(so_far)).groupBy("color", "day").agg(
         F.max(F.col("running")).alias("peak"), F.min(F.struct((-F.col("running")).alias("less"), "at")).alias("first"))

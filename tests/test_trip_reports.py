@@ -100,3 +100,15 @@ def test_employee_history(spark, data_dir):
         repr((key, a, b, company[key], *details)) for key, held in expected.items() for a, b, *details in held)
     current = employees.fold_files(None, rows.where(~F.col("file_name").isin(list(refused))))
     assert rows_of(history.where("valid_to IS NULL").drop("valid_from", "valid_to").collect()) == rows_of(current.collect())
+
+
+def test_trips_under_way_deals_moments_out_by_the_number_of_trips(spark, sf_small, monkeypatch, capsys):
+    usual = tm.trips_under_way(spark, sf_small)
+    monkeypatch.setattr(tm, "TRIPS_A_TASK", 100)
+    dealt = tm.trips_under_way(spark, sf_small)
+    trips = sum(spark.read.parquet(f"{sf_small}/{color}_trips.parquet").where(f"{x}pep_dropoff_datetime > {x}pep_pickup_datetime").count()
+                for color, x in (("yellow", "t"), ("green", "l")))
+    dealt.explain()
+    plan = capsys.readouterr().out
+    assert plan.count(f", {1 + trips // 100}), REPARTITION_BY_NUM") == 2
+    assert sorted(dealt.collect()) == sorted(usual.collect())
