@@ -28,17 +28,18 @@ def null_missing_tokens(c: Column | str) -> Column:
     return F.when(x.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(x)
 
 
+def _parsed_or_fail(x: Column, kind: str, failure: str) -> Column:
+    """Text parsed once as ``kind``; non-NULL text that does not fit fails the job."""
+    return F.coalesce(x.try_cast(kind), F.when(x.isNotNull(), F.raise_error(F.concat(F.lit(failure), x)).cast(kind)))
+
+
 def parse_timestamp_ntz(c: Column | str, name: str = "timestamp") -> Column:
     """Parse text as a wall-clock timestamp; invalid non-NULL text fails the job.
 
     Parsing into ``timestamp_ntz`` involves no time zone, so a time that falls
     in a daylight-saving gap somewhere stays exactly as written.
     """
-    x = _col(c)
-    parsed = x.try_cast("timestamp_ntz")
-    return F.when(x.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"invalid {name} text: "), x))
-                  .cast("timestamp_ntz")).otherwise(parsed)
+    return _parsed_or_fail(_col(c), "timestamp_ntz", f"invalid {name} text: ")
 
 
 def whole_number(c: Column | str) -> Column:
@@ -54,6 +55,11 @@ def whole_number(c: Column | str) -> Column:
             .when((double == F.floor(double)) & (double != 0), text.try_cast("decimal(38,0)")))
 
 
+def common_bigint(text: Column) -> Column:
+    """Whole-number text of up to 18 digits, such as ``7`` or ``7.0``, as bigint; NULL for any other text."""
+    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}(\.0*)?$"), F.substring_index(text, ".", 1).cast("bigint"))
+
+
 def exact_bigint(c: Column | str, name: str = "value") -> Column:
     """Cast to bigint, failing the job on a fractional or non-numeric value.
 
@@ -77,8 +83,4 @@ def exact_bigint(c: Column | str, name: str = "value") -> Column:
 
 def exact_double(c: Column | str, name: str = "value") -> Column:
     """Cast text to double, failing on text that is not a number."""
-    x = _col(c)
-    parsed = x.try_cast("double")
-    return F.when(x.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"invalid number in {name}: "), x))
-                  .cast("double")).otherwise(parsed)
+    return _parsed_or_fail(_col(c), "double", f"invalid number in {name}: ")

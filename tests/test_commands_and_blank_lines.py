@@ -89,3 +89,15 @@ def test_trips_and_zones_load_and_questions_take_arguments(spark, data_dir, scra
     assert spark.read.parquet(f"{scratch}/none").first()[0] == 0
     with pytest.raises(SystemExit):
         main([*question, "--day", "2025-11-18"])
+
+
+def test_whole_numbers_of_every_spelling_are_read_exactly(spark, scratch, capsys):
+    texts = ["7", "+7", "-7.", "7.00", "123456789012345678", "1234567890123456789", "7e2", "NA", "", "nan"]
+    path = write_text(f"{scratch}/n.csv", "\n".join(["n,x", *[f"{t},1.5" for t in texts]]) + "\n")
+    read = read_csv_typed(spark, path, {"n": "bigint", "x": "double"})
+    assert [r.n for r in read.collect()] == [7, 7, -7, 7, 123456789012345678, 1234567890123456789, 700, None, None, None]
+    read.select("x").explain()
+    assert capsys.readouterr().out.count("as double)") <= 2          # a number is parsed once (and a failure typed)
+    for lossy in ("7.5", "7x", "0.99999999999999999999"):
+        with pytest.raises(Exception, match="lossy or invalid integer in n"):
+            read_csv_typed(spark, write_text(f"{scratch}/{lossy}.csv", f"n,x\n{lossy},1\n"), {"n": "bigint", "x": "double"}).collect()
