@@ -60,10 +60,13 @@ def _only_written_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 def _replace_partitions(rows: DataFrame, table: str, column: str, emptied: Iterable[str | None]) -> None:
-    """Overwrite the partitions that ``rows`` fall in, and empty those of the values ``emptied``."""
+    """Overwrite the partitions that ``rows`` fall in, and empty those of the values ``emptied``.
+
+    Every task writes a file for each partition it holds, so ``rows`` should come with few partitions a task.
+    """
     spark = rows.sparkSession
     with _only_written_partitions(spark), loads.small_reads(spark):
-        tables.reload(rows.hint("rebalance", column), table)
+        tables.reload(rows, table)
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
     for value in emptied:
         spark.sql(f"INSERT OVERWRITE TABLE {tables.quote_name(table)} "
@@ -98,7 +101,8 @@ def load_latest_files(spark: SparkSession, paths: Sequence[str], layout: TripLay
         others = loads._in_months(stored, list(withdrawn | arrived)).where(~F.col("filename").isin(accepted))
         kept = {r[0] for r in others.select(loads.KEY_MONTH).distinct().collect()}
         first = first_per_key(others.unionByName(new), "unique_row_id", ["filename", POSITION], [*layout.names, loads.KEY_MONTH])
-        _replace_partitions(first.drop(POSITION), table, loads.KEY_MONTH, withdrawn - arrived - kept)
+        _replace_partitions(first.drop(POSITION).hint("rebalance", loads.KEY_MONTH), table, loads.KEY_MONTH, withdrawn - arrived - kept)
+        # Staged rows lie file by file already: no shuffle is needed.
         _replace_partitions(new, records_table(table), "filename", set(accepted) - {r.filename for r in status})
     loads._remove_own_folder(spark, run)
     return sorted(refused)

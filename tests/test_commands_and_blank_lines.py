@@ -11,7 +11,7 @@ from faregrid.__main__ import main
 from faregrid.plans import loads, validation
 from faregrid.schemas import YELLOW
 from faregrid.sinks import jdbc
-from faregrid.sources.csv import read_csv_typed
+from faregrid.sources.csv import blank_records, read_csv_typed
 from tests.helpers import write_text
 
 HEADER = ",".join(YELLOW.names)
@@ -91,6 +91,20 @@ def test_trips_and_zones_load_and_questions_take_arguments(spark, data_dir, scra
         main([*question, "--day", "2025-11-18"])
 
 
+def test_looking_for_empty_lines_does_not_join_by_shuffling_every_line(spark, scratch, capsys):
+    path = trips(scratch, 1, [ROW.format(1), "", ROW.format(2)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = blank_records(spark, path)
+        found.explain()
+        assert [tuple(r)[1:] for r in found.collect()] == [(1, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_whole_numbers_of_every_spelling_are_read_exactly(spark, scratch, capsys):
     texts = ["7", "+7", "-7.", "7.00", "123456789012345678", "1234567890123456789", "7e2", "NA", "", "nan"]
     path = write_text(f"{scratch}/n.csv", "\n".join(["n,x", *[f"{t},1.5" for t in texts]]) + "\n")
